@@ -33,5 +33,10 @@ def exact_percent(num: str | Column, den: str | Column, digits: int = 2) -> Colu
     return exact_ratio(_col(num).cast("decimal(20,0)") * 100, den, digits)
 
 
+def exact_quotient(num: str | Column, den: str | Column, num_type: str, den_type: str) -> Column:
+    """Unrounded ``num / den`` computed in decimals, then as a double; NULL on a zero divisor."""
+    return F.try_divide(_col(num).cast(num_type), _col(den).cast(den_type)).cast("double")
+
+
 def rounded(c: str | Column, digits: int = 2) -> Column:
     return F.round(_col(c), digits).cast("double")
