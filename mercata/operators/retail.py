@@ -54,8 +54,11 @@ def demographic(segment: Column) -> Column:
         _decode(F.left(segment, F.lit(1)), DEMOGRAPHICS))
 
 
-def clean_weekly_sales(weekly: DataFrame) -> DataFrame:
-    """One cleaned row per raw row: parsed date, calendar parts, decoded segment, average ticket."""
+def clean_weekly_sales(weekly: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One cleaned row per raw row: parsed date, calendar parts, decoded segment, average ticket.
+
+    Columns named in ``carry`` are passed through after the cleaned ones.
+    """
     d = parse_day_month_year("week_date")
     seg = F.col("segment")
     avg = F.round(F.try_divide(F.col("sales").cast("decimal(20,0)"),
@@ -72,6 +75,7 @@ def clean_weekly_sales(weekly: DataFrame) -> DataFrame:
         demographic(seg).alias("demographic"),
         "transactions", "sales",
         avg.cast("decimal(22,2)").alias("avg_transaction"),
+        *carry,
     )
 
 

@@ -600,3 +600,12 @@ cost AS (SELECT coalesce(sum(coalesce(0.3 * distance_km, 0)), 0)::DECIMAL(20,4)
          WHERE order_id IN (SELECT order_id FROM customer_orders))
 SELECT revenue, runner_cost, (revenue - runner_cost)::DECIMAL(21,4) AS net_left_over FROM rev, cost
 """
+
+
+def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the ratings table to the typed ratings store (once per distinct batch) and read it back."""
+    from mercata.operators.ratings import append_ratings
+    return append_ratings(warehouse(spark, folder), _t(spark, folder, "ratings"))
+
+
+RATINGS_TABLE_SQL = "SELECT order_id, rating FROM ratings"

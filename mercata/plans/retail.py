@@ -206,7 +206,7 @@ def refresh_weeks(store: TableStore, batch: DataFrame, batch_id: str | None = No
 
     name = "clean_weekly_sales_by_week"
     if batch_id is None or batch_id not in store.tags(name):
-        keyed = ops.clean_weekly_sales(batch).withColumn("week_key", F.hex(batch["week_date"]))
+        keyed = ops.clean_weekly_sales(batch.withColumn("week_key", F.hex("week_date")), carry=["week_key"])
         store.write_partitions(name, keyed, "week_key", tag=batch_id)
     return store.read_partitions(name, ops.CLEAN_SCHEMA)
 

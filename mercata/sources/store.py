@@ -75,6 +75,26 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
+    # ---- append-only tables ---------------------------------------------------
+    def append(self, name: str, df: DataFrame, batch_id: str) -> bool:
+        """Append ``df`` as batch ``batch_id`` unless that batch is already committed.
+
+        Returns whether the batch was written. Batches are separate committed
+        folders, so an interrupted append leaves nothing visible.
+        """
+        if batch_id in self.tags(name):
+            return False
+        self.write(name, df, tag=batch_id)
+        return True
+
+    def read_all(self, name: str, schema: str) -> DataFrame:
+        """Union of every committed batch of an append-only table."""
+        base = f"{self.root}/{name}"
+        paths = [f"{base}/{v}" for v in self.versions(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     # ---- partition-replacing tables -----------------------------------------
     def write_partitions(self, name: str, df: DataFrame, key: str, tag: str | None = None) -> str:
         """Publish the partitions of ``df`` (by column ``key``), replacing only those keys."""
