@@ -165,9 +165,9 @@ def before_after_impact(clean: DataFrame, pivots: Sequence[dt.date] = PIVOTS,
     A week dated on the pivot belongs to neither period. One scan and one
     conditional aggregate serve every pivot and window length.
     """
-    spark = clean.sparkSession
-    pivot_rows = spark.createDataFrame([(p.year, p) for p in pivots], "calendar_year int, pivot date")
-    rows = clean.join(F.broadcast(pivot_rows), "calendar_year")
+    pivot_of_year = F.create_map(*[x for p in pivots for x in (F.lit(p.year), F.lit(p))])
+    rows = clean.where(F.col("calendar_year").isin(*[p.year for p in pivots])).withColumn(
+        "pivot", F.element_at(pivot_of_year, F.col("calendar_year")))
     aggs, outs = [], []
     for n in weeks:
         before, after = _window_flags(F.col("pivot"), n)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.numeric import exact_percent, exact_ratio
@@ -36,10 +36,11 @@ ORDER = ("start_date", "plan_id")
 EVENT_KEY = ("customer_id", "start_date", "plan_id")
 
 
-def plan_catalogue(spark: SparkSession) -> DataFrame:
-    from decimal import Decimal
-    rows = [(i, n, None if p is None else Decimal(p)) for i, n, p in PLANS]
-    return spark.createDataFrame(rows, "plan_id bigint, plan_name string, price decimal(10,2)")
+def catalogue_name(plan_id: str | Column = "plan_id") -> Column:
+    """The catalogue name of a plan id (NULL for ids outside the catalogue), as a map literal."""
+    plan_id = F.col(plan_id) if isinstance(plan_id, str) else plan_id
+    names = F.create_map(*[x for i, n, _ in PLANS for x in (F.lit(i).cast("bigint"), F.lit(n))])
+    return F.element_at(names, plan_id)
 
 
 def event_keys(subs: DataFrame) -> DataFrame:
@@ -101,8 +102,7 @@ def plan_events_after(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
     after = subs.where((F.col("start_date") >= F.lit(dt.date(year + 1, 1, 1)))
                        & F.col("plan_id").isin(*CATALOGUE_IDS))
     counts = after.groupBy("plan_id").agg(F.count(F.lit(1)).alias("events_per_plan"))
-    names = F.broadcast(plan_catalogue(subs.sparkSession).select("plan_id", "plan_name"))
-    return counts.join(names, "plan_id").select("plan_id", "plan_name", "events_per_plan")
+    return counts.select("plan_id", catalogue_name().alias("plan_name"), "events_per_plan")
 
 
 def churn_rate(subs: DataFrame) -> DataFrame:
@@ -137,9 +137,8 @@ def plan_snapshot(subs: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     seen = current.select(F.count(F.lit(1))).scalar()
     counts = current.where(F.col("plan_id").isin(*CATALOGUE_IDS)).groupBy("plan_id").agg(
         F.count(F.lit(1)).alias("customer_count"))
-    names = F.broadcast(plan_catalogue(subs.sparkSession).select("plan_id", "plan_name"))
-    return counts.join(names, "plan_id").select(
-        "plan_id", "plan_name", "customer_count", exact_percent("customer_count", seen).alias("percentage"))
+    return counts.select("plan_id", catalogue_name().alias("plan_name"), "customer_count",
+                         exact_percent("customer_count", seen).alias("percentage"))
 
 
 def annual_upgrades(subs: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -212,10 +211,8 @@ def journey_descriptions(subs: DataFrame) -> DataFrame:
         F.max(F.struct(*ORDER)).alias("current"),
         F.count_distinct(F.when(paid, F.col("plan_id"))).alias("paid_plans"),
     )
-    names = F.create_map(*[x for i, n, _ in PLANS for x in (F.lit(i), F.lit(n))])
-
     def name(plan: Column) -> Column:
-        return F.coalesce(F.element_at(names, plan), F.concat(F.lit("plan "), plan.cast("string")))
+        return F.coalesce(catalogue_name(plan), F.concat(F.lit("plan "), plan.cast("string")))
 
     def d(c: str) -> Column:
         return F.col(c).cast("string")
@@ -326,14 +323,11 @@ def payment_schedule_anchored(subs: DataFrame, year: int = BILLING_YEAR) -> Data
 
 
 def monthly_payment_revenue(payments: DataFrame) -> DataFrame:
-    spark = payments.sparkSession
-    names = F.broadcast(plan_catalogue(spark).select("plan_id", F.col("plan_name").alias("catalogue_name")))
     per = payments.groupBy(F.trunc("payment_date", "month").alias("month_start"), "plan_id").agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("customer_id").alias("paying_customers"),
         F.sum("amount").cast("decimal(20,2)").alias("revenue"))
-    return per.join(names, "plan_id", "left").select(
-        "month_start", "plan_id", F.col("catalogue_name").alias("plan_name"), "payments", "paying_customers",
-        "revenue")
+    return per.select("month_start", "plan_id", catalogue_name().alias("plan_name"), "payments",
+                      "paying_customers", "revenue")
 
 
 # ---- maintained current-plan table ------------------------------------------------
