@@ -74,3 +74,8 @@ def assert_same_bag(actual: list[tuple], expected: list[tuple], label: str = "")
 
 def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def frame(spark, table: str, rows: list[tuple]):
+    """A DataFrame of raw table ``table`` built from literal rows."""
+    return spark.createDataFrame(rows, RAW_SCHEMAS[table])
