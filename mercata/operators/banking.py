@@ -32,16 +32,18 @@ def unique_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.agg(F.count_distinct("node_id").alias("unique_node_cnt"))
 
 
+def _distinct_per_region(nodes: DataFrame, key: str, out: str) -> DataFrame:
+    """Distinct ``key`` values per region, reduced per (region, key) first to avoid row expansion."""
+    pairs = nodes.groupBy("region_id", key).agg(F.max("region_name").alias("region_name"))
+    return pairs.groupBy("region_id").agg(F.max("region_name").alias("region_name"), F.count(key).alias(out))
+
+
 def nodes_by_region(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("region_id").agg(
-        F.max("region_name").alias("region_name"),
-        F.count_distinct("node_id").alias("unique_node_cnt"))
+    return _distinct_per_region(nodes, "node_id", "unique_node_cnt")
 
 
 def customers_by_region(nodes: DataFrame) -> DataFrame:
-    return nodes.groupBy("region_id").agg(
-        F.max("region_name").alias("region_name"),
-        F.count_distinct("customer_id").alias("unique_cust_cnt"))
+    return _distinct_per_region(nodes, "customer_id", "unique_cust_cnt")
 
 
 def node_tenures(nodes: DataFrame, keys: tuple[str, ...] = ("customer_id", "node_id"),

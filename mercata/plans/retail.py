@@ -205,7 +205,7 @@ def refresh_weeks(store: TableStore, batch: DataFrame, batch_id: str | None = No
     from pyspark.sql import functions as F
 
     name = "clean_weekly_sales_by_week"
-    if batch_id is None or batch_id not in store.tags(name):
+    if batch_id is None or not store.has_tag(name, batch_id):
         keyed = ops.clean_weekly_sales(batch.withColumn("week_key", F.hex("week_date")), carry=["week_key"])
         store.write_partitions(name, keyed, "week_key", tag=batch_id)
     return store.read_partitions(name, ops.CLEAN_SCHEMA)

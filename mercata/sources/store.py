@@ -52,8 +52,18 @@ class TableStore:
         """Tags of all committed versions of ``name``."""
         return {v.split(_TAG_SEP, 1)[1] for v in self.versions(name) if _TAG_SEP in v}
 
+    def has_tag(self, name: str, tag: str) -> bool:
+        """Whether a committed version of ``name`` carries ``tag`` (one listing, few checks)."""
+        base = f"{self.root}/{name}"
+        return any(self._committed(f"{base}/{v}") for v in self._children(base)
+                   if v.startswith("v-") and v.endswith(f"{_TAG_SEP}{tag}"))
+
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
+        try:
+            self.path(name)
+        except FileNotFoundError:
+            return False
+        return True
 
     def write(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Publish ``df`` as the new version of ``name``; returns its folder."""
@@ -63,10 +73,12 @@ class TableStore:
         return path
 
     def path(self, name: str) -> str:
-        versions = self.versions(name)
-        if not versions:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return f"{self.root}/{name}/{versions[-1]}"
+        """Folder of the newest committed version (checked newest first)."""
+        base = f"{self.root}/{name}"
+        for v in reversed([c for c in self._children(base) if c.startswith("v-")]):
+            if self._committed(f"{base}/{v}"):
+                return f"{base}/{v}"
+        raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Newest committed version of ``name``; an empty frame of ``schema`` if none."""
@@ -82,7 +94,7 @@ class TableStore:
         Returns whether the batch was written. Batches are separate committed
         folders, so an interrupted append leaves nothing visible.
         """
-        if batch_id in self.tags(name):
+        if self.has_tag(name, batch_id):
             return False
         self.write(name, df, tag=batch_id)
         return True
@@ -103,19 +115,59 @@ class TableStore:
         df.write.mode("errorifexists").partitionBy(key).parquet(path)
         return path
 
-    def partition_paths(self, name: str) -> dict[str, str]:
-        """Newest committed folder of every partition key of ``name``."""
+    def partition_paths(self, name: str, keys: set[str] | None = None) -> dict[str, str]:
+        """Newest committed folder of every partition of ``name`` (or of the ``keys`` given).
+
+        Versions are visited newest first; with ``keys`` the walk stops as soon
+        as each key is found, so it does not grow with the table's history.
+        """
         newest: dict[str, str] = {}
         base = f"{self.root}/{name}"
-        for version in self.versions(name):
+        for version in reversed([c for c in self._children(base) if c.startswith("v-")]):
+            if keys is not None and keys <= newest.keys():
+                break
+            if not self._committed(f"{base}/{version}"):
+                continue
             for part in self._children(f"{base}/{version}"):
-                if "=" in part:
+                if "=" in part and part not in newest and (keys is None or part in keys):
                     newest[part] = f"{base}/{version}/{part}"
         return newest
 
-    def read_partitions(self, name: str, schema: str) -> DataFrame:
-        """Rows of the newest copy of every partition, without the key column."""
-        paths = sorted(self.partition_paths(name).values())
+    def read_partitions(self, name: str, schema: str, keys: set[str] | None = None) -> DataFrame:
+        """Rows of the newest copy of every partition (or of ``keys``), without the key column."""
+        paths = sorted(self.partition_paths(name, keys).values())
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+BUCKET_COLUMN = "bucket"
+
+
+def bucket_of(key: str, buckets: int):
+    """Stable hash bucket 0..buckets-1 of column ``key``."""
+    from pyspark.sql import functions as F
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_buckets(store: TableStore, name: str, schema: str, changes: DataFrame, key: str, buckets: int,
+                  merge, tag: str) -> None:
+    """Merge ``changes`` into a bucket-partitioned table, rewriting only the buckets they touch.
+
+    ``merge(previous, changes)`` returns the new rows of the touched buckets.
+    The version is tagged, so a replayed ``tag`` is skipped. Only the ids of
+    the touched buckets (at most ``buckets`` small numbers) reach the driver.
+    """
+    if store.has_tag(name, tag):
+        return
+    changes = changes.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+    touched = {f"{BUCKET_COLUMN}={r[0]}" for r in changes.select(BUCKET_COLUMN).distinct().collect()}
+    if not touched:
+        return
+    previous = store.read_partitions(name, schema, touched)
+    merged = merge(previous, changes.drop(BUCKET_COLUMN)).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+    store.write_partitions(name, merged, BUCKET_COLUMN, tag=tag)
+
+
+def read_buckets(store: TableStore, name: str, schema: str, buckets: int) -> DataFrame:
+    return store.read_partitions(name, schema, {f"{BUCKET_COLUMN}={b}" for b in range(buckets)})

@@ -27,7 +27,7 @@ def status_counts(dispatch: DataFrame) -> DataFrame:
 
 
 def _apply(store: TableStore, updated: DataFrame, tag: str) -> None:
-    if tag in store.tags(TABLE):
+    if store.has_tag(TABLE, tag):
         return
     previous = store.read(TABLE, SCHEMA)
     kept = previous.join(updated.select("runner_id"), "runner_id", "left_anti")

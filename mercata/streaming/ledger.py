@@ -14,22 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.operators.banking import monthly_nets, running_balance
-from mercata.sources.store import TableStore
+from mercata.sources.store import TableStore, merge_buckets, read_buckets
 from mercata.streaming.common import epoch_writer, read_stream, run
 
 TABLE = "closing_balances"
 SCHEMA = "customer_id bigint, month_end date, month_net bigint, closing_balance bigint"
+# The table is partitioned by a hash bucket of customer_id; an epoch rewrites only its buckets.
+BUCKETS = 64
+
+
+def _merge(previous: DataFrame, changes: DataFrame) -> DataFrame:
+    nets = previous.select("customer_id", "month_end", "month_net").unionByName(changes).groupBy(
+        "customer_id", "month_end").agg(F.sum("month_net").cast("bigint").alias("month_net"))
+    return nets.select("customer_id", "month_end", "month_net",
+                       running_balance(nets).cast("bigint").alias("closing_balance"))
 
 
 def _apply(store: TableStore, batch: DataFrame, tag: str) -> None:
-    if tag in store.tags(TABLE):
-        return
-    previous = store.read(TABLE, SCHEMA).select("customer_id", "month_end", "month_net")
-    nets = previous.unionByName(monthly_nets(batch)).groupBy("customer_id", "month_end").agg(
-        F.sum("month_net").cast("bigint").alias("month_net"))
-    table = nets.select("customer_id", "month_end", "month_net",
-                        running_balance(nets).cast("bigint").alias("closing_balance"))
-    store.write(TABLE, table, tag=tag)
+    merge_buckets(store, TABLE, SCHEMA, monthly_nets(batch), "customer_id", BUCKETS, _merge, tag)
 
 
 def start(spark: SparkSession, source: str, store_root: str, checkpoint: str, available_now: bool = True,
@@ -40,4 +42,5 @@ def start(spark: SparkSession, source: str, store_root: str, checkpoint: str, av
 
 
 def balances(spark: SparkSession, store_root: str) -> DataFrame:
-    return TableStore(spark, store_root).read(TABLE, SCHEMA).select("customer_id", "month_end", "closing_balance")
+    table = read_buckets(TableStore(spark, store_root), TABLE, SCHEMA, BUCKETS)
+    return table.select("customer_id", "month_end", "closing_balance")

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.sources.store import TableStore
+from mercata.sources.store import TableStore, merge_buckets, read_buckets
 from mercata.streaming.common import epoch_writer, read_stream, run
 
 TABLE = "hourly_order_lines"
 SCHEMA = "window_start timestamp_ntz, order_id bigint, pizzas bigint"
+# Partitioned by a hash bucket of order_id; an epoch rewrites only the buckets it touches.
+BUCKETS = 64
 
 
 def hourly_order_counts(lines: DataFrame) -> DataFrame:
@@ -23,12 +25,13 @@ def hourly_order_counts(lines: DataFrame) -> DataFrame:
         F.count("pizza_id").alias("pizzas"))
 
 
+def _merge(previous: DataFrame, changes: DataFrame) -> DataFrame:
+    return previous.unionByName(changes).groupBy("window_start", "order_id").agg(
+        F.sum("pizzas").cast("bigint").alias("pizzas"))
+
+
 def _apply(store: TableStore, batch: DataFrame, tag: str) -> None:
-    if tag in store.tags(TABLE):
-        return
-    merged = store.read(TABLE, SCHEMA).unionByName(hourly_order_counts(batch)).groupBy(
-        "window_start", "order_id").agg(F.sum("pizzas").cast("bigint").alias("pizzas"))
-    store.write(TABLE, merged, tag=tag)
+    merge_buckets(store, TABLE, SCHEMA, hourly_order_counts(batch), "order_id", BUCKETS, _merge, tag)
 
 
 def start(spark: SparkSession, source: str, store_root: str, checkpoint: str, available_now: bool = True,
@@ -38,6 +41,6 @@ def start(spark: SparkSession, source: str, store_root: str, checkpoint: str, av
 
 
 def hourly_volume(spark: SparkSession, store_root: str) -> DataFrame:
-    t = TableStore(spark, store_root).read(TABLE, SCHEMA)
+    t = read_buckets(TableStore(spark, store_root), TABLE, SCHEMA, BUCKETS)
     return t.groupBy("window_start").agg(F.sum("pizzas").cast("bigint").alias("pizzas"),
                                          F.count(F.lit(1)).alias("orders"))
