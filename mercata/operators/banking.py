@@ -197,3 +197,15 @@ def region_balance_summary(nodes: DataFrame, txns: DataFrame) -> DataFrame:
              F.sum("closing_balance").alias("total_closing_balance"))
         .select("region_id", "region_name", "month_end", "active_customers", "total_closing_balance")
     )
+
+
+def node_reallocations(nodes: DataFrame) -> DataFrame:
+    """Per region and month: stays that moved a customer to a different node than the stay before.
+
+    Windows run per customer over stays, which number at most one per start date.
+    """
+    w = Window.partitionBy("customer_id").orderBy("start_date", "node_id")
+    moved = nodes.withColumn("__prev", F.lag("node_id").over(w)).where(
+        F.col("__prev").isNotNull() & (F.col("__prev") != F.col("node_id")))
+    return moved.groupBy("region_id", F.trunc("start_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("reallocations"), F.count_distinct("customer_id").alias("customers"))

@@ -451,3 +451,25 @@ def runner_net_revenue(orders: DataFrame, runner_orders: DataFrame) -> DataFrame
     spark = orders.sparkSession
     return spark.range(1).select(r.alias("revenue"), c.alias("runner_cost"),
                                  (r - c).cast("decimal(21,4)").alias("net_left_over"))
+
+
+def runner_weekly_trend(orders: DataFrame, runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per courier and week (Monday of the order's first line): delivered orders, km/h and rating.
+
+    Speed is total distance over total driving time of the week's orders with
+    both values (a ratio of sums, 2 places); the rating is the mean of valid
+    1-5 ratings of those orders.
+    """
+    f = delivered_order_facts(orders, runner_orders).withColumn(
+        "week_start", F.date_trunc("week", "order_time").cast("date"))
+    timed = F.col("distance_km").isNotNull() & (F.col("duration_mins") > 0)
+    per = f.groupBy("runner_id", "week_start").agg(
+        F.count(F.lit(1)).alias("orders_delivered"),
+        F.sum(F.when(timed, F.col("distance_km") * 60)).alias("__km60"),
+        F.sum(F.when(timed, F.col("duration_mins"))).alias("__mins"))
+    rated = ratings.where(F.col("rating").between(1, 5)).join(
+        f.select("order_id", "runner_id", "week_start"), "order_id").groupBy("runner_id", "week_start").agg(
+        F.avg("rating").alias("avg_rating"))
+    return per.join(rated, ["runner_id", "week_start"], "left").select(
+        "runner_id", "week_start", "orders_delivered",
+        exact_ratio("__km60", "__mins", 2, "decimal(30,3)", "decimal(30,3)").alias("avg_speed_kmh"), "avg_rating")

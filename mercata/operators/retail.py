@@ -259,3 +259,23 @@ def weekly_sales_quarantine(weekly: DataFrame) -> DataFrame:
     failing = rows.select(*RAW_COLUMNS, F.explode(F.filter(per_check, lambda x: x.isNotNull())).alias("f"))
     return failing.select(F.col("f.check_name").alias("check_name"), *RAW_COLUMNS,
                           F.explode(F.sequence(F.lit(1), F.col("f.n").cast("int"))).alias("__copy")).drop("__copy")
+
+
+def weekly_sales_yoy(clean: DataFrame) -> DataFrame:
+    """Sales per region, platform and ISO week against the same week number a year earlier.
+
+    Both sides are the small weekly aggregate, joined on (region, platform, week, year - 1).
+    """
+    weekly = clean.where(F.col("calendar_year").isNotNull() & F.col("week_number").isNotNull()).groupBy(
+        "region", "platform", "calendar_year", "week_number").agg(F.sum("sales").alias("sales"))
+    cur = weekly.alias("cur")
+    prev = weekly.select(*[F.col(k).alias(f"p_{k}") for k in ("region", "platform", "week_number")],
+                         (F.col("calendar_year") + 1).alias("p_calendar_year"),
+                         F.col("sales").alias("prev_year_sales"))
+    keys = ["region", "platform", "calendar_year", "week_number"]
+    on = [cur[k].eqNullSafe(prev[f"p_{k}"]) for k in keys]
+    out = cur.join(prev, on, "left").select(
+        *[cur[k] for k in keys], cur["sales"].cast("bigint").alias("sales"),
+        prev["prev_year_sales"].cast("bigint").alias("prev_year_sales"))
+    return out.withColumn("yoy_change_percentage",
+                          exact_percent(F.col("sales") - F.col("prev_year_sales"), "prev_year_sales"))

@@ -358,3 +358,22 @@ def merge_current_plans(current: DataFrame, batch: DataFrame) -> DataFrame:
         "customer_id", F.col("s.plan_id").alias("plan_id"), F.col("s.plan_name").alias("plan_name"),
         F.col("s.price").alias("price"), F.col("s.since").alias("since"),
         F.col("events_seen").cast("bigint").alias("events_seen"))
+
+
+def plan_tenure(subs: DataFrame) -> DataFrame:
+    """Days customers stay on each paid plan before their next event, per plan.
+
+    Identical rows count once. A period is a distinct (customer, start_date,
+    plan) event on a paid plan; it closes at the customer's next distinct event.
+    Open periods (no later event) are counted apart and have no length.
+    """
+    keys = event_keys(subs)
+    w = Window.partitionBy("customer_id").orderBy(*ORDER)
+    periods = keys.select("plan_id", F.datediff(F.lead("start_date").over(w), "start_date").alias("days")).where(
+        F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL))
+    return periods.groupBy("plan_id").agg(
+        F.count("days").alias("closed_periods"), F.count_if(F.col("days").isNull()).alias("open_periods"),
+        exact_ratio(F.sum("days"), F.count("days")).alias("avg_days"),
+        F.percentile("days", 0.5).alias("median_days"),
+    ).select("plan_id", catalogue_name().alias("plan_name"), "closed_periods", "open_periods", "avg_days",
+             "median_days")

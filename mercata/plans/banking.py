@@ -222,3 +222,16 @@ SELECT r.region_id, max(r.region_name) AS region_name, b.month_end, count(*) AS
 FROM bal b LEFT JOIN reg r USING (customer_id)
 GROUP BY r.region_id, b.month_end
 """
+
+
+def node_reallocations(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.node_reallocations(_nodes(spark, folder))
+
+
+NODE_REALLOCATIONS_SQL = """
+WITH s AS (SELECT *, lag(node_id) OVER (PARTITION BY customer_id ORDER BY start_date, node_id) AS prev
+           FROM customer_nodes)
+SELECT region_id, date_trunc('month', start_date)::DATE AS month_start, count(*) AS reallocations,
+       count(DISTINCT customer_id) AS customers
+FROM s WHERE prev IS NOT NULL AND prev <> node_id GROUP BY 1, 2
+"""

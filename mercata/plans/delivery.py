@@ -609,3 +609,21 @@ def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RATINGS_TABLE_SQL = "SELECT order_id, rating FROM ratings"
+
+
+def runner_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.runner_weekly_trend(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"),
+                                   _t(spark, folder, "ratings"))
+
+
+RUNNER_WEEKLY_TREND_SQL = f"""WITH {_ORDER_FACTS},
+f AS (SELECT *, date_trunc('week', order_time)::DATE AS week_start FROM facts),
+p AS (SELECT runner_id, week_start, count(*) AS orders_delivered,
+             sum(distance_km * 60000) FILTER (WHERE distance_km IS NOT NULL AND duration_mins > 0) AS n,
+             sum(duration_mins * 1000) FILTER (WHERE distance_km IS NOT NULL AND duration_mins > 0) AS d
+      FROM f GROUP BY 1, 2),
+r AS (SELECT f.runner_id, f.week_start, avg(g.rating) AS avg_rating FROM ratings g JOIN f USING (order_id)
+      WHERE g.rating BETWEEN 1 AND 5 GROUP BY 1, 2)
+SELECT p.runner_id, p.week_start, p.orders_delivered, {_r2('p.n', 'p.d')} AS avg_speed_kmh, r.avg_rating
+FROM p LEFT JOIN r USING (runner_id, week_start)
+"""
