@@ -32,6 +32,7 @@ def month_name(c: str | Column, pad: bool = True) -> Column:
 
 
 def month_name_of_number(m: str | Column, pad: bool = True) -> Column:
+    """English name of month number 1-12, blank-padded to 9 characters by default."""
     return F.element_at(_names(MONTH_NAMES, pad), _col(m).cast("int"))
 
 

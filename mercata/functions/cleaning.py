@@ -52,6 +52,7 @@ def cancellation_code(c: str | Column, codes: dict[str, str] = CANCELLATION_CODE
 
 
 def is_delivered(cancellation: str | Column) -> Column:
+    """True when a dispatch row carries no recognised cancellation."""
     return cancellation_code(cancellation).isNull()
 
 
@@ -77,4 +78,5 @@ def tokens(c: str | Column) -> Column:
 
 
 def trimmed_tokens(c: str | Column) -> Column:
+    """Comma-separated pieces of a list typed as text, each trimmed of blanks."""
     return F.transform(tokens(c), lambda t: F.trim(t))

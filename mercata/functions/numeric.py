@@ -39,4 +39,5 @@ def exact_quotient(num: str | Column, den: str | Column, num_type: str, den_type
 
 
 def rounded(c: str | Column, digits: int = 2) -> Column:
+    """Round half away from zero to ``digits`` places, as a double."""
     return F.round(_col(c), digits).cast("double")

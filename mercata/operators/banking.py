@@ -29,6 +29,7 @@ def signed_amount(txn_type: str = "txn_type", amount: str = "txn_amount") -> Col
 # ---- node allocation ---------------------------------------------------------
 
 def unique_nodes(nodes: DataFrame) -> DataFrame:
+    """Number of distinct node numbers over all regions."""
     return nodes.agg(F.count_distinct("node_id").alias("unique_node_cnt"))
 
 
@@ -39,10 +40,12 @@ def _distinct_per_region(nodes: DataFrame, key: str, out: str) -> DataFrame:
 
 
 def nodes_by_region(nodes: DataFrame) -> DataFrame:
+    """Distinct node numbers per region, with the region's greatest name."""
     return _distinct_per_region(nodes, "node_id", "unique_node_cnt")
 
 
 def customers_by_region(nodes: DataFrame) -> DataFrame:
+    """Distinct customers per region, with the region's greatest name."""
     return _distinct_per_region(nodes, "customer_id", "unique_cust_cnt")
 
 
@@ -56,6 +59,7 @@ def node_tenures(nodes: DataFrame, keys: tuple[str, ...] = ("customer_id", "node
 
 
 def avg_node_tenure(nodes: DataFrame) -> DataFrame:
+    """Mean days per (customer, node) over closed stays, separate stays on a node summed, 2 places."""
     t = node_tenures(nodes)
     return t.agg(exact_ratio(F.sum("tenure"), F.count("tenure")).alias("avg_days"))
 
@@ -87,11 +91,13 @@ def approx_node_tenure_percentiles(nodes: DataFrame, accuracy: int = 10_000) ->
 # ---- transactions --------------------------------------------------------------
 
 def txn_summary(txns: DataFrame) -> DataFrame:
+    """Row count and total amount per transaction type."""
     return txns.groupBy("txn_type").agg(
         F.count(F.lit(1)).alias("txn_cnt"), F.sum("txn_amount").alias("total_amount"))
 
 
 def avg_deposits(txns: DataFrame) -> DataFrame:
+    """Mean deposit count and mean deposit total per depositing customer, 2 places, one 'deposit' row."""
     per_customer = (
         txns.where(F.col("txn_type") == CREDIT_TYPE)
         .groupBy("txn_type", "customer_id")
@@ -122,6 +128,7 @@ def monthly_nets(txns: DataFrame) -> DataFrame:
 
 
 def running_balance(nets: DataFrame, net: str = "month_net") -> Column:
+    """Running total of ``net`` over each customer's months, in month order."""
     w = (Window.partitionBy("customer_id").orderBy("month_end")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return F.sum(net).over(w)
@@ -188,6 +195,7 @@ def customer_regions(nodes: DataFrame) -> DataFrame:
 
 
 def region_balance_summary(nodes: DataFrame, txns: DataFrame) -> DataFrame:
+    """Per region (of the customer's latest stay) and month: active customers and their total closing balance."""
     balances = closing_balances(txns)
     return (
         balances.join(customer_regions(nodes), "customer_id", "left")

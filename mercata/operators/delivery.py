@@ -36,6 +36,7 @@ LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "exclusions", "extras", "
 
 
 def pizza_price(pizza_id: str = "pizza_id") -> Column:
+    """List price of a line: 12 for pizza 1, otherwise 10 (also when the pizza is unknown)."""
     return F.when(F.col(pizza_id) == SPECIAL_PIZZA_ID, SPECIAL_PIZZA_PRICE).otherwise(PIZZA_PRICE).cast("int")
 
 
@@ -91,20 +92,24 @@ def explode_extras(lines: DataFrame) -> DataFrame:
 
 
 def explode_exclusions(lines: DataFrame) -> DataFrame:
+    """One row per raw (untrimmed) exclusions token of each cleaned line."""
     return _explode_modifier(lines, "exclusions")
 
 
 # ---- order metrics -------------------------------------------------------------------
 
 def items_ordered(orders: DataFrame) -> DataFrame:
+    """Number of lines with a pizza, cancelled orders included."""
     return orders.agg(F.count("pizza_id").alias("total_pizzas_ordered"))
 
 
 def unique_orders(runner_orders: DataFrame) -> DataFrame:
+    """Number of distinct delivered orders."""
     return delivered(runner_orders).agg(F.count_distinct("order_id").alias("total_orders_made"))
 
 
 def deliveries_by_runner(runner_orders: DataFrame) -> DataFrame:
+    """Distinct delivered orders per courier."""
     return delivered(runner_orders).groupBy("runner_id").agg(F.count_distinct("order_id").alias("orders_delivered"))
 
 
@@ -118,6 +123,7 @@ def delivered_lines(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
 
 
 def delivered_by_product(orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
+    """Delivered lines per pizza that has a recipe, with its name."""
     lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
     counts = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("pizza_num_delivered"))
     return counts.join(_recipe_names(pizza_recipes), "pizza_id").select(
@@ -157,6 +163,7 @@ def changes_by_customer(orders: DataFrame, runner_orders: DataFrame) -> DataFram
 
 
 def both_changes(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Delivered lines with both an exclusion and an extra ('Changes') against the rest; (NULL, 0) when a delivered order has no lines."""
     rows = _delivered_with_lines(orders, runner_orders)
     both = is_present("exclusions") & is_present("extras")
     label = F.when(F.col("order_time").isNotNull(), F.when(both, "Changes").otherwise("No Changes"))
@@ -164,11 +171,13 @@ def both_changes(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
 
 
 def volume_by_hour(orders: DataFrame) -> DataFrame:
+    """Lines with a pizza per hour of day, all days merged."""
     return orders.groupBy(F.hour("order_time").cast("int").alias("hour_of_day")).agg(
         F.count("pizza_id").alias("pizzas_ordered"))
 
 
 def volume_by_weekday(orders: DataFrame) -> DataFrame:
+    """Lines with a pizza per weekday (0 Sunday) with the padded English day name."""
     from mercata.functions.calendar import weekday_name, weekday_sunday0
     return orders.groupBy(weekday_sunday0("order_time").alias("day_of_week"),
                           weekday_name("order_time").alias("dow")).agg(F.count("pizza_id").alias("pizzas_ordered"))
@@ -177,11 +186,13 @@ def volume_by_weekday(orders: DataFrame) -> DataFrame:
 # ---- courier performance ---------------------------------------------------------------
 
 def signups_by_week(runners: DataFrame) -> DataFrame:
+    """Courier registrations per ISO week number, years merged."""
     return runners.groupBy(F.weekofyear("registration_date").cast("int").alias("week")).agg(
         F.count(F.lit(1)).alias("runner_count"))
 
 
 def signups_by_period_week(runners: DataFrame, anchor: str = "2021-01-01") -> DataFrame:
+    """Courier registrations per 7-day period counted from ``anchor`` (period 1 starts on it)."""
     period = F.floor(F.datediff("registration_date", F.lit(anchor).cast("date")) / 7) + 1
     return runners.groupBy(period.cast("int").alias("period")).agg(F.count(F.lit(1)).alias("runner_count"))
 
@@ -203,17 +214,20 @@ def delivered_order_facts(orders: DataFrame, runner_orders: DataFrame) -> DataFr
 
 
 def pickup_wait_total_minutes(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Mean whole-minute wait from an order's first line to pickup, per courier, each order once."""
     f = delivered_order_facts(orders, runner_orders)
     return f.groupBy("runner_id").agg(F.avg("wait_minutes").alias("avg_wait_minutes"))
 
 
 def prep_time_by_order_size(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Delivered orders and their mean whole-minute wait to pickup, by number of lines."""
     f = delivered_order_facts(orders, runner_orders)
     return f.groupBy(F.col("lines").alias("pizzas")).agg(
         F.count(F.lit(1)).alias("orders"), F.avg("wait_minutes").alias("avg_prep_minutes"))
 
 
 def customer_avg_distance(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Mean distance per customer over lines of delivered orders (big orders weigh more), exact, 2 places."""
     lines = delivered_lines(orders, runner_orders)
     return lines.groupBy("customer_id").agg(
         exact_ratio(F.sum("distance_km"), F.count("distance_km"), 2, "decimal(25,3)")
@@ -221,6 +235,7 @@ def customer_avg_distance(orders: DataFrame, runner_orders: DataFrame) -> DataFr
 
 
 def duration_spread(runner_orders: DataFrame) -> DataFrame:
+    """Longest and shortest delivered duration and their difference, as one row even on empty input."""
     d = delivered(runner_orders)
     return d.agg(F.max("duration_mins").alias("max_duration"), F.min("duration_mins").alias("min_duration")) \
         .withColumn("max_min_duration", (F.col("max_duration") - F.col("min_duration")).cast("decimal(13,3)"))
@@ -236,10 +251,12 @@ def _mean_speed(digits: int | None) -> Column:
 
 
 def runner_speed(runner_orders: DataFrame) -> DataFrame:
+    """Mean km per minute of each courier's delivered orders (each speed at 9 places), 2 places."""
     return delivered(runner_orders).groupBy("runner_id").agg(_mean_speed(2).alias("avg_speed"))
 
 
 def runner_success_rate(runner_orders: DataFrame) -> DataFrame:
+    """Delivered fraction of each courier's dispatch rows and mean km per minute over rows with both values, 2 places."""
     d = clean_deliveries(runner_orders)
     return d.groupBy("runner_id").agg(
         exact_ratio(F.count_if(F.col("cancellation").isNull()), F.count(F.lit(1))).alias(
@@ -269,12 +286,14 @@ def runner_scorecard(runners: DataFrame, runner_orders: DataFrame, ratings: Data
 
 
 def delivery_speed_per_order(runner_orders: DataFrame) -> DataFrame:
+    """km/h of every delivered order (distance / duration x 60, 2 places; NULL without both or at duration 0)."""
     d = delivered(runner_orders)
     kmh = exact_ratio(F.col("distance_km") * 60, "duration_mins", 2, "decimal(16,3)", "decimal(12,3)")
     return d.select("order_id", "runner_id", "distance_km", "duration_mins", kmh.alias("speed_kmh"))
 
 
 def order_delivery_summary(orders: DataFrame, runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per delivered order with lines: customer, courier, times, wait, distance, duration, km/h, pizzas and valid ratings."""
     f = delivered_order_facts(orders, runner_orders)
     r = ratings.where(F.col("rating").between(1, 5)).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating"))
@@ -288,6 +307,7 @@ def order_delivery_summary(orders: DataFrame, runner_orders: DataFrame, ratings:
 # ---- ingredients ------------------------------------------------------------------------
 
 def shared_components(recipes: DataFrame) -> DataFrame:
+    """Toppings (named or not) appearing on more than one recipe row."""
     return recipes.groupBy("topping_id", "topping_name").agg(F.count(F.lit(1)).alias("topping_count")).where(
         F.col("topping_count") > 1)
 
@@ -309,6 +329,7 @@ def top_extra(orders: DataFrame, recipes: DataFrame) -> DataFrame:
 
 
 def top_exclusion(orders: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """The most excluded token (ties to the smallest text) with the topping it names; no row if it names none."""
     top = _top_token(orders, "exclusions")
     names = lookup(pizza_toppings.select(F.col("topping_id").cast("string").alias("token"), "topping_name"))
     return top.join(names, "token").select(
@@ -408,12 +429,14 @@ def ingredient_usage_net(orders: DataFrame, runner_orders: DataFrame, pizza_reci
 # ---- pricing ----------------------------------------------------------------------------
 
 def base_revenue(orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
+    """List-price revenue of delivered lines whose pizza has a recipe (12 for pizza 1, else 10)."""
     lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi").join(
         lookup(pizza_recipes.select("pizza_id")), "pizza_id", "left_semi")
     return lines.agg(F.sum(pizza_price()).cast("bigint").alias("total_money_made"))
 
 
 def revenue_with_extras(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """List price plus 1 per extras token (named or not) over every delivered line."""
     lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
     n_extras = F.coalesce(F.size(tokens(missing_to_null("extras"))), F.lit(0))
     n_extras = F.when(missing_to_null("extras").isNull(), 0).otherwise(n_extras)

@@ -45,11 +45,13 @@ def _decode(code: Column, table: dict[str, str]) -> Column:
 
 
 def age_band(segment: Column) -> Column:
+    """Age band decoded from the segment's last character; 'unknown' for the text 'null'."""
     return F.when(segment == UNKNOWN_SEGMENT_TEXT, F.lit(UNKNOWN_LABEL)).otherwise(
         _decode(F.right(segment, F.lit(1)), AGE_BANDS))
 
 
 def demographic(segment: Column) -> Column:
+    """Demographic decoded from the segment's first character; 'unknown' for the text 'null'."""
     return F.when(segment == UNKNOWN_SEGMENT_TEXT, F.lit(UNKNOWN_LABEL)).otherwise(
         _decode(F.left(segment, F.lit(1)), DEMOGRAPHICS))
 
@@ -80,6 +82,7 @@ def clean_weekly_sales(weekly: DataFrame, carry: Sequence[str] = ()) -> DataFram
 
 
 def week_date_day(clean: DataFrame) -> DataFrame:
+    """Each cleaned row's week date and its day of the month."""
     return clean.select("week_date", F.dayofmonth("week_date").cast("int").alias("day_of_week"))
 
 
@@ -97,14 +100,17 @@ def missing_weeks(clean: DataFrame, last_week: int = 52) -> DataFrame:
 
 
 def transactions_by_year(clean: DataFrame) -> DataFrame:
+    """Transactions per calendar year (unknown years form one group)."""
     return clean.groupBy("calendar_year").agg(F.sum("transactions").cast("bigint").alias("total_transactions"))
 
 
 def sales_by_region_month(clean: DataFrame) -> DataFrame:
+    """Sales per region and month number, years merged."""
     return clean.groupBy("region", "month_number").agg(F.sum("sales").cast("bigint").alias("total_sales"))
 
 
 def transactions_by_platform(clean: DataFrame) -> DataFrame:
+    """Transactions per platform."""
     return clean.groupBy("platform").agg(F.sum("transactions").cast("bigint").alias("total_transactions"))
 
 
@@ -113,6 +119,7 @@ def _sum_where(cond: Column, value: str = "sales") -> Column:
 
 
 def platform_share(clean: DataFrame) -> DataFrame:
+    """Percent of each month's sales made on Shopify and in Retail, 2 places."""
     p = F.col("platform")
     agg = clean.groupBy("calendar_year", "month_number").agg(
         _sum_where(p == "Shopify").alias("shopify"), _sum_where(p == "Retail").alias("retail"),
@@ -123,6 +130,7 @@ def platform_share(clean: DataFrame) -> DataFrame:
 
 
 def demographic_share(clean: DataFrame) -> DataFrame:
+    """Percent of each year's sales from couples, families and unknown segments, 2 places."""
     d = F.col("demographic")
     agg = clean.where(F.col("calendar_year").isNotNull()).groupBy("calendar_year").agg(
         _sum_where(d == "Couples").alias("c"), _sum_where(d == "Families").alias("f"),
@@ -134,12 +142,14 @@ def demographic_share(clean: DataFrame) -> DataFrame:
 
 
 def retail_segment_sales(clean: DataFrame) -> DataFrame:
+    """Retail sales per age band and demographic over rows with a segment code."""
     known = clean.where(F.col("segment").isNotNull() & (F.col("segment") != UNKNOWN_SEGMENT_TEXT))
     return known.groupBy("age_band", "demographic").agg(
         _sum_where(F.col("platform") == "Retail").cast("bigint").alias("retail_sales"))
 
 
 def avg_transaction_size(clean: DataFrame) -> DataFrame:
+    """Sales over transactions per year and platform, a ratio of sums, 2 places."""
     p = F.col("platform")
     agg = clean.groupBy("calendar_year").agg(
         F.sum(F.when(p == "Retail", F.col("sales"))).alias("rs"),

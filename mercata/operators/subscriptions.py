@@ -90,15 +90,18 @@ def customer_journeys(subs: DataFrame) -> DataFrame:
 
 
 def total_customers(subs: DataFrame) -> DataFrame:
+    """Number of distinct customers in the log."""
     return subs.agg(F.count_distinct("customer_id").alias("total_customers"))
 
 
 def trial_starts_by_month(subs: DataFrame) -> DataFrame:
+    """Trial events per month number, years merged."""
     return subs.where(F.col("plan_id") == TRIAL).groupBy(
         F.month("start_date").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("count_of_trial_plans"))
 
 
 def plan_events_after(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
+    """Events per catalogue plan dated after ``year``, with the catalogue name."""
     after = subs.where((F.col("start_date") >= F.lit(dt.date(year + 1, 1, 1)))
                        & F.col("plan_id").isin(*CATALOGUE_IDS))
     counts = after.groupBy("plan_id").agg(F.count(F.lit(1)).alias("events_per_plan"))
@@ -115,6 +118,7 @@ def churn_rate(subs: DataFrame) -> DataFrame:
 
 
 def post_trial_churn(subs: DataFrame) -> DataFrame:
+    """Trial events followed directly by churn, and their share of all customers (unrounded)."""
     t = transitions(subs).where((F.col("plan_id") == TRIAL) & (F.col("next_plan") == CHURN))
     n = F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint")
     return t.agg(n.alias("count_cust_churn")).select(
@@ -123,6 +127,7 @@ def post_trial_churn(subs: DataFrame) -> DataFrame:
 
 
 def post_trial_plans(subs: DataFrame) -> DataFrame:
+    """The plan that directly follows each trial event, counted, and as a share of all customers (2 places)."""
     t = transitions(subs).where(F.col("plan_id") == TRIAL)
     counts = t.groupBy(F.col("next_plan").alias("next_plan")).agg(F.sum("weight").cast("bigint").alias("next_plans"))
     return counts.select("next_plan", "next_plans",
@@ -155,6 +160,7 @@ def _days_to_annual(subs: DataFrame) -> DataFrame:
 
 
 def days_to_annual(subs: DataFrame) -> DataFrame:
+    """Mean days from a customer's first event to each step onto the annual plan (unrounded)."""
     d = _days_to_annual(subs)
     return d.agg(exact_ratio(F.sum(F.col("days") * F.col("weight")), F.sum("weight"), None)
                  .alias("avg_days_to_annual"))
@@ -323,6 +329,7 @@ def payment_schedule_anchored(subs: DataFrame, year: int = BILLING_YEAR) -> Data
 
 
 def monthly_payment_revenue(payments: DataFrame) -> DataFrame:
+    """Payments, paying customers and revenue per month and plan of a payments table."""
     per = payments.groupBy(F.trunc("payment_date", "month").alias("month_start"), "plan_id").agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("customer_id").alias("paying_customers"),
         F.sum("amount").cast("decimal(20,2)").alias("revenue"))

@@ -17,6 +17,7 @@ def _txns(spark, folder):
 
 
 def unique_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct node numbers over all regions."""
     return ops.unique_nodes(_nodes(spark, folder))
 
 
@@ -24,6 +25,7 @@ UNIQUE_NODES_SQL = "SELECT count(DISTINCT node_id) AS unique_node_cnt FROM custo
 
 
 def nodes_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct node numbers per region, with the region's greatest name."""
     return ops.nodes_by_region(_nodes(spark, folder))
 
 
@@ -34,6 +36,7 @@ FROM customer_nodes GROUP BY region_id
 
 
 def customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers per region, with the region's greatest name."""
     return ops.customers_by_region(_nodes(spark, folder))
 
 
@@ -44,6 +47,7 @@ FROM customer_nodes GROUP BY region_id
 
 
 def avg_node_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days per (customer, node) over closed stays, separate stays on a node summed, 2 places."""
     return ops.avg_node_tenure(_nodes(spark, folder))
 
 
@@ -60,6 +64,7 @@ FROM t
 
 
 def node_tenure_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and exact interpolated percentiles of tenure per region."""
     return ops.node_tenure_percentiles(_nodes(spark, folder))
 
 
@@ -80,10 +85,12 @@ FROM t GROUP BY region_id
 
 
 def approx_node_tenure_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles from a bounded-memory sketch; rank error at most n / accuracy."""
     return ops.approx_node_tenure_percentiles(_nodes(spark, folder))
 
 
 def txn_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and total amount per transaction type."""
     return ops.txn_summary(_txns(spark, folder))
 
 
@@ -94,6 +101,7 @@ FROM customer_transactions GROUP BY txn_type
 
 
 def avg_deposits(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean deposit count and mean deposit total per depositing customer, 2 places, one 'deposit' row."""
     return ops.avg_deposits(_txns(spark, folder))
 
 
@@ -111,6 +119,7 @@ FROM c HAVING count(*) > 0
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month number: customers with more than one deposit and exactly one other row."""
     return ops.monthly_active_customers(_txns(spark, folder))
 
 
@@ -138,6 +147,7 @@ bal AS (
 
 
 def closing_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing balance at the end of every month in which a customer transacted."""
     return ops.closing_balances(_txns(spark, folder))
 
 
@@ -159,6 +169,7 @@ flags AS (
 
 
 def balance_growth_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of counted customer-months whose balance grew more than the threshold."""
     return ops.balance_growth_share(_txns(spark, folder))
 
 
@@ -170,6 +181,7 @@ SELECT CASE WHEN d > 0 THEN ((200 * 100 * n + d) // (2 * d) / 100.0)::DOUBLE END
 
 
 def balance_growth_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers with at least one month of growth above the threshold."""
     return ops.balance_growth_customers(_txns(spark, folder))
 
 
@@ -184,6 +196,7 @@ FROM c
 
 
 def filled_monthly_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end balances for every month from a customer's first through the table's last month."""
     return ops.filled_monthly_balances(_txns(spark, folder))
 
 
@@ -208,6 +221,8 @@ FROM g
 
 
 def region_balance_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region (of the customer's latest stay) and month: active customers and their total closing balance.
+    """
     return ops.region_balance_summary(_nodes(spark, folder), _txns(spark, folder))
 
 
@@ -225,6 +240,7 @@ GROUP BY r.region_id, b.month_end
 
 
 def node_reallocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region and month: stays that moved a customer to a different node than the stay before."""
     return ops.node_reallocations(_nodes(spark, folder))
 
 

@@ -73,6 +73,7 @@ _SPEED9 = ("(CASE WHEN duration_mins > 0 AND distance_km IS NOT NULL THEN "
 # ---- cleaning ---------------------------------------------------------------------------
 
 def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric distance (km) and duration (minutes) and coded cancellations ('rc', 'cc', NULL)."""
     store = warehouse(spark, folder)
     store.write("deliveries", ops.clean_deliveries(_t(spark, folder, "runner_orders")))
     return store.read("deliveries")
@@ -84,6 +85,7 @@ SELECT order_id, runner_id, pickup_time, distance_km, duration_mins, cancellatio
 
 
 def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with missing modifiers as NULL and a record_id numbering them 1..n."""
     store = warehouse(spark, folder)
     store.write("lines", _lines(spark, folder))
     return store.read("lines")
@@ -93,6 +95,7 @@ CLEAN_ORDER_LINES_SQL = f"WITH {_LINES} SELECT * FROM lines"
 
 
 def recipe_components(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per trimmed recipe token, named through the toppings; unknown tokens keep a NULL row."""
     store = warehouse(spark, folder)
     store.write("recipes", _recipes(spark, folder))
     return store.read("recipes")
@@ -102,6 +105,7 @@ RECIPE_COMPONENTS_SQL = f"WITH {_RECIPES} SELECT * FROM recipes"
 
 
 def explode_extras(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per raw (untrimmed) extras token of each cleaned line."""
     store = warehouse(spark, folder)
     store.write("extras", ops.explode_extras(_lines(spark, folder)))
     return store.read("extras")
@@ -113,6 +117,7 @@ SELECT record_id, unnest(string_split(extras, ',')) AS topping_id FROM lines WHE
 
 
 def explode_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per raw (untrimmed) exclusions token of each cleaned line."""
     store = warehouse(spark, folder)
     store.write("exclusions", ops.explode_exclusions(_lines(spark, folder)))
     return store.read("exclusions")
@@ -158,6 +163,7 @@ UNION ALL SELECT 'exclusions', count(*) FROM (SELECT unnest(string_split(exclusi
 # ---- order metrics --------------------------------------------------------------------
 
 def items_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of lines with a pizza, cancelled orders included."""
     return ops.items_ordered(_t(spark, folder, "customer_orders"))
 
 
@@ -165,6 +171,7 @@ ITEMS_ORDERED_SQL = "SELECT count(pizza_id) AS total_pizzas_ordered FROM custome
 
 
 def unique_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct delivered orders."""
     return ops.unique_orders(_t(spark, folder, "runner_orders"))
 
 
@@ -172,6 +179,7 @@ UNIQUE_ORDERS_SQL = f"WITH {_DELIVERIES} SELECT count(DISTINCT order_id) AS tota
 
 
 def deliveries_by_runner(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct delivered orders per courier."""
     return ops.deliveries_by_runner(_t(spark, folder, "runner_orders"))
 
 
@@ -181,6 +189,7 @@ SELECT runner_id, count(DISTINCT order_id) AS orders_delivered FROM delivered GR
 
 
 def delivered_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines per pizza that has a recipe, with its name."""
     return ops.delivered_by_product(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"),
                                     _t(spark, folder, "pizza_recipes"))
 
@@ -193,6 +202,7 @@ GROUP BY c.pizza_id, r.pizza_name
 
 
 def customer_product_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per customer and pizza for orders that reached dispatch, cancelled or not."""
     return ops.customer_product_mix(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"),
                                     _t(spark, folder, "pizza_recipes"))
 
@@ -205,6 +215,7 @@ GROUP BY c.customer_id, c.pizza_id, r.pizza_name
 
 
 def largest_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered order with most pizzas; ties to the lowest order_id (a top-1 report)."""
     return ops.largest_order(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -224,6 +235,7 @@ _PRESENT = "coalesce({c} NOT IN ('', 'null', 'NaN'), false)"
 
 
 def changes_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines with any modifier ('Changes') against none, per customer."""
     return ops.changes_by_customer(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -234,6 +246,8 @@ SELECT customer_id, changes, count(changes) AS count_changes FROM labelled GROUP
 
 
 def both_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines with both an exclusion and an extra ('Changes') against the rest; (NULL, 0) when a delivered order has no lines.
+    """
     return ops.both_changes(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -244,6 +258,7 @@ SELECT changes, count(changes) AS changes_count FROM labelled GROUP BY 1
 
 
 def volume_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with a pizza per hour of day, all days merged."""
     return ops.volume_by_hour(_t(spark, folder, "customer_orders"))
 
 
@@ -253,6 +268,7 @@ SELECT hour(order_time)::INTEGER AS hour_of_day, count(pizza_id) AS pizzas_order
 
 
 def volume_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with a pizza per weekday (0 Sunday) with the padded English day name."""
     return ops.volume_by_weekday(_t(spark, folder, "customer_orders"))
 
 
@@ -266,6 +282,7 @@ FROM customer_orders GROUP BY 1, 2
 # ---- couriers -------------------------------------------------------------------------
 
 def signups_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier registrations per ISO week number, years merged."""
     return ops.signups_by_week(_t(spark, folder, "runners"))
 
 
@@ -275,6 +292,7 @@ SELECT weekofyear(registration_date)::INTEGER AS week, count(*) AS runner_count
 
 
 def signups_by_period_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier registrations per 7-day period counted from ``anchor`` (period 1 starts on it)."""
     return ops.signups_by_period_week(_t(spark, folder, "runners"))
 
 
@@ -285,6 +303,7 @@ FROM runners GROUP BY 1
 
 
 def pickup_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean over delivered lines of the minutes field of (pickup - order time), per courier."""
     return ops.pickup_latency(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -311,6 +330,7 @@ facts AS (
 
 
 def pickup_wait_total_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean whole-minute wait from an order's first line to pickup, per courier, each order once."""
     return ops.pickup_wait_total_minutes(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -320,6 +340,7 @@ SELECT runner_id, avg(wait_minutes) AS avg_wait_minutes FROM facts GROUP BY 1
 
 
 def prep_time_by_order_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered orders and their mean whole-minute wait to pickup, by number of lines."""
     return ops.prep_time_by_order_size(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -329,6 +350,7 @@ SELECT lines AS pizzas, count(*) AS orders, avg(wait_minutes) AS avg_prep_minute
 
 
 def customer_avg_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean distance per customer over lines of delivered orders (big orders weigh more), exact, 2 places."""
     return ops.customer_avg_distance(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -340,6 +362,7 @@ SELECT customer_id, {_r2('n', 'k')} AS avg_distance_travelled FROM a
 
 
 def duration_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest and shortest delivered duration and their difference, as one row even on empty input."""
     return ops.duration_spread(_t(spark, folder, "runner_orders"))
 
 
@@ -351,6 +374,7 @@ FROM delivered
 
 
 def runner_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean km per minute of each courier's delivered orders (each speed at 9 places), 2 places."""
     return ops.runner_speed(_t(spark, folder, "runner_orders"))
 
 
@@ -362,6 +386,8 @@ SELECT runner_id, CASE WHEN k > 0 THEN ((200 * n + k * 1000000000) // (2 * k * 1
 
 
 def runner_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered fraction of each courier's dispatch rows and mean km per minute over rows with both values, 2 places.
+    """
     return ops.runner_success_rate(_t(spark, folder, "runner_orders"))
 
 
@@ -375,6 +401,7 @@ FROM s
 
 
 def runner_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per registered courier: workload, success, mean speed and mean valid rating."""
     return ops.runner_scorecard(_t(spark, folder, "runners"), _t(spark, folder, "runner_orders"),
                                 _t(spark, folder, "ratings"))
 
@@ -395,6 +422,8 @@ FROM runners u LEFT JOIN w USING (runner_id) LEFT JOIN r USING (runner_id)
 
 
 def delivery_speed_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """km/h of every delivered order (distance / duration x 60, 2 places; NULL without both or at duration 0).
+    """
     return ops.delivery_speed_per_order(_t(spark, folder, "runner_orders"))
 
 
@@ -406,6 +435,8 @@ FROM delivered
 
 
 def order_delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per delivered order with lines: customer, courier, times, wait, distance, duration, km/h, pizzas and valid ratings.
+    """
     return ops.order_delivery_summary(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"),
                                       _t(spark, folder, "ratings"))
 
@@ -424,6 +455,7 @@ FROM facts f LEFT JOIN r USING (order_id)
 # ---- ingredients ----------------------------------------------------------------------
 
 def shared_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Toppings (named or not) appearing on more than one recipe row."""
     return ops.shared_components(_recipes(spark, folder))
 
 
@@ -433,6 +465,7 @@ SELECT topping_id, topping_name, count(*) AS topping_count FROM recipes GROUP BY
 
 
 def top_extra(spark: SparkSession, folder: str) -> DataFrame:
+    """The most requested extra, named through the recipe rows that use it (one row per such row)."""
     return ops.top_extra(_t(spark, folder, "customer_orders"), _recipes(spark, folder))
 
 
@@ -452,6 +485,8 @@ FROM top t LEFT JOIN recipes r ON r.topping_id::VARCHAR = t.token
 
 
 def top_exclusion(spark: SparkSession, folder: str) -> DataFrame:
+    """The most excluded token (ties to the smallest text) with the topping it names; no row if it names none.
+    """
     return ops.top_exclusion(_t(spark, folder, "customer_orders"), _t(spark, folder, "pizza_toppings"))
 
 
@@ -462,6 +497,7 @@ FROM top t JOIN pizza_toppings p ON p.topping_id::VARCHAR = t.token
 
 
 def order_item_label(spark: SparkSession, folder: str) -> DataFrame:
+    """'Name-Exclude a, b-Extra c' per line of a known pizza; names sorted, repeats kept."""
     return ops.order_item_label(_lines(spark, folder), _t(spark, folder, "pizza_recipes"),
                                 _t(spark, folder, "pizza_toppings"))
 
@@ -482,6 +518,7 @@ FROM lines l JOIN pizza_recipes r USING (pizza_id) LEFT JOIN named n USING (reco
 
 
 def ingredient_list(spark: SparkSession, folder: str) -> DataFrame:
+    """'Name: a,2xb' per line: recipe minus excluded toppings, 2x where also an extra."""
     return ops.ingredient_list(_lines(spark, folder), _recipes(spark, folder))
 
 
@@ -500,6 +537,7 @@ FROM rows GROUP BY record_id, order_id
 
 
 def ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipe toppings over delivered lines, leaving out those also ordered as extras."""
     return ops.ingredient_usage(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"),
                                 _recipes(spark, folder))
 
@@ -516,6 +554,7 @@ GROUP BY 1, 2
 
 
 def ingredient_usage_net(spark: SparkSession, folder: str) -> DataFrame:
+    """Toppings actually used: recipe minus exclusions plus extras, with tokens trimmed."""
     return ops.ingredient_usage_net(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"),
                                     _t(spark, folder, "pizza_recipes"), _recipes(spark, folder),
                                     _t(spark, folder, "pizza_toppings"))
@@ -541,6 +580,7 @@ FROM used JOIN pizza_toppings p ON p.topping_id::VARCHAR = used.token GROUP BY 1
 # ---- pricing ----------------------------------------------------------------------------
 
 def base_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """List-price revenue of delivered lines whose pizza has a recipe (12 for pizza 1, else 10)."""
     return ops.base_revenue(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"),
                             _t(spark, folder, "pizza_recipes"))
 
@@ -552,6 +592,7 @@ FROM customer_orders c JOIN delivered d USING (order_id) WHERE c.pizza_id IN (SE
 
 
 def revenue_with_extras(spark: SparkSession, folder: str) -> DataFrame:
+    """List price plus 1 per extras token (named or not) over every delivered line."""
     return ops.revenue_with_extras(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -563,6 +604,7 @@ FROM customer_orders c JOIN delivered d USING (order_id)
 
 
 def delivery_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per delivered line and rating of its order (unrated lines keep one row)."""
     return ops.delivery_detail(_lines(spark, folder), _t(spark, folder, "runner_orders"),
                                _t(spark, folder, "ratings"))
 
@@ -581,6 +623,7 @@ FROM x
 
 
 def revenue_with_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """List price plus 0.3 per km for every delivered line with a known distance."""
     return ops.revenue_with_delivery(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -591,6 +634,7 @@ FROM customer_orders c JOIN delivered d USING (order_id) WHERE d.distance_km IS
 
 
 def runner_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """List-price revenue minus courier pay of 0.3 per km, once per delivered order with lines."""
     return ops.runner_net_revenue(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 
@@ -612,6 +656,7 @@ RATINGS_TABLE_SQL = "SELECT order_id, rating FROM ratings"
 
 
 def runner_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and week (Monday of the order's first line): delivered orders, km/h and rating."""
     return ops.runner_weekly_trend(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"),
                                    _t(spark, folder, "ratings"))
 

@@ -21,6 +21,7 @@ def store_clean_weekly_sales(store: TableStore, weekly: DataFrame) -> DataFrame:
 
 
 def clean_weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """One cleaned row per raw row: parsed date, calendar parts, decoded segment, average ticket."""
     return store_clean_weekly_sales(warehouse(spark, folder), read_table(spark, folder, "weekly_sales"))
 
 
@@ -60,6 +61,7 @@ def _ratio(n: str, d: str) -> str:
 
 
 def week_date_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cleaned row's week date and its day of the month."""
     return ops.week_date_day(_clean(spark, folder))
 
 
@@ -67,6 +69,7 @@ WEEK_DATE_DAY_SQL = f"WITH {_CLEAN_CTE} SELECT week_date, day(week_date)::INTEGE
 
 
 def missing_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Week numbers 1..last_week that no row has; empty if any row has an unknown week."""
     return ops.missing_weeks(_clean(spark, folder))
 
 
@@ -77,6 +80,7 @@ WHERE w NOT IN (SELECT week_number FROM clean)
 
 
 def transactions_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per calendar year (unknown years form one group)."""
     return ops.transactions_by_year(_clean(spark, folder))
 
 
@@ -86,6 +90,7 @@ SELECT calendar_year, sum(transactions)::BIGINT AS total_transactions FROM clean
 
 
 def sales_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per region and month number, years merged."""
     return ops.sales_by_region_month(_clean(spark, folder))
 
 
@@ -95,6 +100,7 @@ SELECT region, month_number, sum(sales)::BIGINT AS total_sales FROM clean GROUP
 
 
 def transactions_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions per platform."""
     return ops.transactions_by_platform(_clean(spark, folder))
 
 
@@ -104,6 +110,7 @@ SELECT platform, sum(transactions)::BIGINT AS total_transactions FROM clean GROU
 
 
 def platform_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of each month's sales made on Shopify and in Retail, 2 places."""
     return ops.platform_share(_clean(spark, folder))
 
 
@@ -118,6 +125,7 @@ SELECT calendar_year, month_number, {_pct('s', 't')} AS shopify_sales_percentage
 
 
 def demographic_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of each year's sales from couples, families and unknown segments, 2 places."""
     return ops.demographic_share(_clean(spark, folder))
 
 
@@ -133,6 +141,7 @@ SELECT calendar_year, {_pct('c', 't')} AS couples_sales_percentage, {_pct('f', '
 
 
 def retail_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Retail sales per age band and demographic over rows with a segment code."""
     return ops.retail_segment_sales(_clean(spark, folder))
 
 
@@ -143,6 +152,7 @@ FROM clean WHERE segment IS NOT NULL AND segment <> 'null' GROUP BY 1, 2
 
 
 def avg_transaction_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales over transactions per year and platform, a ratio of sums, 2 places."""
     return ops.avg_transaction_size(_clean(spark, folder))
 
 
@@ -157,6 +167,7 @@ SELECT calendar_year, {_ratio('rs', 'rt')} AS retail_avg_transaction_size,
 
 
 def before_after_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales in the N weeks before and after each year's pivot date, within that calendar year."""
     return ops.before_after_impact(_clean(spark, folder))
 
 
@@ -175,6 +186,7 @@ FROM clean JOIN p ON clean.calendar_year = p.y GROUP BY y
 
 
 def before_after_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Before/after sales around one pivot, broken down by each dimension in turn."""
     return ops.before_after_by_dimension(_clean(spark, folder))
 
 
@@ -207,7 +219,7 @@ def refresh_weeks(store: TableStore, batch: DataFrame, batch_id: str | None = No
     name = "clean_weekly_sales_by_week"
     if batch_id is None or not store.has_tag(name, batch_id):
         keyed = ops.clean_weekly_sales(batch.withColumn("week_key", F.hex("week_date")), carry=["week_key"])
-        store.write_partitions(name, keyed, "week_key", tag=batch_id)
+        store.write_partitions(name, keyed.repartition("week_key"), "week_key", tag=batch_id)
     return store.read_partitions(name, ops.CLEAN_SCHEMA)
 
 
@@ -246,6 +258,7 @@ SELECT check_name, failing_rows::BIGINT AS failing_rows, total_rows::BIGINT AS t
 
 
 def weekly_sales_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per region, platform and ISO week against the same week number a year earlier."""
     return ops.weekly_sales_yoy(_clean(spark, folder))
 
 

@@ -166,8 +166,10 @@ def merge_buckets(store: TableStore, name: str, schema: str, changes: DataFrame,
         return
     previous = store.read_partitions(name, schema, touched)
     merged = merge(previous, changes.drop(BUCKET_COLUMN)).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    store.write_partitions(name, merged, BUCKET_COLUMN, tag=tag)
+    # one task per bucket writes one file, instead of every task a file per bucket
+    store.write_partitions(name, merged.repartition(BUCKET_COLUMN), BUCKET_COLUMN, tag=tag)
 
 
 def read_buckets(store: TableStore, name: str, schema: str, buckets: int) -> DataFrame:
+    """Every bucket of a bucket-partitioned table, newest copy of each."""
     return store.read_partitions(name, schema, {f"{BUCKET_COLUMN}={b}" for b in range(buckets)})

@@ -41,6 +41,7 @@ RAW_SCHEMAS: dict[str, str] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of raw table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -50,4 +51,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Read several raw tables from ``folder``, in the order named."""
     return [read_table(spark, folder, n) for n in names]

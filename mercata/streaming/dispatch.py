@@ -20,6 +20,7 @@ SCHEMA = ("runner_id bigint, dispatched bigint, delivered bigint, restaurant_can
 
 
 def status_counts(dispatch: DataFrame) -> DataFrame:
+    """Dispatched, delivered and cancelled rows per courier (a streaming aggregation)."""
     code = cancellation_code("cancellation")
     return dispatch.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("dispatched"), F.count_if(code.isNull()).alias("delivered"),
@@ -36,9 +37,11 @@ def _apply(store: TableStore, updated: DataFrame, tag: str) -> None:
 
 def start(spark: SparkSession, source: str, store_root: str, checkpoint: str, available_now: bool = True,
           max_files_per_trigger: int | None = None):
+    """Start the dispatch stream from the files at ``source``; state and table survive stops."""
     stream = read_stream(spark, "runner_orders", source, max_files_per_trigger)
     return run(status_counts(stream), epoch_writer(store_root, _apply), checkpoint, available_now, update=True)
 
 
 def status(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored per-courier counts."""
     return TableStore(spark, store_root).read(TABLE, SCHEMA)

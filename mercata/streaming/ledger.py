@@ -42,5 +42,6 @@ def start(spark: SparkSession, source: str, store_root: str, checkpoint: str, av
 
 
 def balances(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored month-end balances: one row per customer and active month."""
     table = read_buckets(TableStore(spark, store_root), TABLE, SCHEMA, BUCKETS)
     return table.select("customer_id", "month_end", "closing_balance")

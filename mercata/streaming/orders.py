@@ -21,6 +21,7 @@ BUCKETS = 64
 
 
 def hourly_order_counts(lines: DataFrame) -> DataFrame:
+    """Lines with a pizza per (clock hour, order) of a batch of lines."""
     return lines.groupBy(F.date_trunc("HOUR", "order_time").alias("window_start"), "order_id").agg(
         F.count("pizza_id").alias("pizzas"))
 
@@ -36,11 +37,13 @@ def _apply(store: TableStore, batch: DataFrame, tag: str) -> None:
 
 def start(spark: SparkSession, source: str, store_root: str, checkpoint: str, available_now: bool = True,
           max_files_per_trigger: int | None = None):
+    """Start the order-line stream from the files at ``source``."""
     stream = read_stream(spark, "customer_orders", source, max_files_per_trigger)
     return run(stream, epoch_writer(store_root, _apply), checkpoint, available_now)
 
 
 def hourly_volume(spark: SparkSession, store_root: str) -> DataFrame:
+    """Pizzas and distinct orders per clock hour from the stored counts."""
     t = read_buckets(TableStore(spark, store_root), TABLE, SCHEMA, BUCKETS)
     return t.groupBy("window_start").agg(F.sum("pizzas").cast("bigint").alias("pizzas"),
                                          F.count(F.lit(1)).alias("orders"))
