@@ -36,3 +36,23 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/mercata/{job}/{new_run_id()}"
+
+
+# Settings for large inputs, applied only where the session leaves them unset:
+# adaptive execution re-plans joins and partition counts from runtime sizes,
+# splits skewed join partitions, and sizes shuffle partitions by bytes.
+SCALE_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def apply_scale_defaults(spark: SparkSession) -> None:
+    """Set each of ``SCALE_DEFAULTS`` that the session has not set explicitly."""
+    conf = spark.sparkContext.getConf()
+    for key, value in SCALE_DEFAULTS.items():
+        if not conf.contains(key):
+            spark.conf.set(key, value)
