@@ -108,16 +108,20 @@ def avg_deposits(txns: DataFrame) -> DataFrame:
         exact_ratio(F.sum("amount"), F.count("amount")).alias("avg_amt_deposit"))
 
 
-def monthly_active_customers(txns: DataFrame) -> DataFrame:
-    """Per month number: customers with more than one deposit and exactly one other row."""
+def monthly_active_customers(txns: DataFrame, by_year: bool = False) -> DataFrame:
+    """Per month number: customers with more than one deposit and exactly one other row.
+
+    Years merge by default; ``by_year=True`` adds the year and counts each year's month apart.
+    """
     is_credit = F.col("txn_type") == CREDIT_TYPE
-    per = txns.groupBy("customer_id", F.month("txn_date").alias("month_id")).agg(
+    year = [F.year("txn_date").cast("int").alias("year")] if by_year else []
+    per = txns.groupBy("customer_id", *year, F.month("txn_date").alias("month_id")).agg(
         F.count_if(is_credit).alias("deposits"), F.count_if(~is_credit).alias("others"))
     return (
         per.where((F.col("deposits") > 1) & (F.col("others") == 1))
-        .groupBy("month_id").agg(F.count(F.lit(1)).alias("cust_cnt"))
-        .select(F.col("month_id").cast("int"), month_name_of_number("month_id").alias("month_name"),
-                "cust_cnt")
+        .groupBy(*(["year"] if by_year else []), "month_id").agg(F.count(F.lit(1)).alias("cust_cnt"))
+        .select(*(["year"] if by_year else []), F.col("month_id").cast("int"),
+                month_name_of_number("month_id").alias("month_name"), "cust_cnt")
     )
 
 

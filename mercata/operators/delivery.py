@@ -82,18 +82,19 @@ def recipe_components(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> Da
     return toks.join(tops, "token", "left").select("pizza_id", "pizza_name", "topping_id", "topping_name")
 
 
-def _explode_modifier(lines: DataFrame, column: str) -> DataFrame:
-    return lines.select("record_id", F.explode(tokens(column)).alias("topping_id"))
+def _explode_modifier(lines: DataFrame, column: str, trim_tokens: bool) -> DataFrame:
+    toks = trimmed_tokens(column) if trim_tokens else tokens(column)
+    return lines.select("record_id", F.explode(toks).alias("topping_id"))
 
 
-def explode_extras(lines: DataFrame) -> DataFrame:
-    """One row per raw (untrimmed) extras token of each cleaned line."""
-    return _explode_modifier(lines, "extras")
+def explode_extras(lines: DataFrame, trim_tokens: bool = False) -> DataFrame:
+    """One row per extras token of each cleaned line, untrimmed (' 5' stays) unless ``trim_tokens``."""
+    return _explode_modifier(lines, "extras", trim_tokens)
 
 
-def explode_exclusions(lines: DataFrame) -> DataFrame:
-    """One row per raw (untrimmed) exclusions token of each cleaned line."""
-    return _explode_modifier(lines, "exclusions")
+def explode_exclusions(lines: DataFrame, trim_tokens: bool = False) -> DataFrame:
+    """One row per exclusions token of each cleaned line, untrimmed unless ``trim_tokens``."""
+    return _explode_modifier(lines, "exclusions", trim_tokens)
 
 
 # ---- order metrics -------------------------------------------------------------------
@@ -103,9 +104,10 @@ def items_ordered(orders: DataFrame) -> DataFrame:
     return orders.agg(F.count("pizza_id").alias("total_pizzas_ordered"))
 
 
-def unique_orders(runner_orders: DataFrame) -> DataFrame:
-    """Number of distinct delivered orders."""
-    return delivered(runner_orders).agg(F.count_distinct("order_id").alias("total_orders_made"))
+def unique_orders(runner_orders: DataFrame, delivered_only: bool = True) -> DataFrame:
+    """Number of distinct delivered orders (all dispatched orders when ``delivered_only`` is off)."""
+    rows = delivered(runner_orders) if delivered_only else runner_orders
+    return rows.agg(F.count_distinct("order_id").alias("total_orders_made"))
 
 
 def deliveries_by_runner(runner_orders: DataFrame) -> DataFrame:
@@ -255,12 +257,12 @@ def runner_speed(runner_orders: DataFrame) -> DataFrame:
     return delivered(runner_orders).groupBy("runner_id").agg(_mean_speed(2).alias("avg_speed"))
 
 
-def runner_success_rate(runner_orders: DataFrame) -> DataFrame:
+def runner_success_rate(runner_orders: DataFrame, as_percent: bool = False) -> DataFrame:
     """Delivered fraction of each courier's dispatch rows and mean km per minute over rows with both values, 2 places."""
     d = clean_deliveries(runner_orders)
     return d.groupBy("runner_id").agg(
-        exact_ratio(F.count_if(F.col("cancellation").isNull()), F.count(F.lit(1))).alias(
-            "successful_delivery_percentage"),
+        exact_ratio(F.count_if(F.col("cancellation").isNull()).cast("decimal(20,0)") * (100 if as_percent else 1),
+                    F.count(F.lit(1))).alias("successful_delivery_percentage"),
         _mean_speed(2).alias("avg_speed"))
 
 

@@ -104,9 +104,10 @@ def transactions_by_year(clean: DataFrame) -> DataFrame:
     return clean.groupBy("calendar_year").agg(F.sum("transactions").cast("bigint").alias("total_transactions"))
 
 
-def sales_by_region_month(clean: DataFrame) -> DataFrame:
-    """Sales per region and month number, years merged."""
-    return clean.groupBy("region", "month_number").agg(F.sum("sales").cast("bigint").alias("total_sales"))
+def sales_by_region_month(clean: DataFrame, by_year: bool = False) -> DataFrame:
+    """Sales per region and month number, years merged (``by_year=True`` keeps years apart)."""
+    keys = ["region", "calendar_year", "month_number"] if by_year else ["region", "month_number"]
+    return clean.groupBy(*keys).agg(F.sum("sales").cast("bigint").alias("total_sales"))
 
 
 def transactions_by_platform(clean: DataFrame) -> DataFrame:
@@ -161,26 +162,30 @@ def avg_transaction_size(clean: DataFrame) -> DataFrame:
                       exact_ratio("ss", "st").alias("shopify_avg_transaction_size"))
 
 
-def _window_flags(pivot: Column, weeks: int) -> tuple[Column, Column]:
+def _window_flags(pivot: Column, weeks: int, pivot_in_after: bool = False) -> tuple[Column, Column]:
     d = F.col("week_date")
     before = (d >= F.date_sub(pivot, 7 * weeks)) & (d < pivot)
-    after = (d > pivot) & (d <= F.date_add(pivot, 7 * weeks))
+    if pivot_in_after:
+        after = (d >= pivot) & (d < F.date_add(pivot, 7 * weeks))
+    else:
+        after = (d > pivot) & (d <= F.date_add(pivot, 7 * weeks))
     return before, after
 
 
 def before_after_impact(clean: DataFrame, pivots: Sequence[dt.date] = PIVOTS,
-                        weeks: Sequence[int] = WINDOW_WEEKS) -> DataFrame:
+                        weeks: Sequence[int] = WINDOW_WEEKS, pivot_in_after: bool = False) -> DataFrame:
     """Sales in the N weeks before and after each year's pivot date, within that calendar year.
 
-    A week dated on the pivot belongs to neither period. One scan and one
-    conditional aggregate serve every pivot and window length.
+    A week dated on the pivot belongs to neither period, unless
+    ``pivot_in_after`` makes the after period [pivot, pivot + N weeks). One scan
+    and one conditional aggregate serve every pivot and window length.
     """
     pivot_of_year = F.create_map(*[x for p in pivots for x in (F.lit(p.year), F.lit(p))])
     rows = clean.where(F.col("calendar_year").isin(*[p.year for p in pivots])).withColumn(
         "pivot", F.element_at(pivot_of_year, F.col("calendar_year")))
     aggs, outs = [], []
     for n in weeks:
-        before, after = _window_flags(F.col("pivot"), n)
+        before, after = _window_flags(F.col("pivot"), n, pivot_in_after)
         aggs += [_sum_where(before).alias(f"before_sales_{n}"), _sum_where(after).alias(f"after_sales_{n}")]
         change = F.col(f"after_sales_{n}") - F.col(f"before_sales_{n}")
         outs += [F.col(f"before_sales_{n}").cast("bigint").alias(f"before_sales_{n}"),

@@ -94,10 +94,11 @@ def total_customers(subs: DataFrame) -> DataFrame:
     return subs.agg(F.count_distinct("customer_id").alias("total_customers"))
 
 
-def trial_starts_by_month(subs: DataFrame) -> DataFrame:
-    """Trial events per month number, years merged."""
+def trial_starts_by_month(subs: DataFrame, by_year: bool = False) -> DataFrame:
+    """Trial events per month number, years merged (``by_year=True`` keeps years apart)."""
+    keys = [F.year("start_date").cast("int").alias("year")] if by_year else []
     return subs.where(F.col("plan_id") == TRIAL).groupBy(
-        F.month("start_date").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("count_of_trial_plans"))
+        *keys, F.month("start_date").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("count_of_trial_plans"))
 
 
 def plan_events_after(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
@@ -108,30 +109,38 @@ def plan_events_after(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
     return counts.select("plan_id", catalogue_name().alias("plan_name"), "events_per_plan")
 
 
-def churn_rate(subs: DataFrame) -> DataFrame:
-    """Churn events over distinct customers, as a fraction rounded to one place."""
+def _share(n: str | Column, d: str | Column, digits: int | None, as_percent: bool) -> Column:
+    n = F.col(n) if isinstance(n, str) else n
+    return exact_ratio(n.cast("decimal(20,0)") * 100 if as_percent else n, d, digits)
+
+
+def churn_rate(subs: DataFrame, as_percent: bool = False) -> DataFrame:
+    """Churn events over distinct customers, rounded to one place.
+
+    The share is a fraction (0.3 for 34%) unless ``as_percent`` is set.
+    """
     return subs.agg(
         F.count_if(F.col("plan_id") == CHURN).alias("customer_churn_count"),
         F.count_distinct("customer_id").alias("__customers"),
     ).select("customer_churn_count",
-             exact_ratio("customer_churn_count", "__customers", 1).alias("percentage_cust_churned"))
+             _share("customer_churn_count", "__customers", 1, as_percent).alias("percentage_cust_churned"))
 
 
-def post_trial_churn(subs: DataFrame) -> DataFrame:
-    """Trial events followed directly by churn, and their share of all customers (unrounded)."""
+def post_trial_churn(subs: DataFrame, as_percent: bool = False) -> DataFrame:
+    """Trial events followed directly by churn, and their share of all customers (unrounded fraction)."""
     t = transitions(subs).where((F.col("plan_id") == TRIAL) & (F.col("next_plan") == CHURN))
     n = F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint")
     return t.agg(n.alias("count_cust_churn")).select(
         "count_cust_churn",
-        exact_ratio("count_cust_churn", _customers(subs), None).alias("percentage_cust_churn"))
+        _share("count_cust_churn", _customers(subs), None, as_percent).alias("percentage_cust_churn"))
 
 
-def post_trial_plans(subs: DataFrame) -> DataFrame:
+def post_trial_plans(subs: DataFrame, as_percent: bool = False) -> DataFrame:
     """The plan that directly follows each trial event, counted, and as a share of all customers (2 places)."""
     t = transitions(subs).where(F.col("plan_id") == TRIAL)
     counts = t.groupBy(F.col("next_plan").alias("next_plan")).agg(F.sum("weight").cast("bigint").alias("next_plans"))
     return counts.select("next_plan", "next_plans",
-                         exact_ratio("next_plans", _customers(subs)).alias("percentage_of_customer_plans"))
+                         _share("next_plans", _customers(subs), 2, as_percent).alias("percentage_of_customer_plans"))
 
 
 def plan_snapshot(subs: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -146,9 +155,20 @@ def plan_snapshot(subs: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
                          exact_percent("customer_count", seen).alias("percentage"))
 
 
-def annual_upgrades(subs: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Distinct customers with a step onto the annual plan dated on or before ``as_of``."""
-    t = transitions(subs).where((F.col("next_plan") == PRO_ANNUAL) & (F.col("next_start") <= F.lit(as_of)))
+def _in_period(c: str, period: tuple[dt.date, dt.date] | None) -> Column:
+    if period is None:
+        return F.lit(True)
+    return F.col(c).between(F.lit(period[0]), F.lit(period[1]))
+
+
+def annual_upgrades(subs: DataFrame, as_of: dt.date = AS_OF,
+                    period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Distinct customers with a step onto the annual plan dated on or before ``as_of``.
+
+    ``period`` (first, last day) additionally bounds the date of the move.
+    """
+    t = transitions(subs).where((F.col("next_plan") == PRO_ANNUAL) & (F.col("next_start") <= F.lit(as_of))
+                                & _in_period("next_start", period))
     return t.agg(F.count_distinct("customer_id").alias("customers"))
 
 
@@ -166,18 +186,28 @@ def days_to_annual(subs: DataFrame) -> DataFrame:
                  .alias("avg_days_to_annual"))
 
 
-def days_to_annual_buckets(subs: DataFrame, width: int = BUCKET_DAYS) -> DataFrame:
-    """Histogram of days to the annual plan; bucket g is labelled '{w*g+1}-{w*g+w} days'."""
-    d = _days_to_annual(subs).withColumn("g", F.floor(F.col("days") / width))
+def days_to_annual_buckets(subs: DataFrame, width: int = BUCKET_DAYS, right_closed: bool = False) -> DataFrame:
+    """Histogram of days to the annual plan; bucket g is labelled '{w*g+1}-{w*g+w} days'.
+
+    By default g = floor(days / w), so day 30 lands in '31-60 days' as in the
+    source; ``right_closed=True`` puts days 1..30 (and day 0) in '1-30 days'.
+    """
+    g = (F.greatest(F.ceil(F.col("days") / width) - 1, F.lit(0)) if right_closed
+         else F.floor(F.col("days") / width))
+    d = _days_to_annual(subs).withColumn("g", g)
     label = F.concat((F.col("g") * width + 1).cast("string"), F.lit("-"),
                      (F.col("g") * width + width).cast("string"), F.lit(" days"))
     return d.groupBy(label.alias("days")).agg(F.sum("weight").cast("bigint").alias("number_days"))
 
 
-def downgrades(subs: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Steps from pro monthly to basic monthly where the pro plan began by ``as_of``."""
+def downgrades(subs: DataFrame, as_of: dt.date = AS_OF,
+               period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Steps from pro monthly to basic monthly where the pro plan began by ``as_of``.
+
+    ``period`` (first, last day) additionally bounds the date of the move itself.
+    """
     t = transitions(subs).where((F.col("plan_id") == PRO_MONTHLY) & (F.col("next_plan") == BASIC_MONTHLY)
-                                & (F.col("start_date") <= F.lit(as_of)))
+                                & (F.col("start_date") <= F.lit(as_of)) & _in_period("next_start", period))
     return t.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("bigint").alias("customers_downgrade"))
 
 
