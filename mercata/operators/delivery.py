@@ -199,11 +199,23 @@ def signups_by_period_week(runners: DataFrame, anchor: str = "2021-01-01") -> Da
     return runners.groupBy(period.cast("int").alias("period")).agg(F.count(F.lit(1)).alias("runner_count"))
 
 
-def pickup_latency(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Mean over delivered lines of the minutes field of (pickup - order time), per courier."""
-    lines = delivered_lines(orders, runner_orders)
-    wait = minute_field("order_time", pickup_timestamp("pickup_time"))
-    return lines.groupBy("runner_id").agg(F.avg(wait).alias("avg_time_taken_by_runner_minutes"))
+def pickup_latency(orders: DataFrame, runner_orders: DataFrame, total_minutes: bool = False,
+                   grain: str = "line") -> DataFrame:
+    """Mean over delivered lines of the minutes field of (pickup - order time), per courier.
+
+    By default a 75-minute wait counts as 15 and big orders weigh more, as in
+    the source. ``total_minutes=True`` uses whole minutes (75); ``grain='order'``
+    averages over orders (first line's time), each order once.
+    """
+    if grain == "order":
+        rows = delivered_order_facts(orders, runner_orders)
+    elif grain == "line":
+        rows = delivered_lines(orders, runner_orders)
+    else:
+        raise ValueError("grain must be 'line' or 'order'")
+    start, end = F.col("order_time"), pickup_timestamp("pickup_time")
+    wait = whole_minutes(start, end) if total_minutes else minute_field(start, end)
+    return rows.groupBy("runner_id").agg(F.avg(wait).alias("avg_time_taken_by_runner_minutes"))
 
 
 def delivered_order_facts(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
@@ -228,8 +240,15 @@ def prep_time_by_order_size(orders: DataFrame, runner_orders: DataFrame) -> Data
         F.count(F.lit(1)).alias("orders"), F.avg("wait_minutes").alias("avg_prep_minutes"))
 
 
-def customer_avg_distance(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Mean distance per customer over lines of delivered orders (big orders weigh more), exact, 2 places."""
+def customer_avg_distance(orders: DataFrame, runner_orders: DataFrame, grain: str = "line") -> DataFrame:
+    """Mean distance per customer over lines of delivered orders (big orders weigh more), exact, 2 places.
+
+    ``grain='order'`` counts each of the customer's delivered orders once.
+    """
+    if grain not in ("line", "order"):
+        raise ValueError("grain must be 'line' or 'order'")
+    if grain == "order":
+        orders = orders.select("order_id", "customer_id").distinct()
     lines = delivered_lines(orders, runner_orders)
     return lines.groupBy("customer_id").agg(
         exact_ratio(F.sum("distance_km"), F.count("distance_km"), 2, "decimal(25,3)")
@@ -342,7 +361,8 @@ def _topping_names(pizza_toppings: DataFrame) -> DataFrame:
     return lookup(pizza_toppings.select(F.col("topping_id").cast("string").alias("token"), "topping_name"))
 
 
-def order_item_label(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+def order_item_label(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame,
+                     part_sep: str = "-", name_sep: str = ", ") -> DataFrame:
     """'Name-Exclude a, b-Extra c' per line of a known pizza; names sorted, repeats kept.
 
     Only lines with modifiers are exploded and regrouped; the rest keep the bare name.
@@ -359,9 +379,9 @@ def order_item_label(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings:
     base = lines.join(_recipe_names(pizza_recipes), "pizza_id").join(parts, "record_id", "left")
 
     def part(prefix: str, names: str) -> Column:
-        return F.when(F.size(names) > 0, F.concat(F.lit(prefix), F.array_join(names, ", "))).otherwise(F.lit(""))
+        return F.when(F.size(names) > 0, F.concat(F.lit(prefix), F.array_join(names, name_sep))).otherwise(F.lit(""))
 
-    label = F.concat(F.col("pizza_name"), part("-Exclude ", "excl"), part("-Extra ", "extra"))
+    label = F.concat(F.col("pizza_name"), part(f"{part_sep}Exclude ", "excl"), part(f"{part_sep}Extra ", "extra"))
     return base.select("record_id", "order_id", label.alias("pizza_and_toppings"))
 
 
@@ -371,7 +391,7 @@ def _recipe_arrays(recipes: DataFrame) -> DataFrame:
         F.col("topping_id").cast("string").alias("id_text"), "topping_id", "topping_name")).alias("recipe")))
 
 
-def ingredient_list(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+def ingredient_list(lines: DataFrame, recipes: DataFrame, sep: str = ",") -> DataFrame:
     """'Name: a,2xb' per line: recipe minus excluded toppings, 2x where also an extra.
 
     Each line meets its pizza's recipe as an array through a broadcast join, so
@@ -392,7 +412,7 @@ def ingredient_list(lines: DataFrame, recipes: DataFrame) -> DataFrame:
                                                                    kept.alias("kept"), names.alias("names"))
     return rows.where(F.size("kept") > 0).select(
         "record_id", "order_id",
-        F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("names", ",")).alias("pizza_and_ingredients"))
+        F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("names", sep)).alias("pizza_and_ingredients"))
 
 
 def ingredient_usage(orders: DataFrame, runner_orders: DataFrame, recipes: DataFrame) -> DataFrame:

@@ -86,3 +86,27 @@ def test_trimmed_tokens_and_all_dispatched_orders(spark):
     assert delivery.unique_orders(ro).first()[0] == 1
     assert delivery.unique_orders(ro, delivered_only=False).first()[0] == 2
     assert delivery.runner_success_rate(ro, as_percent=True).first()["successful_delivery_percentage"] == 50.0
+
+
+def test_latency_in_total_minutes_per_order(spark):
+    ts = dt.datetime
+    co = frame(spark, "customer_orders", [(1, 7, 1, None, None, ts(2021, 1, 1, 12)), (1, 7, 1, None, None, ts(2021, 1, 1, 12)),
+                                          (2, 7, 1, None, None, ts(2021, 1, 1, 12, 45))])
+    ro = frame(spark, "runner_orders", [(1, 3, "2021-01-01 13:15:00", "4", "10", None),
+                                        (2, 3, "2021-01-01 13:15:00", "10", "10", None)])
+    assert delivery.pickup_latency(co, ro).first()[1] == 20.0
+    assert delivery.pickup_latency(co, ro, total_minutes=True).first()[1] == 60.0
+    assert delivery.pickup_latency(co, ro, total_minutes=True, grain="order").first()[1] == 52.5
+    assert delivery.customer_avg_distance(co, ro).first()[1] == 6.0
+    assert delivery.customer_avg_distance(co, ro, grain="order").first()[1] == 7.0
+
+
+def test_label_separators(spark):
+    recipes = frame(spark, "pizza_recipes", [(1, "Classic", "1, 2")])
+    toppings = frame(spark, "pizza_toppings", [(1, "A"), (2, "B")])
+    co = frame(spark, "customer_orders", [(1, 7, 1, "1", "2,2", dt.datetime(2021, 1, 1))])
+    lines = delivery.clean_order_lines(co)
+    label = delivery.order_item_label(lines, recipes, toppings, part_sep=" - ").first()[2]
+    assert label == "Classic - Exclude A - Extra B, B"
+    comps = delivery.recipe_components(recipes, toppings)
+    assert delivery.ingredient_list(lines, comps, sep=", ").first()[2] == "Classic: 2xB"
