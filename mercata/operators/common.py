@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mercata.session import shared_dir
+
 # A lookup with at most this many rows is copied to every task instead of shuffled.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -59,6 +61,7 @@ def with_row_id(df: DataFrame, order: Sequence[Column], id_col: str = "record_id
     and the numbering read the same split even if an executor is lost.
     """
     spark = df.sparkSession
+    shared_dir(spark)  # the checkpoint below needs the session's shared folder
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = df.columns

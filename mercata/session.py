@@ -13,18 +13,20 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and job-owned tables, taken from ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that every executor and the
-    driver can reach, so it is read from the session rather than invented. Only
-    a local session without the setting gets a fresh private folder.
+    driver can reach, so it is read from the session (or the checkpoint folder
+    already given to the SparkContext) rather than invented. Only a local
+    session without either gets a fresh private folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = sc.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         value = tempfile.mkdtemp(prefix="run-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
