@@ -124,26 +124,40 @@ def delivered_lines(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     return orders.join(delivered(runner_orders), "order_id")
 
 
+def lines_per_order(orders: DataFrame, *cols: str) -> DataFrame:
+    """Order lines reduced to one row per (order_id, cols) with their number in ``lines``.
+
+    Joining these to the dispatch rows instead of the raw lines moves fewer
+    rows through the join; Spark does not push an aggregate below a join itself.
+    """
+    return orders.groupBy("order_id", *cols).agg(F.count(F.lit(1)).alias("lines"))
+
+
+def _delivered_ids(runner_orders: DataFrame) -> DataFrame:
+    return delivered(runner_orders).select("order_id")
+
+
 def delivered_by_product(orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
     """Delivered lines per pizza that has a recipe, with its name."""
-    lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
-    counts = lines.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("pizza_num_delivered"))
+    per = lines_per_order(orders, "pizza_id").join(_delivered_ids(runner_orders), "order_id", "left_semi")
+    counts = per.groupBy("pizza_id").agg(F.sum("lines").alias("pizza_num_delivered"))
     return counts.join(_recipe_names(pizza_recipes), "pizza_id").select(
         "pizza_id", "pizza_name", "pizza_num_delivered")
 
 
 def customer_product_mix(orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
     """Lines per customer and pizza for orders that reached dispatch, cancelled or not."""
-    lines = orders.join(runner_orders.select("order_id"), "order_id", "left_semi")
-    counts = lines.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("pizza_type_ordered"))
+    per = lines_per_order(orders, "customer_id", "pizza_id").join(
+        runner_orders.select("order_id"), "order_id", "left_semi")
+    counts = per.groupBy("customer_id", "pizza_id").agg(F.sum("lines").alias("pizza_type_ordered"))
     return counts.join(_recipe_names(pizza_recipes), "pizza_id").select(
         "customer_id", "pizza_id", "pizza_name", "pizza_type_ordered")
 
 
 def largest_order(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """The delivered order with most pizzas; ties to the lowest order_id (a top-1 report)."""
-    lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
-    per = lines.groupBy("order_id").agg(F.count("pizza_id").alias("pizzas_delivered"))
+    per = orders.groupBy("order_id").agg(F.count("pizza_id").alias("pizzas_delivered")).join(
+        _delivered_ids(runner_orders), "order_id", "left_semi")
     return per.orderBy(F.col("pizzas_delivered").desc(), F.col("order_id").asc()).limit(1)
 
 
@@ -208,14 +222,17 @@ def pickup_latency(orders: DataFrame, runner_orders: DataFrame, total_minutes: b
     averages over orders (first line's time), each order once.
     """
     if grain == "order":
-        rows = delivered_order_facts(orders, runner_orders)
+        rows = delivered_order_facts(orders, runner_orders).withColumn("lines", F.lit(1))
     elif grain == "line":
-        rows = delivered_lines(orders, runner_orders)
+        rows = lines_per_order(orders, "order_time").join(delivered(runner_orders), "order_id")
     else:
         raise ValueError("grain must be 'line' or 'order'")
     start, end = F.col("order_time"), pickup_timestamp("pickup_time")
     wait = whole_minutes(start, end) if total_minutes else minute_field(start, end)
-    return rows.groupBy("runner_id").agg(F.avg(wait).alias("avg_time_taken_by_runner_minutes"))
+    weighted = F.sum(wait * F.col("lines"))
+    counted = F.sum(F.when(wait.isNotNull(), F.col("lines")))
+    return rows.groupBy("runner_id").agg(
+        exact_ratio(weighted, counted, None).alias("avg_time_taken_by_runner_minutes"))
 
 
 def delivered_order_facts(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
@@ -247,12 +264,14 @@ def customer_avg_distance(orders: DataFrame, runner_orders: DataFrame, grain: st
     """
     if grain not in ("line", "order"):
         raise ValueError("grain must be 'line' or 'order'")
+    per = lines_per_order(orders, "customer_id")
     if grain == "order":
-        orders = orders.select("order_id", "customer_id").distinct()
-    lines = delivered_lines(orders, runner_orders)
-    return lines.groupBy("customer_id").agg(
-        exact_ratio(F.sum("distance_km"), F.count("distance_km"), 2, "decimal(25,3)")
-        .alias("avg_distance_travelled"))
+        per = per.withColumn("lines", F.lit(1).cast("bigint"))
+    rows = per.join(delivered(runner_orders), "order_id")
+    known = F.col("distance_km").isNotNull()
+    return rows.groupBy("customer_id").agg(
+        exact_ratio(F.sum(F.col("distance_km") * F.col("lines")), F.sum(F.when(known, F.col("lines"))), 2,
+                    "decimal(30,3)").alias("avg_distance_travelled"))
 
 
 def duration_spread(runner_orders: DataFrame) -> DataFrame:
@@ -418,31 +437,40 @@ def ingredient_list(lines: DataFrame, recipes: DataFrame, sep: str = ",") -> Dat
 def ingredient_usage(orders: DataFrame, runner_orders: DataFrame, recipes: DataFrame) -> DataFrame:
     """Recipe toppings over delivered lines, leaving out those also ordered as extras.
 
-    Counted with the source's rule: exclusions are ignored.
+    Counted with the source's rule: exclusions are ignored. Delivered lines are
+    reduced to distinct (pizza, extras) combinations with a count before they
+    meet the recipes, so the recipe fan-out runs over few rows.
     """
-    lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
+    per = lines_per_order(orders, "pizza_id", "extras").join(_delivered_ids(runner_orders), "order_id", "left_semi")
+    combos = per.groupBy("pizza_id", "extras").agg(F.sum("lines").alias("lines"))
     e = tokens(missing_to_null("extras"))
     has_e = missing_to_null("extras").isNotNull()
-    rows = lines.select("pizza_id", e.alias("e"), has_e.alias("has_e")).join(
+    rows = combos.select("pizza_id", "lines", e.alias("e"), has_e.alias("has_e")).join(
         lookup(recipes.select("pizza_id", F.col("topping_id").cast("string").alias("id_text"),
                               "topping_id", "topping_name")), "pizza_id")
     kept = rows.where(~F.coalesce(F.array_contains("e", F.col("id_text")), F.lit(False))
                       & (~F.col("has_e") | F.col("topping_id").isNotNull()))
-    return kept.groupBy("topping_id", "topping_name").agg(F.count(F.lit(1)).alias("total_quantity"))
+    return kept.groupBy("topping_id", "topping_name").agg(F.sum("lines").alias("total_quantity"))
 
 
 def ingredient_usage_net(orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame,
                          recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
-    """Toppings actually used: recipe minus exclusions plus extras, with tokens trimmed."""
-    lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi").join(
+    """Toppings actually used: recipe minus exclusions plus extras, with tokens trimmed.
+
+    Delivered lines are reduced to distinct (pizza, exclusions, extras)
+    combinations with a count before the recipe fan-out.
+    """
+    per = lines_per_order(orders, "pizza_id", "exclusions", "extras").join(
+        _delivered_ids(runner_orders), "order_id", "left_semi").join(
         lookup(pizza_recipes.select("pizza_id")), "pizza_id", "left_semi")
-    lines = lines.select("pizza_id", trimmed_tokens(missing_to_null("exclusions")).alias("x"),
-                         trimmed_tokens(missing_to_null("extras")).alias("e"))
-    base = lines.join(lookup(recipes.where(F.col("topping_id").isNotNull()).select(
+    combos = per.groupBy("pizza_id", "exclusions", "extras").agg(F.sum("lines").alias("lines"))
+    combos = combos.select("pizza_id", "lines", trimmed_tokens(missing_to_null("exclusions")).alias("x"),
+                           trimmed_tokens(missing_to_null("extras")).alias("e"))
+    base = combos.join(lookup(recipes.where(F.col("topping_id").isNotNull()).select(
         "pizza_id", F.col("topping_id").cast("string").alias("token"))), "pizza_id").where(
-        ~F.coalesce(F.array_contains("x", F.col("token")), F.lit(False))).select("token")
-    extras = lines.select(F.explode("e").alias("token"))
-    used = base.unionByName(extras).groupBy("token").agg(F.count(F.lit(1)).alias("total_quantity"))
+        ~F.coalesce(F.array_contains("x", F.col("token")), F.lit(False))).select("token", "lines")
+    extras = combos.select(F.explode("e").alias("token"), "lines")
+    used = base.unionByName(extras).groupBy("token").agg(F.sum("lines").alias("total_quantity"))
     tops = lookup(pizza_toppings.select(F.col("topping_id").cast("string").alias("token"),
                                         "topping_id", "topping_name"))
     return used.join(tops, "token").select("topping_id", "topping_name", "total_quantity")
@@ -452,17 +480,17 @@ def ingredient_usage_net(orders: DataFrame, runner_orders: DataFrame, pizza_reci
 
 def base_revenue(orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
     """List-price revenue of delivered lines whose pizza has a recipe (12 for pizza 1, else 10)."""
-    lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi").join(
+    per = lines_per_order(orders, "pizza_id").join(_delivered_ids(runner_orders), "order_id", "left_semi").join(
         lookup(pizza_recipes.select("pizza_id")), "pizza_id", "left_semi")
-    return lines.agg(F.sum(pizza_price()).cast("bigint").alias("total_money_made"))
+    return per.agg(F.sum(pizza_price() * F.col("lines")).cast("bigint").alias("total_money_made"))
 
 
 def revenue_with_extras(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """List price plus 1 per extras token (named or not) over every delivered line."""
-    lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
-    n_extras = F.coalesce(F.size(tokens(missing_to_null("extras"))), F.lit(0))
-    n_extras = F.when(missing_to_null("extras").isNull(), 0).otherwise(n_extras)
-    return lines.agg(F.sum(pizza_price() + EXTRA_PRICE * n_extras).cast("bigint").alias("total_earning"))
+    per = lines_per_order(orders, "pizza_id", "extras").join(_delivered_ids(runner_orders), "order_id", "left_semi")
+    n_extras = F.when(missing_to_null("extras").isNull(), 0).otherwise(F.size(tokens(missing_to_null("extras"))))
+    line_price = pizza_price() + EXTRA_PRICE * n_extras
+    return per.agg(F.sum(line_price * F.col("lines")).cast("bigint").alias("total_earning"))
 
 
 def delivery_detail(lines: DataFrame, runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
