@@ -647,9 +647,19 @@ SELECT revenue, runner_cost, (revenue - runner_cost)::DECIMAL(21,4) AS net_left_
 
 
 def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the ratings table to the typed ratings store (once per distinct batch) and read it back."""
+    """Load the ratings table into a new typed ratings store, as a rerun would, and read it back.
+
+    The batch is appended twice, as when a job is restarted after a stop; the
+    store keeps it once because its fingerprint is already committed.
+    """
     from mercata.operators.ratings import append_ratings
-    return append_ratings(warehouse(spark, folder), _t(spark, folder, "ratings"))
+    from mercata.session import run_folder
+    from mercata.sources.store import TableStore
+
+    store = TableStore(spark, run_folder(spark, "ratings_table"))
+    batch = _t(spark, folder, "ratings")
+    append_ratings(store, batch)
+    return append_ratings(store, batch)
 
 
 RATINGS_TABLE_SQL = "SELECT order_id, rating FROM ratings"
