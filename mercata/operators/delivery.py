@@ -218,7 +218,7 @@ def pickup_latency(orders: DataFrame, runner_orders: DataFrame, total_minutes: b
     """Mean over delivered lines of the minutes field of (pickup - order time), per courier.
 
     By default a 75-minute wait counts as 15 and big orders weigh more, as in
-    the source. ``total_minutes=True`` uses whole minutes (75); ``grain='order'``
+    the standard report. ``total_minutes=True`` uses whole minutes (75); ``grain='order'``
     averages over orders (first line's time), each order once.
     """
     if grain == "order":
@@ -437,7 +437,7 @@ def ingredient_list(lines: DataFrame, recipes: DataFrame, sep: str = ",") -> Dat
 def ingredient_usage(orders: DataFrame, runner_orders: DataFrame, recipes: DataFrame) -> DataFrame:
     """Recipe toppings over delivered lines, leaving out those also ordered as extras.
 
-    Counted with the source's rule: exclusions are ignored. Delivered lines are
+    Counted with the standard report's rule: exclusions are ignored. Delivered lines are
     reduced to distinct (pizza, extras) combinations with a count before they
     meet the recipes, so the recipe fan-out runs over few rows.
     """

@@ -190,7 +190,7 @@ def days_to_annual_buckets(subs: DataFrame, width: int = BUCKET_DAYS, right_clos
     """Histogram of days to the annual plan; bucket g is labelled '{w*g+1}-{w*g+w} days'.
 
     By default g = floor(days / w), so day 30 lands in '31-60 days' as in the
-    source; ``right_closed=True`` puts days 1..30 (and day 0) in '1-30 days'.
+    standard report; ``right_closed=True`` puts days 1..30 (and day 0) in '1-30 days'.
     """
     g = (F.greatest(F.ceil(F.col("days") / width) - 1, F.lit(0)) if right_closed
          else F.floor(F.col("days") / width))
@@ -293,7 +293,7 @@ def _rank_payments(payments: DataFrame, order: tuple[str, ...]) -> DataFrame:
 
 
 def payment_schedule(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
-    """Payments of ``year`` under the source billing rules (chained monthly dates, no proration).
+    """Payments of ``year`` under the chained billing rules (monthly dates chained, no proration).
 
     A row's next date is the next row's start (a repeated row's next is its
     twin), capped at the year end. Each kept paid row bills first on the

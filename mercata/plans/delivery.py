@@ -314,7 +314,7 @@ FROM customer_orders c JOIN delivered d USING (order_id) GROUP BY d.runner_id
 
 
 def prep_time(spark: SparkSession, folder: str) -> DataFrame:
-    """The source's preparation-time question, computed exactly as the pickup latency."""
+    """Preparation time per courier, measured exactly as the pickup latency (minutes field per line)."""
     return ops.pickup_latency(_t(spark, folder, "customer_orders"), _t(spark, folder, "runner_orders"))
 
 

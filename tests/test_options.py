@@ -1,4 +1,4 @@
-"""Keyword options that switch an operator from the source's rule to the evident intent."""
+"""Keyword options that switch an operator from its standard rule to the evident intent."""
 
 from __future__ import annotations
 
