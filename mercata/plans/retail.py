@@ -15,8 +15,11 @@ def _clean(spark, folder) -> DataFrame:
 
 
 def store_clean_weekly_sales(store: TableStore, weekly: DataFrame) -> DataFrame:
-    """Rebuild the stored cleaned table; readers switch to it only once it is complete."""
-    store.write("clean_weekly_sales", ops.clean_weekly_sales(weekly))
+    """Rebuild the stored cleaned table; readers switch to it only once it is complete.
+
+    The table is laid out by calendar year, so readers of some years skip the rest.
+    """
+    store.write("clean_weekly_sales", ops.clean_weekly_sales(weekly), partition_by=("calendar_year",))
     return store.read("clean_weekly_sales", ops.CLEAN_SCHEMA)
 
 

@@ -65,11 +65,19 @@ class TableStore:
             return False
         return True
 
-    def write(self, name: str, df: DataFrame, tag: str | None = None) -> str:
-        """Publish ``df`` as the new version of ``name``; returns its folder."""
+    def write(self, name: str, df: DataFrame, tag: str | None = None,
+              partition_by: tuple[str, ...] = ()) -> str:
+        """Publish ``df`` as the new version of ``name``; returns its folder.
+
+        ``partition_by`` lays the version out in folders by those columns, so
+        readers filtering on them read only the matching folders.
+        """
         version = f"v-{new_run_id()}" + (f"{_TAG_SEP}{tag}" if tag else "")
         path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def path(self, name: str) -> str:
@@ -85,7 +93,10 @@ class TableStore:
         if schema is not None and not self.exists(name):
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
+        df = reader.parquet(self.path(name))
+        if schema is not None:
+            df = df.select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields])
+        return df
 
     # ---- append-only tables ---------------------------------------------------
     def append(self, name: str, df: DataFrame, batch_id: str) -> bool:
