@@ -221,3 +221,48 @@ def node_reallocations(nodes: DataFrame) -> DataFrame:
         F.col("__prev").isNotNull() & (F.col("__prev") != F.col("node_id")))
     return moved.groupBy("region_id", F.trunc("start_date", "month").alias("month_start")).agg(
         F.count(F.lit(1)).alias("reallocations"), F.count_distinct("customer_id").alias("customers"))
+
+
+def balance_allocation(txns: DataFrame) -> DataFrame:
+    """Per month: the storage to allocate under three balance policies, summed over customers.
+
+    A customer's end-of-day balance holds from a transaction day to the day
+    before their next one (the last one through the table's last month).
+    For every month from the customer's first transaction: the month-end
+    balance, the mean end-of-day balance over the month's days (from the first
+    transaction on, exact, 2 places) and the highest end-of-day balance.
+    Negative balances need no storage, so each policy sums the positive values.
+    NULL amounts count as nothing.
+
+    Balances are built per (customer, transaction day) and spread over months
+    as intervals, so the work grows with transaction days rather than with
+    customers times calendar days.
+    """
+    daily = txns.groupBy("customer_id", "txn_date").agg(
+        F.sum(F.coalesce(signed_amount(), F.lit(0))).alias("net"))
+    w = Window.partitionBy("customer_id").orderBy("txn_date")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_day = txns.select(F.last_day(F.max("txn_date"))).scalar()
+    spans = daily.select(
+        "customer_id", F.col("txn_date").alias("start"),
+        F.sum("net").over(running).alias("balance"),
+        F.coalesce(F.date_sub(F.lead("txn_date").over(w), 1), last_day).alias("end"))
+    months = spans.withColumn("month", F.explode(F.sequence(
+        F.trunc("start", "month"), F.trunc("end", "month"), F.expr("INTERVAL 1 MONTH"))))
+    first = F.greatest("start", "month")
+    last = F.least("end", F.last_day("month"))
+    pieces = months.select("customer_id", F.last_day("month").alias("month_end"), "balance",
+                           first.alias("from_day"), (F.datediff(last, first) + 1).alias("days"))
+    per = pieces.groupBy("customer_id", "month_end").agg(
+        F.max_by("balance", "from_day").alias("closing"),
+        F.round(F.try_divide(F.sum(F.col("balance").cast("decimal(38,0)") * F.col("days")).cast("decimal(38,0)"),
+                             F.sum("days").cast("decimal(20,0)")), 2).alias("average"),
+        F.max("balance").alias("peak"))
+    def positive(c: str) -> Column:
+        return F.greatest(F.col(c), F.lit(0))
+
+    return per.groupBy("month_end").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(positive("closing")).cast("bigint").alias("month_end_allocation"),
+        F.sum(positive("average")).cast("double").alias("average_allocation"),
+        F.sum(positive("peak")).cast("bigint").alias("peak_allocation"))

@@ -251,3 +251,31 @@ SELECT region_id, date_trunc('month', start_date)::DATE AS month_start, count(*)
        count(DISTINCT customer_id) AS customers
 FROM s WHERE prev IS NOT NULL AND prev <> node_id GROUP BY 1, 2
 """
+
+
+def balance_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.balance_allocation(_txns(spark, folder))
+
+
+BALANCE_ALLOCATION_SQL = """
+WITH daily AS (
+  SELECT customer_id, txn_date AS d,
+         sum(coalesce(CASE WHEN txn_type = 'deposit' THEN txn_amount ELSE -txn_amount END, 0))::HUGEINT AS net
+  FROM customer_transactions GROUP BY 1, 2),
+bounds AS (SELECT customer_id, min(d) AS first_day FROM daily GROUP BY 1),
+last AS (SELECT last_day(max(txn_date)) AS last_day FROM customer_transactions),
+grid AS (SELECT customer_id, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS d FROM bounds, last),
+days AS (
+  SELECT g.customer_id, g.d, sum(coalesce(n.net, 0)) OVER (PARTITION BY g.customer_id ORDER BY g.d
+                                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM grid g LEFT JOIN daily n USING (customer_id, d)),
+per AS (
+  SELECT customer_id, last_day(d) AS month_end, arg_max(b, d) AS closing, max(b) AS peak,
+         sum(b)::HUGEINT AS s, count(*)::HUGEINT AS k
+  FROM days GROUP BY 1, 2)
+SELECT month_end, count(*) AS customers,
+       sum(greatest(closing, 0))::BIGINT AS month_end_allocation,
+       (sum(greatest(sign(s) * ((200 * abs(s) + k) // (2 * k)), 0)) / 100.0)::DOUBLE AS average_allocation,
+       sum(greatest(peak, 0))::BIGINT AS peak_allocation
+FROM per GROUP BY month_end
+"""

@@ -314,3 +314,10 @@ def test_quality_report_and_quarantine_agree(spark):
                       "zero_transactions": 1, "repeated_row": 2}
     quarantine = retail.weekly_sales_quarantine(w).groupBy("check_name").count().collect()
     assert {r[0]: r[1] for r in quarantine} == {k: v for k, v in report.items() if v}
+
+
+def test_balance_allocation_policies(spark):
+    t = _txns(spark, [(1, D(2020, 1, 1), "deposit", 100), (1, D(2020, 1, 16), "withdrawal", 150),
+                      (1, D(2020, 2, 10), "deposit", 10)])
+    got = {r["month_end"]: tuple(r)[1:] for r in banking.balance_allocation(t).collect()}
+    assert got == {D(2020, 1, 31): (1, 0, 22.58, 100), D(2020, 2, 29): (1, 0, 0.0, 0)}
