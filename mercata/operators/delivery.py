@@ -546,3 +546,18 @@ def runner_weekly_trend(orders: DataFrame, runner_orders: DataFrame, ratings: Da
     return per.join(rated, ["runner_id", "week_start"], "left").select(
         "runner_id", "week_start", "orders_delivered",
         exact_ratio("__km60", "__mins", 2, "decimal(30,3)", "decimal(30,3)").alias("avg_speed_kmh"), "avg_rating")
+
+
+def runner_rating_distribution(runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per courier, ratings of their delivered orders by value: 1-5 each, and invalid (other or NULL).
+
+    Ratings are reduced per order first, so the join to dispatch rows sees one
+    row per rated order.
+    """
+    r = F.col("rating")
+    per_order = ratings.groupBy("order_id").agg(
+        *[F.count_if(r == v).alias(f"rating_{v}") for v in range(1, 6)],
+        F.count_if(r.isNull() | ~r.between(1, 5)).alias("invalid"))
+    rated = per_order.join(delivered(runner_orders).select("order_id", "runner_id"), "order_id")
+    cols = [f"rating_{v}" for v in range(1, 6)] + ["invalid"]
+    return rated.groupBy("runner_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])

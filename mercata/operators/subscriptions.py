@@ -414,3 +414,28 @@ def plan_tenure(subs: DataFrame) -> DataFrame:
         F.percentile("days", 0.5).alias("median_days"),
     ).select("plan_id", catalogue_name().alias("plan_name"), "closed_periods", "open_periods", "avg_days",
              "median_days")
+
+
+def trial_conversion_by_month(subs: DataFrame) -> DataFrame:
+    """Per month of trial start, where trials lead: next plan (NULL when none yet), count and percent.
+
+    Every trial event counts (repeated rows are separate events, so a repeated
+    trial's next event is its twin); percent is of the month's trial events.
+    """
+    trials = event_keys(subs).where(F.col("plan_id") == TRIAL)
+    w = Window.partitionBy("customer_id").orderBy(*ORDER)
+    keys = event_keys(subs).select(*EVENT_KEY, "copies", F.lead("plan_id").over(w).alias("lead_plan"))
+    trial_keys = keys.where(F.col("plan_id") == TRIAL)
+    steps = trial_keys.select(
+        F.trunc("start_date", "month").alias("trial_month"),
+        F.explode(F.array(
+            F.struct(F.lit(TRIAL).cast("bigint").alias("next_plan"), (F.col("copies") - 1).alias("n")),
+            F.struct(F.col("lead_plan").alias("next_plan"), F.lit(1).cast("bigint").alias("n")))).alias("s")
+    ).select("trial_month", "s.next_plan", "s.n").where(F.col("n") > 0)
+    totals = trials.groupBy(F.trunc("start_date", "month").alias("trial_month")).agg(
+        F.sum("copies").alias("trials"))
+    moves = steps.groupBy("trial_month", "next_plan").agg(F.sum("n").cast("bigint").alias("moves"))
+    return moves.join(totals, "trial_month").select(
+        "trial_month", "next_plan", catalogue_name("next_plan").alias("next_plan_name"),
+        F.col("trials").cast("bigint").alias("trials"), "moves",
+        exact_percent("moves", "trials").alias("percentage"))

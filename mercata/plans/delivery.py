@@ -682,3 +682,17 @@ r AS (SELECT f.runner_id, f.week_start, avg(g.rating) AS avg_rating FROM ratings
 SELECT p.runner_id, p.week_start, p.orders_delivered, {_r2('p.n', 'p.d')} AS avg_speed_kmh, r.avg_rating
 FROM p LEFT JOIN r USING (runner_id, week_start)
 """
+
+
+def runner_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.runner_rating_distribution(_t(spark, folder, "runner_orders"), _t(spark, folder, "ratings"))
+
+
+RUNNER_RATING_DISTRIBUTION_SQL = f"""WITH {_DELIVERIES}
+SELECT d.runner_id,
+  count(*) FILTER (WHERE g.rating = 1) AS rating_1, count(*) FILTER (WHERE g.rating = 2) AS rating_2,
+  count(*) FILTER (WHERE g.rating = 3) AS rating_3, count(*) FILTER (WHERE g.rating = 4) AS rating_4,
+  count(*) FILTER (WHERE g.rating = 5) AS rating_5,
+  count(*) FILTER (WHERE g.rating IS NULL OR g.rating NOT BETWEEN 1 AND 5) AS invalid
+FROM ratings g JOIN delivered d USING (order_id) GROUP BY d.runner_id
+"""
