@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     registry = jobs()
     if args.command == "list":
         for name, fn in registry.items():
-            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0]}")
+            doc = (fn.__doc__ or "").strip()
+            print(f"{name}: {doc.splitlines()[0] if doc else '(no description)'}")
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'list'")

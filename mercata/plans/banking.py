@@ -254,6 +254,7 @@ FROM s WHERE prev IS NOT NULL AND prev <> node_id GROUP BY 1, 2
 
 
 def balance_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: the storage to allocate under three balance policies, summed over customers."""
     return ops.balance_allocation(_txns(spark, folder))
 
 

@@ -685,6 +685,7 @@ FROM p LEFT JOIN r USING (runner_id, week_start)
 
 
 def runner_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier, ratings of their delivered orders by value: 1-5 each, and invalid (other or NULL)."""
     return ops.runner_rating_distribution(_t(spark, folder, "runner_orders"), _t(spark, folder, "ratings"))
 
 
