@@ -373,69 +373,28 @@ CURRENT_PLAN_SCHEMA = ("customer_id bigint, plan_id bigint, plan_name string, pr
                        "since date, events_seen bigint")
 
 
-def current_plan_state(events: DataFrame) -> DataFrame:
+def current_plan_state(events: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Reduce subscription events to one row per customer: latest event and events seen."""
     latest = F.max(F.struct("start_date", "plan_id", "plan_name", "price"))
-    return events.groupBy("customer_id").agg(latest.alias("s"), F.count(F.lit(1)).alias("events_seen")).select(
-        "customer_id", F.col("s.plan_id").alias("plan_id"), F.col("s.plan_name").alias("plan_name"),
+    return events.groupBy(*extra_keys, "customer_id").agg(
+        latest.alias("s"), F.count(F.lit(1)).alias("events_seen")).select(
+        *extra_keys, "customer_id", F.col("s.plan_id").alias("plan_id"), F.col("s.plan_name").alias("plan_name"),
         F.col("s.price").alias("price"), F.col("s.start_date").alias("since"), "events_seen")
 
 
-def merge_current_plans(current: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_current_plans(current: DataFrame, batch: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Merge a batch of events into the current-plan table (order and split independent).
 
     Both sides are reduced per customer and combined with associative
     operations (latest by (since, plan_id, name, price); counts added), so an
-    older event never overwrites a newer one.
+    older event never overwrites a newer one. ``extra_keys`` are carried
+    through and grouped on (for a bucket column derived from customer_id).
     """
-    incoming = current_plan_state(batch)
+    incoming = current_plan_state(batch, extra_keys)
     both = current.unionByName(incoming)
     latest = F.max(F.struct("since", "plan_id", "plan_name", "price"))
-    return both.groupBy("customer_id").agg(latest.alias("s"), F.sum("events_seen").alias("events_seen")).select(
-        "customer_id", F.col("s.plan_id").alias("plan_id"), F.col("s.plan_name").alias("plan_name"),
+    return both.groupBy(*extra_keys, "customer_id").agg(
+        latest.alias("s"), F.sum("events_seen").alias("events_seen")).select(
+        *extra_keys, "customer_id", F.col("s.plan_id").alias("plan_id"), F.col("s.plan_name").alias("plan_name"),
         F.col("s.price").alias("price"), F.col("s.since").alias("since"),
         F.col("events_seen").cast("bigint").alias("events_seen"))
-
-
-def plan_tenure(subs: DataFrame) -> DataFrame:
-    """Days customers stay on each paid plan before their next event, per plan.
-
-    Identical rows count once. A period is a distinct (customer, start_date,
-    plan) event on a paid plan; it closes at the customer's next distinct event.
-    Open periods (no later event) are counted apart and have no length.
-    """
-    keys = event_keys(subs)
-    w = Window.partitionBy("customer_id").orderBy(*ORDER)
-    periods = keys.select("plan_id", F.datediff(F.lead("start_date").over(w), "start_date").alias("days")).where(
-        F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL))
-    return periods.groupBy("plan_id").agg(
-        F.count("days").alias("closed_periods"), F.count_if(F.col("days").isNull()).alias("open_periods"),
-        exact_ratio(F.sum("days"), F.count("days")).alias("avg_days"),
-        F.percentile("days", 0.5).alias("median_days"),
-    ).select("plan_id", catalogue_name().alias("plan_name"), "closed_periods", "open_periods", "avg_days",
-             "median_days")
-
-
-def trial_conversion_by_month(subs: DataFrame) -> DataFrame:
-    """Per month of trial start, where trials lead: next plan (NULL when none yet), count and percent.
-
-    Every trial event counts (repeated rows are separate events, so a repeated
-    trial's next event is its twin); percent is of the month's trial events.
-    """
-    trials = event_keys(subs).where(F.col("plan_id") == TRIAL)
-    w = Window.partitionBy("customer_id").orderBy(*ORDER)
-    keys = event_keys(subs).select(*EVENT_KEY, "copies", F.lead("plan_id").over(w).alias("lead_plan"))
-    trial_keys = keys.where(F.col("plan_id") == TRIAL)
-    steps = trial_keys.select(
-        F.trunc("start_date", "month").alias("trial_month"),
-        F.explode(F.array(
-            F.struct(F.lit(TRIAL).cast("bigint").alias("next_plan"), (F.col("copies") - 1).alias("n")),
-            F.struct(F.col("lead_plan").alias("next_plan"), F.lit(1).cast("bigint").alias("n")))).alias("s")
-    ).select("trial_month", "s.next_plan", "s.n").where(F.col("n") > 0)
-    totals = trials.groupBy(F.trunc("start_date", "month").alias("trial_month")).agg(
-        F.sum("copies").alias("trials"))
-    moves = steps.groupBy("trial_month", "next_plan").agg(F.sum("n").cast("bigint").alias("moves"))
-    return moves.join(totals, "trial_month").select(
-        "trial_month", "next_plan", catalogue_name("next_plan").alias("next_plan_name"),
-        F.col("trials").cast("bigint").alias("trials"), "moves",
-        exact_percent("moves", "trials").alias("percentage"))

@@ -209,13 +209,16 @@ SELECT dimension, value, b::BIGINT AS before_sales, a::BIGINT AS after_sales, (a
 """
 
 
-def refresh_weeks(store: TableStore, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
+def refresh_weeks(store: TableStore, batch: DataFrame, batch_id: str | None = None,
+                  read_back: bool = True) -> DataFrame | None:
     """Load a batch of raw weeks into the stored cleaned table, replacing only those weeks.
 
     Each batch is stored partitioned by its raw week text; for every week the
     newest committed copy wins, so untouched weeks are never rewritten and a
     batch replayed after a stop leaves the same table. A ``batch_id`` already
-    committed is skipped outright.
+    committed is skipped outright. With ``read_back`` the refreshed table is
+    returned (listing its newest week folders); a loader of many batches can
+    skip that until the last one.
     """
     from pyspark.sql import functions as F
 
@@ -223,7 +226,7 @@ def refresh_weeks(store: TableStore, batch: DataFrame, batch_id: str | None = No
     if batch_id is None or not store.has_tag(name, batch_id):
         keyed = ops.clean_weekly_sales(batch.withColumn("week_key", F.hex("week_date")), carry=["week_key"])
         store.write_partitions(name, keyed.repartition("week_key"), "week_key", tag=batch_id)
-    return store.read_partitions(name, ops.CLEAN_SCHEMA)
+    return store.read_partitions(name, ops.CLEAN_SCHEMA) if read_back else None
 
 
 def weekly_sales_quality(spark: SparkSession, folder: str) -> DataFrame:

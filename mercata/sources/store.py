@@ -166,6 +166,9 @@ def merge_buckets(store: TableStore, name: str, schema: str, changes: DataFrame,
     """Merge ``changes`` into a bucket-partitioned table, rewriting only the buckets they touch.
 
     ``merge(previous, changes)`` returns the new rows of the touched buckets.
+    Both inputs carry the ``bucket`` column (a function of ``key``) and are
+    hash-partitioned by it, so a merge that groups or windows by ``bucket`` and
+    its keys needs no further shuffle and each bucket is written by one task.
     The version is tagged, so a replayed ``tag`` is skipped. Only the ids of
     the touched buckets (at most ``buckets`` small numbers) reach the driver.
     """
@@ -175,10 +178,9 @@ def merge_buckets(store: TableStore, name: str, schema: str, changes: DataFrame,
     touched = {f"{BUCKET_COLUMN}={r[0]}" for r in changes.select(BUCKET_COLUMN).distinct().collect()}
     if not touched:
         return
-    previous = store.read_partitions(name, schema, touched)
-    merged = merge(previous, changes.drop(BUCKET_COLUMN)).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    # one task per bucket writes one file, instead of every task a file per bucket
-    store.write_partitions(name, merged.repartition(BUCKET_COLUMN), BUCKET_COLUMN, tag=tag)
+    previous = store.read_partitions(name, schema, touched).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+    merged = merge(previous.repartition(BUCKET_COLUMN), changes.repartition(BUCKET_COLUMN))
+    store.write_partitions(name, merged, BUCKET_COLUMN, tag=tag)
 
 
 def read_buckets(store: TableStore, name: str, schema: str, buckets: int) -> DataFrame:

@@ -13,21 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.operators.banking import monthly_nets, running_balance
-from mercata.sources.store import TableStore, merge_buckets, read_buckets
+from pyspark.sql import Window
+
+from mercata.operators.banking import monthly_nets
+from mercata.sources.store import BUCKET_COLUMN, TableStore, merge_buckets, read_buckets
 from mercata.streaming.common import epoch_writer, read_stream, run
 
 TABLE = "closing_balances"
 SCHEMA = "customer_id bigint, month_end date, month_net bigint, closing_balance bigint"
 # The table is partitioned by a hash bucket of customer_id; an epoch rewrites only its buckets.
-BUCKETS = 64
+# Raise the count for very large tables so one bucket stays near a few hundred MB.
+BUCKETS = 32
 
 
 def _merge(previous: DataFrame, changes: DataFrame) -> DataFrame:
-    nets = previous.select("customer_id", "month_end", "month_net").unionByName(changes).groupBy(
-        "customer_id", "month_end").agg(F.sum("month_net").cast("bigint").alias("month_net"))
-    return nets.select("customer_id", "month_end", "month_net",
-                       running_balance(nets).cast("bigint").alias("closing_balance"))
+    keys = (BUCKET_COLUMN, "customer_id")
+    nets = previous.select(*keys, "month_end", "month_net").unionByName(changes).groupBy(
+        *keys, "month_end").agg(F.sum("month_net").cast("bigint").alias("month_net"))
+    w = Window.partitionBy(*keys).orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return nets.select(*keys, "month_end", "month_net", F.sum("month_net").over(w).cast("bigint").alias("closing_balance"))
 
 
 def _apply(store: TableStore, batch: DataFrame, tag: str) -> None:

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.sources.store import TableStore, merge_buckets, read_buckets
+from mercata.sources.store import BUCKET_COLUMN, TableStore, merge_buckets, read_buckets
 from mercata.streaming.common import epoch_writer, read_stream, run
 
 TABLE = "hourly_order_lines"
 SCHEMA = "window_start timestamp_ntz, order_id bigint, pizzas bigint"
 # Partitioned by a hash bucket of order_id; an epoch rewrites only the buckets it touches.
-BUCKETS = 64
+# Raise the count for very large tables so one bucket stays near a few hundred MB.
+BUCKETS = 32
 
 
 def hourly_order_counts(lines: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def hourly_order_counts(lines: DataFrame) -> DataFrame:
 
 
 def _merge(previous: DataFrame, changes: DataFrame) -> DataFrame:
-    return previous.unionByName(changes).groupBy("window_start", "order_id").agg(
+    return previous.unionByName(changes).groupBy(BUCKET_COLUMN, "window_start", "order_id").agg(
         F.sum("pizzas").cast("bigint").alias("pizzas"))
 
 
