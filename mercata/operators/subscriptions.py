@@ -277,19 +277,25 @@ PAYMENT_SCHEMA = ("customer_id bigint, plan_id bigint, plan_name string, payment
                   "amount decimal(10,2), payment_order bigint")
 
 
-def _rank_payments(payments: DataFrame, order: tuple[str, ...]) -> DataFrame:
+def _rank_payments(payments: DataFrame, order: tuple[str, ...], weight: str | None = None) -> DataFrame:
     """``rank()`` of payments within the customer by ``order``, ties sharing a rank.
 
-    Counted over distinct order keys (bounded per customer by the calendar),
-    then joined back on (customer, key) instead of ranking raw rows in a window.
+    ``weight`` names a column counting identical copies of a row; copies are
+    ranked as one row of that weight and expanded afterwards. The rank is the
+    weight of all earlier payments plus one: a running sum with a range frame
+    (peers included) minus the peers' own weight. Both windows are partitioned
+    by the customer (and the order keys), which the input already is, so no
+    shuffle or join-back is needed.
     """
-    keys = payments.groupBy("customer_id", *order).agg(F.count(F.lit(1)).alias("n"))
-    w = (Window.partitionBy("customer_id").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = keys.select("customer_id", *order,
-                         (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("bigint").alias("payment_order"))
-    return payments.join(ranked, ["customer_id", *order]).select(
-        "customer_id", "plan_id", "plan_name", "payment_date", "amount", "payment_order")
+    w = F.col(weight) if weight else F.lit(1).cast("bigint")
+    upto = Window.partitionBy("customer_id").orderBy(*order).rangeBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    peers = Window.partitionBy("customer_id", *order)
+    rank = (F.sum(w).over(upto) - F.sum(w).over(peers) + 1).cast("bigint")
+    ranked = payments.withColumn("payment_order", rank)
+    if weight:
+        ranked = ranked.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(weight).cast("int"))))
+    return ranked.select("customer_id", "plan_id", "plan_name", "payment_date", "amount", "payment_order")
 
 
 def payment_schedule(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
@@ -300,6 +306,9 @@ def payment_schedule(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
     customer's earliest start of that plan, then a month later (chained, so
     Jan 31, Feb 29, Mar 29) while the last payment is more than a month before
     the next date; annual plans bill once.
+
+    After one shuffle by customer every step runs in place: the earliest start
+    per plan is a window over (customer, plan) on the same partitioning.
     """
     year_end = F.lit(dt.date(year, 12, 31))
     cols = ("customer_id", "start_date", "plan_id", "plan_name", "price")
@@ -315,8 +324,7 @@ def payment_schedule(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
     kept = steps.where(F.col("plan_name").isNotNull() & ~F.col("plan_name").isin("trial", "churn"))
     kept = kept.withColumn("next_date", F.when(F.col("next_date").isNull() | (F.col("next_date") > year_end),
                                                year_end).otherwise(F.col("next_date")))
-    first = kept.groupBy("customer_id", "plan_id").agg(F.min("start_date").alias("first_date"))
-    kept = kept.join(first, ["customer_id", "plan_id"])
+    kept = kept.withColumn("first_date", F.min("start_date").over(Window.partitionBy("customer_id", "plan_id")))
     stop = F.add_months(F.col("next_date"), -1)
     steps_max = F.greatest(F.lit(0), F.ceil(F.months_between(F.col("next_date"), F.col("first_date"))) + 1)
     dates = F.aggregate(
@@ -328,9 +336,7 @@ def payment_schedule(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
         "customer_id", "plan_id", "plan_name", F.col("price").alias("amount"), "n",
         F.explode(dates).alias("payment_date"),
     ).where(F.year("payment_date") == year)
-    payments = payments.select("customer_id", "plan_id", "plan_name", "payment_date", "amount",
-                               F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("__copy")).drop("__copy")
-    return _rank_payments(payments, ("payment_date",))
+    return _rank_payments(payments, ("payment_date",), weight="n")
 
 
 def payment_schedule_anchored(subs: DataFrame, year: int = BILLING_YEAR) -> DataFrame:
