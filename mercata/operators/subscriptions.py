@@ -51,21 +51,27 @@ def event_keys(subs: DataFrame) -> DataFrame:
 def transitions(subs: DataFrame) -> DataFrame:
     """Every (event -> next event) step, weighted.
 
-    Columns: customer_id, start_date, plan_id, next_start, next_plan, weight.
-    Copies of one event step to each other (weight copies - 1, same date and
-    plan); the last copy steps to the next distinct event (weight 1).
+    Columns: customer_id, start_date, plan_id, first_start, next_start,
+    next_plan, weight. Copies of one event step to each other (weight
+    copies - 1, same date and plan); the last copy steps to the next distinct
+    event (weight 1). ``first_start`` is the customer's earliest event. One
+    shuffle by customer serves the lead, the earliest start and both kinds of
+    step.
     """
     keys = event_keys(subs)
     w = Window.partitionBy("customer_id").orderBy(*ORDER)
     nxt = keys.select(*EVENT_KEY, "copies",
-                      F.lead("start_date").over(w).alias("next_start"),
-                      F.lead("plan_id").over(w).alias("next_plan"))
-    twins = nxt.where(F.col("copies") > 1).select(
-        *EVENT_KEY, F.col("start_date").alias("next_start"), F.col("plan_id").alias("next_plan"),
-        (F.col("copies") - 1).alias("weight"))
-    onward = nxt.where(F.col("next_plan").isNotNull()).select(
-        *EVENT_KEY, "next_start", "next_plan", F.lit(1).cast("bigint").alias("weight"))
-    return twins.unionByName(onward)
+                      F.min("start_date").over(Window.partitionBy("customer_id")).alias("first_start"),
+                      F.lead("start_date").over(w).alias("__lead_start"),
+                      F.lead("plan_id").over(w).alias("__lead_plan"))
+    step = F.explode(F.array(
+        F.struct(F.col("start_date").alias("next_start"), F.col("plan_id").alias("next_plan"),
+                 (F.col("copies") - 1).alias("weight")),
+        F.struct(F.col("__lead_start").alias("next_start"), F.col("__lead_plan").alias("next_plan"),
+                 F.lit(1).cast("bigint").alias("weight"))))
+    return nxt.select(*EVENT_KEY, "first_start", step.alias("s")).select(
+        *EVENT_KEY, "first_start", "s.next_start", "s.next_plan", "s.weight").where(
+        (F.col("weight") > 0) & F.col("next_plan").isNotNull())
 
 
 def _customers(subs: DataFrame) -> Column:
@@ -173,10 +179,8 @@ def annual_upgrades(subs: DataFrame, as_of: dt.date = AS_OF,
 
 
 def _days_to_annual(subs: DataFrame) -> DataFrame:
-    first = subs.groupBy("customer_id").agg(F.min("start_date").alias("first_start"))
     moves = transitions(subs).where(F.col("next_plan") == PRO_ANNUAL)
-    return moves.join(first, "customer_id").select(
-        F.datediff("next_start", "first_start").alias("days"), "weight")
+    return moves.select(F.datediff("next_start", "first_start").alias("days"), "weight")
 
 
 def days_to_annual(subs: DataFrame) -> DataFrame:
