@@ -513,17 +513,17 @@ def revenue_with_delivery(orders: DataFrame, runner_orders: DataFrame) -> DataFr
 
 
 def runner_net_revenue(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """List-price revenue minus courier pay of 0.3 per km, once per delivered order with lines."""
-    lines = orders.join(delivered(runner_orders).select("order_id"), "order_id", "left_semi")
-    revenue = lines.agg(F.coalesce(F.sum(pizza_price()), F.lit(0)).cast("bigint").alias("revenue"))
-    with_lines = delivered(runner_orders).join(orders.select("order_id").distinct(), "order_id", "left_semi")
-    cost = with_lines.agg(F.coalesce(F.sum(F.coalesce(_fee(), F.lit(0))), F.lit(0)).cast("decimal(20,4)")
-                          .alias("runner_cost"))
-    r = revenue.select("revenue").scalar()
-    c = cost.select("runner_cost").scalar()
-    spark = orders.sparkSession
-    return spark.range(1).select(r.alias("revenue"), c.alias("runner_cost"),
-                                 (r - c).cast("decimal(21,4)").alias("net_left_over"))
+    """List-price revenue minus courier pay of 0.3 per km, once per delivered order with lines.
+
+    Lines are priced per order first, so one join to the dispatch rows and one
+    aggregate give both sides of the account.
+    """
+    per_order = orders.groupBy("order_id").agg(F.sum(pizza_price()).alias("revenue"))
+    rows = per_order.join(delivered(runner_orders).select("order_id", "distance_km"), "order_id")
+    totals = rows.agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
+        F.coalesce(F.sum(F.coalesce(_fee(), F.lit(0))), F.lit(0)).cast("decimal(20,4)").alias("runner_cost"))
+    return totals.withColumn("net_left_over", (F.col("revenue") - F.col("runner_cost")).cast("decimal(21,4)"))
 
 
 def runner_weekly_trend(orders: DataFrame, runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
