@@ -266,3 +266,25 @@ def balance_allocation(txns: DataFrame) -> DataFrame:
         F.sum(positive("closing")).cast("bigint").alias("month_end_allocation"),
         F.sum(positive("average")).cast("double").alias("average_allocation"),
         F.sum(positive("peak")).cast("bigint").alias("peak_allocation"))
+
+
+def region_net_flow(nodes: DataFrame, txns: DataFrame) -> DataFrame:
+    """Per region (of the customer's latest stay) and month: money in and out and the net change.
+
+    Transactions are summed per (customer, month, type) before the join to
+    regions, so the join sees a handful of rows per customer and month.
+    """
+    t = F.col("txn_type")
+    per = txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month_start")).agg(
+        F.sum(F.when(t == CREDIT_TYPE, F.col("txn_amount"))).alias("deposits"),
+        F.sum(F.when(t == "purchase", F.col("txn_amount"))).alias("purchases"),
+        F.sum(F.when(t == "withdrawal", F.col("txn_amount"))).alias("withdrawals"),
+        F.sum(signed_amount()).alias("net"))
+    rows = per.join(customer_regions(nodes), "customer_id", "left")
+    return rows.groupBy("region_id", "month_start").agg(
+        F.max("region_name").alias("region_name"),
+        F.count(F.lit(1)).alias("customers"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("deposits", "purchases", "withdrawals")],
+        F.sum("net").cast("bigint").alias("net_change"),
+    ).select("region_id", "region_name", "month_start", "customers", "deposits", "purchases", "withdrawals",
+             "net_change")

@@ -280,3 +280,27 @@ SELECT month_end, count(*) AS customers,
        sum(greatest(peak, 0))::BIGINT AS peak_allocation
 FROM per GROUP BY month_end
 """
+
+
+def region_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region (of the customer's latest stay) and month: money in and out and the net change."""
+    return ops.region_net_flow(_nodes(spark, folder), _txns(spark, folder))
+
+
+REGION_NET_FLOW_SQL = """
+WITH reg AS (
+  SELECT customer_id, arg_max(region_id, (start_date, region_id, region_name)) AS region_id,
+         arg_max(region_name, (start_date, region_id, region_name)) AS region_name
+  FROM customer_nodes GROUP BY customer_id),
+per AS (
+  SELECT customer_id, date_trunc('month', txn_date)::DATE AS month_start,
+         sum(txn_amount) FILTER (WHERE txn_type = 'deposit') AS deposits,
+         sum(txn_amount) FILTER (WHERE txn_type = 'purchase') AS purchases,
+         sum(txn_amount) FILTER (WHERE txn_type = 'withdrawal') AS withdrawals,
+         sum(CASE WHEN txn_type = 'deposit' THEN txn_amount ELSE -txn_amount END) AS net
+  FROM customer_transactions GROUP BY 1, 2)
+SELECT r.region_id, max(r.region_name) AS region_name, p.month_start, count(*) AS customers,
+       sum(deposits)::BIGINT AS deposits, sum(purchases)::BIGINT AS purchases,
+       sum(withdrawals)::BIGINT AS withdrawals, sum(net)::BIGINT AS net_change
+FROM per p LEFT JOIN reg r USING (customer_id) GROUP BY r.region_id, p.month_start
+"""
