@@ -288,3 +288,23 @@ def region_net_flow(nodes: DataFrame, txns: DataFrame) -> DataFrame:
         F.sum("net").cast("bigint").alias("net_change"),
     ).select("region_id", "region_name", "month_start", "customers", "deposits", "purchases", "withdrawals",
              "net_change")
+
+
+def cohort_balances(txns: DataFrame, offsets: tuple[int, ...] = (1, 3, 6)) -> DataFrame:
+    """Per cohort (month of first transaction): customers, and their mean month-end balance k months on.
+
+    Balances are the filled month-end balances (quiet months carried). For each
+    k in ``offsets`` the mean is over the cohort's customers, exact to 2 places;
+    NULL when month k lies beyond the table's last month. The earliest month is
+    a window over the filled rows, which are already partitioned by customer.
+    """
+    filled = filled_monthly_balances(txns)
+    first = F.min("month_end").over(Window.partitionBy("customer_id"))
+    rows = filled.withColumn("cohort_end", first).withColumn(
+        "k", F.months_between("month_end", "cohort_end").cast("int"))
+    aggs = [F.count_if(F.col("k") == 0).alias("customers")]
+    for k in offsets:
+        at_k = F.col("k") == k
+        aggs.append(exact_ratio(F.sum(F.when(at_k, F.col("closing_balance"))), F.count_if(at_k), 2,
+                                "decimal(38,0)").alias(f"avg_balance_{k}"))
+    return rows.groupBy(F.trunc("cohort_end", "month").alias("cohort_month")).agg(*aggs)

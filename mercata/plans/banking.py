@@ -200,8 +200,8 @@ def filled_monthly_balances(spark: SparkSession, folder: str) -> DataFrame:
     return ops.filled_monthly_balances(_txns(spark, folder))
 
 
-FILLED_MONTHLY_BALANCES_SQL = """
-WITH nets AS (
+_FILLED_CTE = """
+nets AS (
   SELECT customer_id, last_day(txn_date) AS month_end,
          sum(CASE WHEN txn_type = 'deposit' THEN txn_amount ELSE -txn_amount END)::HUGEINT AS month_net
   FROM customer_transactions GROUP BY 1, 2),
@@ -211,13 +211,15 @@ grid AS (
   SELECT customer_id, last_day(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH))::DATE) AS month_end
   FROM bounds, last),
 g AS (SELECT g.customer_id, g.month_end, coalesce(n.month_net, 0) AS month_net
-      FROM grid g LEFT JOIN nets n USING (customer_id, month_end))
-SELECT customer_id, month_end,
-       sum(month_net) OVER (PARTITION BY customer_id ORDER BY month_end
-                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS closing_balance,
-       month_net::BIGINT AS month_net
-FROM g
-"""
+      FROM grid g LEFT JOIN nets n USING (customer_id, month_end)),
+filled AS (
+  SELECT customer_id, month_end,
+         sum(month_net) OVER (PARTITION BY customer_id ORDER BY month_end
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS closing_balance,
+         month_net::BIGINT AS month_net
+  FROM g)"""
+
+FILLED_MONTHLY_BALANCES_SQL = f"WITH {_FILLED_CTE} SELECT * FROM filled"
 
 
 def region_balance_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,3 +306,24 @@ SELECT r.region_id, max(r.region_name) AS region_name, p.month_start, count(*) A
        sum(withdrawals)::BIGINT AS withdrawals, sum(net)::BIGINT AS net_change
 FROM per p LEFT JOIN reg r USING (customer_id) GROUP BY r.region_id, p.month_start
 """
+
+
+def cohort_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort (month of first transaction): customers, and their mean month-end balance 1, 3, 6 months on."""
+    return ops.cohort_balances(_txns(spark, folder))
+
+
+COHORT_BALANCES_SQL = f"""WITH {_FILLED_CTE},
+c AS (SELECT *, min(month_end) OVER (PARTITION BY customer_id) AS cohort_end FROM filled),
+k AS (SELECT *, datediff('month', cohort_end, month_end) AS k FROM c),
+a AS (SELECT date_trunc('month', cohort_end)::DATE AS cohort_month, count(*) FILTER (WHERE k = 0) AS customers,
+        sum(closing_balance) FILTER (WHERE k = 1)::HUGEINT AS s1, count(*) FILTER (WHERE k = 1) AS n1,
+        sum(closing_balance) FILTER (WHERE k = 3)::HUGEINT AS s3, count(*) FILTER (WHERE k = 3) AS n3,
+        sum(closing_balance) FILTER (WHERE k = 6)::HUGEINT AS s6, count(*) FILTER (WHERE k = 6) AS n6
+      FROM k GROUP BY 1)
+SELECT cohort_month, customers,
+  CASE WHEN n1 > 0 THEN (sign(s1) * ((200 * abs(s1) + n1) // (2 * n1)) / 100.0)::DOUBLE END AS avg_balance_1,
+  CASE WHEN n3 > 0 THEN (sign(s3) * ((200 * abs(s3) + n3) // (2 * n3)) / 100.0)::DOUBLE END AS avg_balance_3,
+  CASE WHEN n6 > 0 THEN (sign(s6) * ((200 * abs(s6) + n6) // (2 * n6)) / 100.0)::DOUBLE END AS avg_balance_6
+FROM a
+"""
