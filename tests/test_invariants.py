@@ -70,3 +70,12 @@ def test_stored_delivery_tables_share_record_ids(spark, folder, scratch):
     again = {r[0]: r[1] for r in jobs.refresh_delivery_tables(spark, folder).collect()}
     assert first == again
     assert first["lines"] == read_table(spark, folder, "customer_orders").count()
+
+
+def test_every_customer_gets_one_journey_description(spark, folder):
+    subs = read_table(spark, folder, "subscriptions")
+    out = subscriptions.journey_descriptions(subs)
+    assert out.count() == subs.select("customer_id").distinct().count() == out.select("customer_id").distinct().count()
+    assert out.where(F.col("description").isNull() | (F.length("description") < 20)).count() == 0
+    events = out.agg(F.sum("events")).first()[0]
+    assert events == subs.count()
