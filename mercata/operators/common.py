@@ -47,6 +47,38 @@ def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return df
 
 
+# Copies of one row are expanded at most this many at a time.
+COPY_CHUNK = 4096
+
+
+def _chunk_starts(count: Column, chunk: int) -> Column:
+    """0-based offsets 0, chunk, 2*chunk, ... below ``count`` (an array of count / chunk elements)."""
+    return F.sequence(F.lit(0).cast("bigint"), count.cast("bigint") - 1, F.lit(chunk).cast("bigint"))
+
+
+def _chunk_members(start: Column, count: Column, chunk: int) -> Column:
+    """0-based copy numbers start .. min(start + chunk, count) - 1 (at most ``chunk`` elements)."""
+    return F.sequence(start, F.least(start + chunk, count.cast("bigint")) - 1)
+
+
+def expand_copies(df: DataFrame, count: str, index: str | None = None, chunk: int = COPY_CHUNK) -> DataFrame:
+    """One row per copy: a row whose ``count`` is n becomes n rows (``index`` numbers them 0..n-1).
+
+    No array longer than ``chunk`` is built. Rows with more copies than that are
+    first split into chunks, and the chunks are spread over tasks before they
+    are expanded, so one heavily repeated row cannot hold up a single task.
+    Rows with a count below 1 give nothing.
+    """
+    n = F.col(count)
+    small = df.where((n >= 1) & (n <= chunk)).withColumn(
+        "__i", F.explode(F.sequence(F.lit(0).cast("bigint"), n.cast("bigint") - 1)))
+    big = df.where(n > chunk).withColumn("__start", F.explode(_chunk_starts(n, chunk)))
+    big = big.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__start")))
+    big = big.withColumn("__i", F.explode(_chunk_members(F.col("__start"), n, chunk))).drop("__start")
+    out = small.unionByName(big)
+    return out.withColumnRenamed("__i", index) if index else out.drop("__i")
+
+
 def with_row_id(df: DataFrame, order: Sequence[Column], id_col: str = "record_id",
                 partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in the total order ``order``, without a single-partition window.
@@ -55,7 +87,7 @@ def with_row_id(df: DataFrame, order: Sequence[Column], id_col: str = "record_id
     interchangeable. Identical rows are first collapsed to one row with a count
     (partial aggregation keeps a heavily repeated row cheap), then the distinct
     rows are range-partitioned and sorted, and expanded back to their copies in
-    place. A row's number is its position in its partition plus the number of
+    place, in chunks of at most ``COPY_CHUNK`` so no large array is built. A row's number is its position in its partition plus the number of
     rows in all earlier partitions, which needs one small row per partition.
     The positioned rows are checkpointed to the shared folder so that the count
     and the numbering read the same split even if an executor is lost.
@@ -70,10 +102,11 @@ def with_row_id(df: DataFrame, order: Sequence[Column], id_col: str = "record_id
         df.groupBy(*names).agg(F.count(F.lit(1)).alias("__copies"))
         .repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
+        .withColumn("__chunk", F.explode(_chunk_starts(F.col("__copies"), COPY_CHUNK)))
+        .withColumn("__copy", F.explode(_chunk_members(F.col("__chunk"), F.col("__copies"), COPY_CHUNK)))
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit(local_bits)))
-        .drop("__copies", "__copy")
+        .drop("__copies", "__chunk", "__copy")
     ).checkpoint(eager=True)
     sizes = positioned.groupBy("__part").agg((F.max("__pos") + 1).alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

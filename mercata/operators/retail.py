@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mercata.functions.calendar import parse_day_month_year, weekday_name
 from mercata.functions.numeric import exact_percent, exact_ratio
+from mercata.operators.common import expand_copies
 
 # Segment decoding: last character gives the age band, first the demographic.
 AGE_BANDS = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Retirees"}
@@ -272,8 +273,8 @@ def weekly_sales_quarantine(weekly: DataFrame) -> DataFrame:
                         F.when(F.col("copies") > 1, F.struct(F.lit("repeated_row").alias("check_name"),
                                                             (F.col("copies") - 1).alias("n"))))
     failing = rows.select(*RAW_COLUMNS, F.explode(F.filter(per_check, lambda x: x.isNotNull())).alias("f"))
-    return failing.select(F.col("f.check_name").alias("check_name"), *RAW_COLUMNS,
-                          F.explode(F.sequence(F.lit(1), F.col("f.n").cast("int"))).alias("__copy")).drop("__copy")
+    flat = failing.select(F.col("f.check_name").alias("check_name"), *RAW_COLUMNS, F.col("f.n").alias("__n"))
+    return expand_copies(flat, "__n").drop("__n")
 
 
 def weekly_sales_yoy(clean: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercata.functions.numeric import exact_percent, exact_ratio
+from mercata.operators.common import expand_copies
 
 TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
 # The plan catalogue: id, name, monthly or annual price.
@@ -89,9 +90,9 @@ def customer_journeys(subs: DataFrame) -> DataFrame:
          .orderBy("start_date", "plan_id", F.col("plan_name").asc_nulls_last(), F.col("price").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ends = distinct.withColumn("__end", F.sum("copies").over(w))
-    return ends.select(
-        "customer_id",
-        F.explode(F.sequence(F.col("__end") - F.col("copies") + 1, F.col("__end"))).alias("event_order"),
+    rows = expand_copies(ends, "copies", index="__i")
+    return rows.select(
+        "customer_id", (F.col("__end") - F.col("copies") + 1 + F.col("__i")).cast("bigint").alias("event_order"),
         "plan_id", "plan_name", "price", "start_date")
 
 
@@ -298,7 +299,7 @@ def _rank_payments(payments: DataFrame, order: tuple[str, ...], weight: str | No
     rank = (F.sum(w).over(upto) - F.sum(w).over(peers) + 1).cast("bigint")
     ranked = payments.withColumn("payment_order", rank)
     if weight:
-        ranked = ranked.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(weight).cast("int"))))
+        ranked = expand_copies(ranked, weight)
     return ranked.select("customer_id", "plan_id", "plan_name", "payment_date", "amount", "payment_order")
 
 

@@ -20,3 +20,21 @@ def test_numbering_matches_a_global_window(spark):
 
     assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
     assert got.agg(F.min("rid"), F.max("rid"), F.count_distinct("rid")).first() == (1, len(rows), len(rows))
+
+
+def test_expand_copies_in_chunks(spark):
+    from mercata.operators.common import expand_copies
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 7), ("d", 0)], "k string, n bigint")
+    got = sorted((r["k"], r["i"]) for r in expand_copies(df, "n", index="i", chunk=3).collect())
+    assert got == [("a", 0), ("b", 0), ("b", 1)] + [("c", i) for i in range(7)]
+
+
+def test_numbering_with_more_copies_than_a_chunk(spark):
+    from mercata.operators.common import COPY_CHUNK
+    rows = [(1, "same")] * (COPY_CHUNK + 5) + [(0, "first"), (2, "last")]
+    df = spark.createDataFrame(rows, "k int, v string")
+    got = with_row_id(df, [F.col("k").asc(), F.col("v").asc()], "rid", partitions=3)
+    ids = {r["v"]: r["rid"] for r in got.where("v <> 'same'").collect()}
+    assert ids == {"first": 1, "last": len(rows)}
+    same = got.where("v = 'same'").agg(F.min("rid"), F.max("rid"), F.count_distinct("rid")).first()
+    assert tuple(same) == (2, len(rows) - 1, COPY_CHUNK + 5)
