@@ -64,18 +64,17 @@ def _chunk_members(start: Column, count: Column, chunk: int) -> Column:
 def expand_copies(df: DataFrame, count: str, index: str | None = None, chunk: int = COPY_CHUNK) -> DataFrame:
     """One row per copy: a row whose ``count`` is n becomes n rows (``index`` numbers them 0..n-1).
 
-    No array longer than ``chunk`` is built. Rows with more copies than that are
-    first split into chunks, and the chunks are spread over tasks before they
-    are expanded, so one heavily repeated row cannot hold up a single task.
-    Rows with a count below 1 give nothing.
+    No array longer than ``chunk`` is built: each row is first split into
+    chunks of at most ``chunk`` copies, the chunks are spread over tasks by a
+    hash of the row and chunk, and only then expanded. One heavily repeated row
+    therefore neither builds a huge array nor holds up a single task; the
+    shuffle moves the reduced rows, not the copies. Rows with a count below 1
+    give nothing.
     """
     n = F.col(count)
-    small = df.where((n >= 1) & (n <= chunk)).withColumn(
-        "__i", F.explode(F.sequence(F.lit(0).cast("bigint"), n.cast("bigint") - 1)))
-    big = df.where(n > chunk).withColumn("__start", F.explode(_chunk_starts(n, chunk)))
-    big = big.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__start")))
-    big = big.withColumn("__i", F.explode(_chunk_members(F.col("__start"), n, chunk))).drop("__start")
-    out = small.unionByName(big)
+    chunks = df.where(n >= 1).withColumn("__start", F.explode(_chunk_starts(n, chunk)))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("__start")))
+    out = spread.withColumn("__i", F.explode(_chunk_members(F.col("__start"), n, chunk))).drop("__start")
     return out.withColumnRenamed("__i", index) if index else out.drop("__i")
 
 
