@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from functools import lru_cache
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercata.session import run_folder
@@ -15,8 +20,22 @@ SCHEMAS = {
 }
 
 
+@lru_cache
+def _archive() -> str:
+    """A zip file of this package."""
+    package = Path(__file__).parents[1]
+    return shutil.make_archive(f"{tempfile.mkdtemp(prefix='run-')}/{package.name}", "zip", package.parent, package.name)
+
+
+def ship(spark: SparkSession) -> None:
+    """Send this package to the executors, so that their Python workers can import it."""
+    if not any(path.endswith(Path(_archive()).name) for path in spark.sparkContext.listFiles):
+        spark.sparkContext.addPyFile(_archive())
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of ``folder`` with its declared schema."""
+    ship(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 

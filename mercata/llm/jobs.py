@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm import sentencepiece, sharding, url_filters
+from mercata.llm import fingerprints, near_dedup, sentencepiece, sharding, url_filters
 from mercata.llm.common import read
 
 #: Hosts and paths to take or leave, whatever their addresses look like.
@@ -25,6 +25,18 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they are."""
+    found = fingerprints.compared_with_edits(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(read(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to take each page, judged by its address."""
     return url_filters.judge(read(spark, folder, "pages"), URL_RULES)
