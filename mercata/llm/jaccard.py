@@ -4,32 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from mercata.llm.common import saved
 from mercata.llm.shingles import by_size, sets
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text: str, width: int = 5) -> DataFrame:
-    """(id, shingles): the sorted distinct shingle hashes of each text, packed as 64-bit integers."""
+    """(id, shingles): the sorted distinct shingle hashes of each text."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in by_size(batches):
-            packed = [s.tobytes() for s in sets(rows["text"], width)]
-            yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), pa.array(packed, pa.binary())], ["id", "shingles"])
+            hashes = pa.array([s.view("i8") for s in sets(rows["text"], width)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), hashes], ["id", "shingles"])
 
-    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(hashed, "id bigint, shingles binary")
-
-
-@F.arrow_udf(LongType())
-def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
-    pairs = zip(left, right)
-    return pa.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), True))
-                     for a, b in pairs], pa.int64())
+    return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(hashed, "id bigint, shingles array<bigint>")
 
 
 def alike(pairs: DataFrame, docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text: str = "text",
@@ -43,7 +34,7 @@ def alike(pairs: DataFrame, docs: DataFrame, percent: int = 75, id_col: str = "d
     named = pairs.select(F.col("a").alias(id_col)).union(pairs.select("b")).distinct()
     known = saved(shingle_sets(docs.select(id_col, text).join(named, id_col, "left_semi"), id_col, text, width), "alike")
     both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
-    counted = both.select("a", "b", ((F.octet_length("left") + F.octet_length("right")) / 8).cast("bigint").alias("sizes"),
-                          _shared("left", "right").alias("shared"))
+    counted = both.select("a", "b", (F.size("left") + F.size("right")).cast("bigint").alias("sizes"),
+                          F.size(F.array_intersect("left", "right")).cast("bigint").alias("shared"))
     sized = counted.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
     return sized.where(F.col("shared") * 100 >= F.col("total") * percent)

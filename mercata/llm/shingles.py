@@ -126,7 +126,7 @@ class Permutations:
         return out
 
 
-def by_size(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 2_000_000) -> Iterator[dict[str, list]]:
+def by_size(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 500_000) -> Iterator[dict[str, list]]:
     """The rows of ``batches`` as lists by column, in runs whose texts have about ``limit`` characters at most."""
     for batch in batches:
         lengths = np.cumsum([0] + [len(t or "") + 1 for t in batch.column(text).to_pylist()])
