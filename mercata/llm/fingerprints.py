@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercata.llm.jaccard import alike
+from mercata.llm.common import saved
+from mercata.llm.jaccard import alike, sets_of
 from mercata.llm.shingles import Permutations, by_size, mix, shingles
 
 HASHES, BANDS = 128, 32
@@ -99,7 +100,7 @@ def compared_with_edits(docs: DataFrame, id_col: str = "doc_id", text: str = "te
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(a, b, shared, total): documents that share ``percent`` of their shingles with the first of a band.
+    """(a, b): documents that share ``percent`` of their shingles with the first of a band.
 
     Documents whose fingerprints agree in a band of four places meet there; each
     is compared, on its full set of shingles, with the smallest id of the band.
@@ -118,4 +119,6 @@ def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id"
     bands = marked.select("id", F.posexplode("bands").alias("band", "value"))
     first = bands.groupBy("band", "value").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     pairs = bands.join(first, ["band", "value"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    return alike(pairs, docs, percent, id_col, text)
+    pairs = saved(pairs.distinct(), "fingerprints")
+    sets = saved(sets_of(docs, pairs.select("a").union(pairs.select("b")), id_col, text), "fingerprints")
+    return alike(pairs, sets, percent)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercata.llm.common import saved
 from mercata.llm.shingles import by_size, sets
 
 
@@ -23,18 +22,22 @@ def shingle_sets(docs: DataFrame, id_col: str, text: str, width: int = 5) -> Dat
     return docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(hashed, "id bigint, shingles array<bigint>")
 
 
-def alike(pairs: DataFrame, docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text: str = "text",
-          width: int = 5) -> DataFrame:
-    """The distinct ``pairs`` (a, b) of ids whose texts share ``percent`` of all their shingles or more.
+def sets_of(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id", text: str = "text", width: int = 5) -> DataFrame:
+    """``shingle_sets`` of the documents that ``ids`` names, in its first column.
 
-    Adds ``shared`` and ``total``, the sizes of intersection and union. Only the
-    texts that a pair names are hashed.
+    Both sides grow with the corpus, so the join is a shuffle at any size.
     """
-    pairs = saved(pairs.select("a", "b").distinct(), "alike")
-    named = pairs.select(F.col("a").alias(id_col)).union(pairs.select("b")).distinct()
-    known = saved(shingle_sets(docs.select(id_col, text).join(named, id_col, "left_semi"), id_col, text, width), "alike")
-    both = pairs.join(known.toDF("a", "left"), "a").join(known.toDF("b", "right"), "b")
-    counted = both.select("a", "b", (F.size("left") + F.size("right")).cast("bigint").alias("sizes"),
-                          F.size(F.array_intersect("left", "right")).cast("bigint").alias("shared"))
-    sized = counted.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
-    return sized.where(F.col("shared") * 100 >= F.col("total") * percent)
+    named = ids.select(F.col(ids.columns[0]).alias(id_col)).distinct().hint("merge")
+    return shingle_sets(docs.select(id_col, text).join(named, id_col, "left_semi"), id_col, text, width)
+
+
+def share(left: Column, right: Column, percent: int) -> Column:
+    """Whether two sets of shingles have ``percent`` or more of their union in common."""
+    common = F.size(F.array_intersect(left, right))
+    return common * 100 >= (F.size(left) + F.size(right) - common) * percent
+
+
+def alike(pairs: DataFrame, sets: DataFrame, percent: int = 75) -> DataFrame:
+    """The ``pairs`` (a, b) of ids whose ``sets`` (id, shingles) share ``percent`` of their union or more."""
+    left, right = sets.toDF("a", "left").hint("merge"), sets.toDF("b", "right").hint("merge")
+    return pairs.select("a", "b").join(left, "a").join(right, "b").where(share(F.col("left"), F.col("right"), percent)).select("a", "b")

@@ -15,16 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.common import saved
 from mercata.llm.graph import components
-from mercata.llm.jaccard import alike
+from mercata.llm.jaccard import alike, sets_of
 from mercata.llm.shingles import Permutations, U, by_size, mix, shingles
 
 BANDS, ROWS = 32, 4  # two texts that share 75 % of their shingles miss each other in all bands once in 190,000 times
-BINS, BITS = 1024, 2048  # samples (the smallest hash in each bin of hashes) and bits of the bitmap
+BINS, BITS = 512, 512  # samples (the smallest hash in each bin of hashes) and bits of the bitmap
+BLOCK = 4000  # texts of one band value that a task compares with as many others at a time
 SPREADS = 5  # standard deviations by which a bitmap may understate the likeness
 MARKS = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, n_samples int, bands array<bigint>, bitmap array<bigint>"
 
@@ -70,19 +71,48 @@ def _mark_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          ["id", "n_shingles", "set_a", "set_b", "n_samples", "bands", "bitmap"])
 
 
-def _perhaps_alike(a: str, b: str, percent: int) -> Column:
-    """Whether the sizes and bitmaps of rows ``a`` and ``b`` allow a likeness of ``percent``."""
-    one, two = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
-    share = percent / 100
-    sizes = F.least(one("n_shingles"), two("n_shingles")) * 100 >= F.greatest(one("n_shingles"), two("n_shingles")) * percent
-    union = (one("n_shingles") + two("n_shingles")) / (1 + share)
-    filled = BINS * (1 - F.exp(-union / BINS))
-    same = filled * share - SPREADS * F.sqrt(filled * share * (1 - share) * F.greatest(F.lit(0.0), 1 - filled / union) + 1)
-    apart = F.greatest(F.lit(0.0), one("n_samples") + two("n_samples") - 2 * same)
-    odd = BITS / 2 * (1 - F.exp(-2 * apart / BITS)) + SPREADS * F.sqrt(BITS / 4 * (1 - F.exp(-4 * apart / BITS)))
-    differing = sum((F.bit_count(one("bitmap")[i].bitwiseXOR(two("bitmap")[i])) for i in range(1, BITS // 64)),
-                    F.bit_count(one("bitmap")[0].bitwiseXOR(two("bitmap")[0])))
-    return sizes & (differing <= odd)
+def _perhaps_alike(sizes: tuple, samples: tuple, bitmaps: tuple, percent: int) -> np.ndarray:
+    """Whether two texts' set sizes, sample counts and bitmaps allow a likeness of ``percent``; arrays broadcast."""
+    level = percent / 100
+    union = np.maximum(1, (sizes[0] + sizes[1]) / (1 + level))
+    filled = BINS * -np.expm1(-union / BINS)  # bins that either text has a sample in
+    apart = np.maximum(0, samples[0] + samples[1] - 2 * filled * level)
+    decay = np.exp(-2 * apart / BITS)
+    noise = 4 * filled * level * (1 - level) * (1 - filled / union) + BITS / 4 * (1 - decay**2) - apart * decay**2
+    odd = BITS / 2 * (1 - decay) + SPREADS * np.sqrt(np.maximum(0, noise) + 1)
+    differing = sum(np.bitwise_count(x ^ y).astype(np.int32) for x, y in zip(*(np.moveaxis(m, -1, 0) for m in bitmaps)))
+    return (np.minimum(*sizes) * 100 >= np.maximum(*sizes) * percent) & (differing <= odd)
+
+
+def _rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return whole.flatten().to_numpy(zero_copy_only=False).view(U).reshape(len(whole), -1)
+
+
+def _links_across(table: pa.Table, percent: int) -> pa.Table:
+    """Links between texts of one band value that are in different components.
+
+    ``table`` has the texts of blocks ``low`` and ``high``, which are compared
+    with each other. A pair that also meets in an earlier band is left to it.
+    """
+    get = {c: table.column(c).to_numpy() for c in ("id", "band", "component", "n_shingles", "n_samples", "own", "low", "high")}
+    bitmaps, bands, sets = _rows(table.column("bitmap")), _rows(table.column("bands")), table.column("shingles")
+    low, high = (np.flatnonzero(get["own"] == get[side]) for side in ("low", "high"))
+    links = []
+    for at in range(0, len(low), 256):
+        i, j = low[at:at + 256, None], high[None]
+        fit = (get["component"][i] != get["component"][j]) & ((get["id"][i] < get["id"][j]) | (get["low"][0] != get["high"][0]))
+        fit &= _perhaps_alike(*((get[c][i], get[c][j]) for c in ("n_shingles", "n_samples")), (bitmaps[i], bitmaps[j]), percent)
+        for x, y in np.argwhere(fit):
+            x, y = int(low[at + x]), int(high[y])
+            if np.argmax(bands[x] == bands[y]) == get["band"][x]:
+                a, b = sets[x].values.to_numpy(), sets[y].values.to_numpy()
+                common = len(np.intersect1d(a, b, True))
+                if common * 100 >= (len(a) + len(b) - common) * percent:
+                    links.append((get["id"][x], get["id"][y]))
+    ids = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": ids.min(axis=1, initial=np.iinfo(np.int64).max), "b": ids.max(axis=1, initial=np.iinfo(np.int64).min)})
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,20 +135,27 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     bands = texts.select("id", F.posexplode("bands").alias("band", "value"))
     first = bands.groupBy("value").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = saved(bands.join(first, "value").select("id", "band", "value", "first"), "near-dedup")
+    known = saved(sets_of(docs, members, "id"), "near-dedup")
     pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    likely = (pairs.join(texts.alias("x"), F.col("a") == F.col("x.id")).join(texts.alias("y"), F.col("b") == F.col("y.id"))
-              .where(_perhaps_alike("x", "y", percent)).select("a", "b"))
-    links = saved(alike(likely, docs, percent, "id").select("a", "b"), "near-dedup")
+    size = ["n_shingles", "n_samples", "bitmap"]
+    left, right = (texts.select(F.col("id").alias(end), F.struct(*size).alias(f"of_{end}")).hint("merge") for end in "ab")
+
+    @F.arrow_udf("boolean")
+    def possible(x: pa.Array, y: pa.Array) -> pa.Array:
+        sizes, samples = ((x.field(c).to_numpy(), y.field(c).to_numpy()) for c in size[:2])
+        return pa.array(_perhaps_alike(sizes, samples, (_rows(x.field("bitmap")), _rows(y.field("bitmap"))), percent))
+
+    likely = pairs.join(left, "a").join(right, "b").where(possible("of_a", "of_b"))
+    links = saved(alike(likely, known, percent), "near-dedup")
 
     groups = components(links)
     placed = members.join(groups, "id", "left").select("id", "band", "value", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    apart = placed.join(split.where("low < high and n > 2").select("value"), "value").join(texts, "id")
-    apart = saved(apart, "near-dedup")
-    earliest = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True) == F.col("x.band") + 1
-    across = apart.alias("x").join(apart.alias("y"), (F.col("x.value") == F.col("y.value")) & (F.col("x.id") < F.col("y.id"))
-                                   & (F.col("x.component") != F.col("y.component")) & _perhaps_alike("x", "y", percent) & earliest)
-    more = alike(across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), docs, percent, "id").select("a", "b")
+    apart = placed.join(split.where("low < high and n > 2").select("value", F.ceil(F.col("n") / BLOCK).alias("blocks")), "value")
+    apart = apart.join(texts.hint("merge"), "id").join(known.hint("merge"), "id").withColumn(
+        "own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    apart = apart.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    more = apart.groupBy("value", "low", "high").applyInArrow(lambda table: _links_across(table, percent), "a bigint, b bigint")
     groups = components(links.union(more)).withColumnRenamed("id", "owner")
 
     named = owners.join(groups, "owner", "left").select("set_a", "set_b", F.coalesce("component", "owner").alias("component"))
