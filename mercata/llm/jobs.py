@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercata.llm import fingerprints, near_dedup, sentencepiece, sharding, url_filters
+from mercata.llm import (
+    decontamination, fingerprints, language_id, line_dedup, near_dedup, sentencepiece, sharding, token_counts, url_filters,
+)
 from mercata.llm.common import read
+from mercata.session import run_folder
 
 #: Hosts and paths to take or leave, whatever their addresses look like.
 URL_RULES = [
@@ -32,6 +35,30 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                         "edited_fingerprint", "near_edited", "near_next")
 
 
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier in the corpus."""
+    return line_dedup.without_repeated_runs(read(spark, folder, "documents"))
+
+
+def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, characters and tokens by source, language and tokenizer version."""
+    counts = token_counts.counted(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
+    totals = token_counts.Totals(spark, run_folder(spark, "token-totals"))
+    totals.commit("documents", counts)
+    return totals.read()
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, and whether it is certain enough to keep the document."""
+    docs = read(spark, folder, "documents")
+    return language_id.identify(docs, language_id.fit(docs))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The places where documents hold a benchmark item, perhaps with a few edits."""
+    return decontamination.leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one to keep."""
     return near_dedup.near_duplicates(read(spark, folder, "documents"))
