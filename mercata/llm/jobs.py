@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.llm import (
-    decontamination, fingerprints, language_id, line_dedup, near_dedup, sentencepiece, sharding, token_counts, url_filters,
+    decontamination, fingerprints, language_id, line_dedup, near_dedup, repeated_strings, sentencepiece, sharding, token_counts, url_filters,
 )
 from mercata.llm.common import read
 from mercata.session import run_folder
@@ -40,6 +40,13 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.without_repeated_runs(read(spark, folder, "documents"))
 
 
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that occur earlier in the corpus."""
+    found = repeated_strings.without_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents, characters and tokens by source, language and tokenizer version."""
     counts = token_counts.counted(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
