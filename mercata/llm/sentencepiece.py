@@ -141,7 +141,10 @@ class _Words(dict):
         return ids
 
 
-_pieces = lru_cache(2)(Pieces)  # one vocabulary serves all batches of a Python worker
+@lru_cache(2)
+def _pieces(model: bytes) -> Pieces:
+    """The vocabulary, which serves all batches of a Python worker."""
+    return Pieces(model)
 
 
 def encode(text: Column, model_file: str) -> Column:
