@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"  # stands for a space in pieces
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 CACHED_WORD_CHARS = 64
 NEVER = float("inf")  # rank of two pieces that do not merge
 
@@ -59,7 +59,7 @@ class Pieces:
         for b, i in enumerate(self.bytes):
             self.texts[i] = bytes([b])
         self.texts[library.unk_id()] = " ⁇ ".encode()
-        self.fit = lru_cache(500_000)(self._fit)
+        self.fit = lru_cache(200_000)(self._fit)
         self.words = _Words(self)
 
     def merge(self, text: str) -> list[str]:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U = np.uint64
 _rng = np.random.default_rng(5)
@@ -129,7 +130,7 @@ class Permutations:
 def by_size(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = 500_000) -> Iterator[dict[str, list]]:
     """The rows of ``batches`` as lists by column, in runs whose texts have about ``limit`` characters at most."""
     for batch in batches:
-        lengths = np.cumsum([0] + [len(t or "") + 1 for t in batch.column(text).to_pylist()])
+        lengths = np.append(0, np.cumsum(pc.fill_null(pc.utf8_length(batch.column(text)), 0).to_numpy(zero_copy_only=False) + 1))
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(lengths, lengths[at] + limit, "right")) - 1)
