@@ -51,11 +51,6 @@ def cancellation_code(c: str | Column, codes: dict[str, str] = CANCELLATION_CODE
     return out
 
 
-def is_delivered(cancellation: str | Column) -> Column:
-    """True when a dispatch row carries no recognised cancellation."""
-    return cancellation_code(cancellation).isNull()
-
-
 def pickup_timestamp(c: str | Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' as timestamp_ntz; any other text gives NULL."""
     c = _col(c)

@@ -1,4 +1,4 @@
-"""Operators shared by the domains: extremes with ties, row numbering, lookups."""
+"""Operators shared by the domains: extremes with ties, row numbering, copies."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from mercata.session import shared_dir
 
-# A lookup with at most this many rows is copied to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = None
     for c in cols:
@@ -36,17 +32,6 @@ def rows_at_extreme(df: DataFrame, keys: Sequence[str], value: str, largest: boo
     return df.join(ext, on, "left_semi")
 
 
-def lookup(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned as
-    it is, so the join falls back to a shuffle instead of overloading executors.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # Copies of one row are expanded at most this many at a time.
 COPY_CHUNK = 4096
 
@@ -114,8 +99,3 @@ def with_row_id(df: DataFrame, order: Sequence[Column], id_col: str = "record_id
         positioned.join(F.broadcast(offsets), "__part")
         .select(*names, (F.col("__offset") + F.col("__pos") + 1).cast("bigint").alias(id_col))
     )
-
-
-def next_value(col: str, partition: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """Value of ``col`` on the next row of the partition in ``order`` (NULL on the last)."""
-    return F.lead(col).over(Window.partitionBy(*partition).orderBy(*order))

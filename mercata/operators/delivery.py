@@ -22,7 +22,7 @@ from mercata.functions.cleaning import (
     pickup_timestamp, tokens, trimmed_tokens, whole_minutes,
 )
 from mercata.functions.numeric import exact_quotient, exact_ratio
-from mercata.operators.common import lookup, with_row_id
+from mercata.operators.common import with_row_id
 
 # List prices: pizza 1 costs 12, every other pizza 10; 1 per extra; couriers get 0.3 per km.
 SPECIAL_PIZZA_ID = 1
@@ -77,8 +77,8 @@ def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
 def recipe_components(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """One row per trimmed recipe token, named through the toppings; unknown tokens keep a NULL row."""
     toks = pizza_recipes.select("pizza_id", "pizza_name", F.explode(trimmed_tokens("toppings")).alias("token"))
-    tops = lookup(pizza_toppings.select(F.col("topping_id").cast("string").alias("token"),
-                                        "topping_id", "topping_name"))
+    tops = pizza_toppings.select(F.col("topping_id").cast("string").alias("token"),
+                                        "topping_id", "topping_name")
     return toks.join(tops, "token", "left").select("pizza_id", "pizza_name", "topping_id", "topping_name")
 
 
@@ -116,7 +116,7 @@ def deliveries_by_runner(runner_orders: DataFrame) -> DataFrame:
 
 
 def _recipe_names(pizza_recipes: DataFrame) -> DataFrame:
-    return lookup(pizza_recipes.select("pizza_id", "pizza_name"))
+    return pizza_recipes.select("pizza_id", "pizza_name")
 
 
 def delivered_lines(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
@@ -371,13 +371,13 @@ def top_extra(orders: DataFrame, recipes: DataFrame) -> DataFrame:
 def top_exclusion(orders: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """The most excluded token (ties to the smallest text) with the topping it names; no row if it names none."""
     top = _top_token(orders, "exclusions")
-    names = lookup(pizza_toppings.select(F.col("topping_id").cast("string").alias("token"), "topping_name"))
+    names = pizza_toppings.select(F.col("topping_id").cast("string").alias("token"), "topping_name")
     return top.join(names, "token").select(
         F.col("token").alias("unnested_exclusions"), "topping_name", "number_of_orders")
 
 
 def _topping_names(pizza_toppings: DataFrame) -> DataFrame:
-    return lookup(pizza_toppings.select(F.col("topping_id").cast("string").alias("token"), "topping_name"))
+    return pizza_toppings.select(F.col("topping_id").cast("string").alias("token"), "topping_name")
 
 
 def order_item_label(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame,
@@ -406,8 +406,8 @@ def order_item_label(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings:
 
 def _recipe_arrays(recipes: DataFrame) -> DataFrame:
     """One row per pizza with its recipe rows as an array of (id text, id, name)."""
-    return lookup(recipes.groupBy("pizza_id", "pizza_name").agg(F.collect_list(F.struct(
-        F.col("topping_id").cast("string").alias("id_text"), "topping_id", "topping_name")).alias("recipe")))
+    return recipes.groupBy("pizza_id", "pizza_name").agg(F.collect_list(F.struct(
+        F.col("topping_id").cast("string").alias("id_text"), "topping_id", "topping_name")).alias("recipe"))
 
 
 def ingredient_list(lines: DataFrame, recipes: DataFrame, sep: str = ",") -> DataFrame:
@@ -446,8 +446,8 @@ def ingredient_usage(orders: DataFrame, runner_orders: DataFrame, recipes: DataF
     e = tokens(missing_to_null("extras"))
     has_e = missing_to_null("extras").isNotNull()
     rows = combos.select("pizza_id", "lines", e.alias("e"), has_e.alias("has_e")).join(
-        lookup(recipes.select("pizza_id", F.col("topping_id").cast("string").alias("id_text"),
-                              "topping_id", "topping_name")), "pizza_id")
+        recipes.select("pizza_id", F.col("topping_id").cast("string").alias("id_text"),
+                              "topping_id", "topping_name"), "pizza_id")
     kept = rows.where(~F.coalesce(F.array_contains("e", F.col("id_text")), F.lit(False))
                       & (~F.col("has_e") | F.col("topping_id").isNotNull()))
     return kept.groupBy("topping_id", "topping_name").agg(F.sum("lines").alias("total_quantity"))
@@ -462,17 +462,17 @@ def ingredient_usage_net(orders: DataFrame, runner_orders: DataFrame, pizza_reci
     """
     per = lines_per_order(orders, "pizza_id", "exclusions", "extras").join(
         _delivered_ids(runner_orders), "order_id", "left_semi").join(
-        lookup(pizza_recipes.select("pizza_id")), "pizza_id", "left_semi")
+        pizza_recipes.select("pizza_id"), "pizza_id", "left_semi")
     combos = per.groupBy("pizza_id", "exclusions", "extras").agg(F.sum("lines").alias("lines"))
     combos = combos.select("pizza_id", "lines", trimmed_tokens(missing_to_null("exclusions")).alias("x"),
                            trimmed_tokens(missing_to_null("extras")).alias("e"))
-    base = combos.join(lookup(recipes.where(F.col("topping_id").isNotNull()).select(
-        "pizza_id", F.col("topping_id").cast("string").alias("token"))), "pizza_id").where(
+    base = combos.join(recipes.where(F.col("topping_id").isNotNull()).select(
+        "pizza_id", F.col("topping_id").cast("string").alias("token")), "pizza_id").where(
         ~F.coalesce(F.array_contains("x", F.col("token")), F.lit(False))).select("token", "lines")
     extras = combos.select(F.explode("e").alias("token"), "lines")
     used = base.unionByName(extras).groupBy("token").agg(F.sum("lines").alias("total_quantity"))
-    tops = lookup(pizza_toppings.select(F.col("topping_id").cast("string").alias("token"),
-                                        "topping_id", "topping_name"))
+    tops = pizza_toppings.select(F.col("topping_id").cast("string").alias("token"),
+                                        "topping_id", "topping_name")
     return used.join(tops, "token").select("topping_id", "topping_name", "total_quantity")
 
 
@@ -481,7 +481,7 @@ def ingredient_usage_net(orders: DataFrame, runner_orders: DataFrame, pizza_reci
 def base_revenue(orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame) -> DataFrame:
     """List-price revenue of delivered lines whose pizza has a recipe (12 for pizza 1, else 10)."""
     per = lines_per_order(orders, "pizza_id").join(_delivered_ids(runner_orders), "order_id", "left_semi").join(
-        lookup(pizza_recipes.select("pizza_id")), "pizza_id", "left_semi")
+        pizza_recipes.select("pizza_id"), "pizza_id", "left_semi")
     return per.agg(F.sum(pizza_price() * F.col("lines")).cast("bigint").alias("total_money_made"))
 
 

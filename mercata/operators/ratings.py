@@ -11,24 +11,16 @@ RATINGS_SCHEMA = "order_id bigint, rating int"
 _TABLE = "ratings"
 
 
-def batch_fingerprint(batch: DataFrame) -> str:
-    """Order-independent identity of a batch's rows: row count and summed row hashes.
-
-    Computed by one distributed aggregate, so a rerun of the same batch maps to
-    the same id whatever its file layout.
-    """
-    row = batch.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64(*[F.col(c) for c in batch.columns]).cast("decimal(38,0)")).alias("h")).first()
-    return f"n{row['n']}-h{row['h'] or 0}"
-
-
-def append_ratings(store: TableStore, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
+def append_ratings(store: TableStore, batch: DataFrame, batch_id: str) -> DataFrame:
     """Create the store when absent, append ``batch`` at most once, and read the store back.
 
+    A delivery is known by its ``batch_id``: sent again under the same id it is
+    stored once, while equal rows under another id are a delivery of their own.
+
     Nothing is validated away: out-of-range, NULL and repeated ratings are kept.
     """
     if not store.exists(_TABLE):
         store.append(_TABLE, batch.sparkSession.createDataFrame([], RATINGS_SCHEMA), "created")
     typed = batch.select(F.col("order_id").cast("bigint"), F.col("rating").cast("int"))
-    store.append(_TABLE, typed, batch_id or batch_fingerprint(typed))
+    store.append(_TABLE, typed, batch_id)
     return store.read_all(_TABLE, RATINGS_SCHEMA)

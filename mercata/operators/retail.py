@@ -280,15 +280,18 @@ def weekly_sales_quarantine(weekly: DataFrame) -> DataFrame:
 def weekly_sales_yoy(clean: DataFrame) -> DataFrame:
     """Sales per region, platform and ISO week against the same week number a year earlier.
 
-    Both sides are the small weekly aggregate, joined on (region, platform, week, year - 1).
+    ``iso_year`` is the year that the week's Thursday is in, so a week that
+    begins in December can be the first of the next year. Both sides are the
+    small weekly aggregate, joined on (region, platform, week, year - 1).
     """
-    weekly = clean.where(F.col("calendar_year").isNotNull() & F.col("week_number").isNotNull()).groupBy(
-        "region", "platform", "calendar_year", "week_number").agg(F.sum("sales").alias("sales"))
+    thursday = F.date_add(F.date_trunc("week", "week_date").cast("date"), 3)
+    weekly = clean.where(F.col("week_date").isNotNull()).groupBy(
+        "region", "platform", F.year(thursday).alias("iso_year"), F.weekofyear("week_date").alias("week_number")).agg(F.sum("sales").alias("sales"))
     cur = weekly.alias("cur")
     prev = weekly.select(*[F.col(k).alias(f"p_{k}") for k in ("region", "platform", "week_number")],
-                         (F.col("calendar_year") + 1).alias("p_calendar_year"),
+                         (F.col("iso_year") + 1).alias("p_iso_year"),
                          F.col("sales").alias("prev_year_sales"))
-    keys = ["region", "platform", "calendar_year", "week_number"]
+    keys = ["region", "platform", "iso_year", "week_number"]
     on = [cur[k].eqNullSafe(prev[f"p_{k}"]) for k in keys]
     out = cur.join(prev, on, "left").select(
         *[cur[k] for k in keys], cur["sales"].cast("bigint").alias("sales"),

@@ -650,7 +650,7 @@ def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ratings table into a new typed ratings store, as a rerun would, and read it back.
 
     The batch is appended twice, as when a job is restarted after a stop; the
-    store keeps it once because its fingerprint is already committed.
+    store keeps it once because its id is already committed.
     """
     from mercata.operators.ratings import append_ratings
     from mercata.session import run_folder
@@ -658,8 +658,8 @@ def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
 
     store = TableStore(spark, run_folder(spark, "ratings_table"))
     batch = _t(spark, folder, "ratings")
-    append_ratings(store, batch)
-    return append_ratings(store, batch)
+    append_ratings(store, batch, "ratings")
+    return append_ratings(store, batch, "ratings")
 
 
 RATINGS_TABLE_SQL = "SELECT order_id, rating FROM ratings"

@@ -269,10 +269,10 @@ def weekly_sales_yoy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WEEKLY_SALES_YOY_SQL = f"""WITH {_CLEAN_CTE},
-w AS (SELECT region, platform, calendar_year, week_number, sum(sales) AS sales FROM clean
-      WHERE calendar_year IS NOT NULL AND week_number IS NOT NULL GROUP BY 1, 2, 3, 4)
-SELECT w.region, w.platform, w.calendar_year, w.week_number, w.sales::BIGINT AS sales,
+w AS (SELECT region, platform, isoyear(week_date)::INT AS iso_year, weekofyear(week_date)::INT AS week_number, sum(sales) AS sales
+      FROM clean WHERE week_date IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT w.region, w.platform, w.iso_year, w.week_number, w.sales::BIGINT AS sales,
        p.sales::BIGINT AS prev_year_sales, {_pct('(w.sales - p.sales)', 'p.sales')} AS yoy_change_percentage
 FROM w LEFT JOIN w p ON p.region IS NOT DISTINCT FROM w.region AND p.platform IS NOT DISTINCT FROM w.platform
-  AND p.week_number = w.week_number AND p.calendar_year = w.calendar_year - 1
+  AND p.week_number = w.week_number AND p.iso_year = w.iso_year - 1
 """

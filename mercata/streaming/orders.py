@@ -22,8 +22,10 @@ BUCKETS = 32
 
 
 def hourly_order_counts(lines: DataFrame) -> DataFrame:
-    """Lines with a pizza per (clock hour, order) of a batch of lines."""
-    return lines.groupBy(F.date_trunc("HOUR", "order_time").alias("window_start"), "order_id").agg(
+    """Lines with a pizza per (clock hour, order) of a batch of lines, as the clock showed it in any session time zone."""
+    day = F.col("order_time").cast("date").cast("timestamp_ntz")
+    hour = F.timestamp_add("HOUR", F.hour("order_time"), day)
+    return lines.groupBy(hour.alias("window_start"), "order_id").agg(
         F.count("pizza_id").alias("pizzas"))
 
 

@@ -36,6 +36,14 @@ def test_ratings_batch_is_stored_once(spark, scratch):
     store = TableStore(spark, scratch)
     # made-up ratings, including values outside 1-5 and a NULL, which must be kept
     batch = spark.createDataFrame([(1, 5), (1, 5), (2, 0), (3, None), (4, 10)], "order_id bigint, rating int")
-    first = sorted(tuple(r) for r in append_ratings(store, batch).collect())
-    again = sorted(tuple(r) for r in append_ratings(store, batch).collect())
+    first = sorted(tuple(r) for r in append_ratings(store, batch, "monday").collect())
+    again = sorted(tuple(r) for r in append_ratings(store, batch, "monday").collect())
     assert first == again == sorted(tuple(r) for r in batch.collect())
+
+
+def test_equal_deliveries_with_their_own_ids_are_both_kept(spark, scratch):
+    store = TableStore(spark, scratch)
+    batch = spark.createDataFrame([(1, 5)], "order_id bigint, rating int")  # a made-up rating
+    append_ratings(store, batch, "monday")
+    append_ratings(store, batch, "tuesday")
+    assert append_ratings(store, batch, "tuesday").count() == 2
