@@ -1,6 +1,6 @@
 """Remove strings of 100 bytes or more that occur earlier in a corpus, by suffix arrays.
 
-Every string of 100 bytes belongs to the smallest hash among its 32-byte parts,
+Every string of 100 bytes belongs to the smallest hash among its 48-byte parts,
 so equal strings belong to equal hashes. Neighbouring strings of a document that
 belong to one hash form a segment. Only hashes that occur again are followed up:
 their segments, equal ones once, are dealt into shards by hash, and a suffix
@@ -23,8 +23,8 @@ from mercata.llm.common import saved
 from mercata.llm.shingles import _BYTE, U, _powers, by_size, mix
 from mercata.llm.suffixes import common_prefixes, suffix_array
 
-LENGTH, PART = 100, 32  # bytes of a string, and of the parts whose hashes it is found by
-SHARD_BYTES = 8_000_000  # about as much text as one suffix array covers
+LENGTH, PART = 100, 48  # bytes of a string, and of the parts whose hashes it is found by
+SHARD_BYTES = 4_000_000  # about as much text as one suffix array covers
 SPREAD = 20_000  # different segments of one hash that stay in one shard
 LOWEST = -(1 << 63)
 
@@ -164,7 +164,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(id_col).cast("bigint"), F.lit(LOWEST)).alias("id"),
                        F.col(text).alias("text"))
-    made = rows.select("id", "text").mapInArrow(_segment_rows, "part bigint, whole bigint, id bigint, first int, n int, within boolean").repartition("part")
+    made = rows.select("id", "text").mapInArrow(_segment_rows, "part bigint, whole bigint, id bigint, first int, n int, within boolean")
+    made = saved(made, "repeated-strings")
     hashes = made.groupBy("part").agg(F.count("*").alias("uses"), F.max("within").alias("within")).where("uses > 1 or within").select("part", "within")
     found = saved(made.drop("within").join(hashes, "part"), "repeated-strings")
     owners = found.groupBy("part", "whole").agg(F.min(F.struct("id", "first", "n")).alias("owner"), F.max("within").alias("within"))
