@@ -17,16 +17,18 @@ _FACTOR = 0x9E3779B97F4A7C15
 _NUMBERS = np.arange(1 << 16)
 
 
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    """How many equal keys stand before each key."""
-    order = keys.argsort(kind="stable")
-    ordered = keys[order]
-    numbers = _NUMBERS[:len(keys)] if len(keys) <= len(_NUMBERS) else np.arange(len(keys))
+def _places(symbols: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(order, places): an order that groups equal ``symbols``, and the places that they fill in it, from ``free`` on."""
+    order = symbols.argsort(kind="stable")
+    ordered = symbols.take(order)
+    numbers = _NUMBERS[:len(order)] if len(order) <= len(_NUMBERS) else np.arange(len(order))
     first = numbers.copy()
     first[1:] *= ordered[1:] != ordered[:-1]
-    rank = np.empty(len(keys), np.int64)
-    rank[order] = numbers - np.maximum.accumulate(first)
-    return rank
+    places = free.take(ordered)
+    places += numbers
+    places -= np.maximum.accumulate(first)
+    free[ordered] = places + 1  # of equal symbols the last, which is the furthest, holds
+    return order, places
 
 
 def _scan(found: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.ndarray) -> None:
@@ -35,23 +37,22 @@ def _scan(found: np.ndarray, text: np.ndarray, wanted: np.ndarray, free: np.ndar
     ``free`` has the next free place for each symbol. Predecessors land behind
     the suffix that they come from.
     """
+    wanted = np.concatenate([[False], wanted[:-1], [False]])  # by the suffix itself; -1 stands for none
     at, step, size = 0, 1 << 10, len(found)
     while at < size:
         entries = found[at:at + step]
-        where = (entries > 0).nonzero()[0]
-        before = entries[where] - 1
-        use = wanted[before]
-        where, before = where[use], before[use]
+        where = wanted[entries].nonzero()[0]
         done = len(entries)
-        if len(before):
-            symbols = text[before]
-            to = free[symbols] + _ranks(symbols)
-            if (nearest := int(to.min()) - at) < done:  # what lies from there on is not known yet
+        if len(where):
+            before = entries.take(where)
+            before -= 1
+            symbols = text.take(before)
+            if (nearest := int(free.take(symbols).min()) - at) < done:  # what lies from there on is not known yet
                 done = nearest
                 keep = int(where.searchsorted(done))
-                before, to, symbols = before[:keep], to[:keep], symbols[:keep]
-            found[to] = before
-            free[symbols] = to + 1  # of equal symbols the last, which is the furthest, holds
+                before, symbols = before[:keep], symbols[:keep]
+            order, places = _places(symbols, free)
+            found[places] = before.take(order)
         at += done
         step = min(1 << 16, max(64, 2 * done))
 
@@ -64,7 +65,8 @@ def _induce(text: np.ndarray, falling: np.ndarray, lowest: np.ndarray) -> np.nda
     found = np.full(size, -1, np.int64)
     symbols = text[lowest]
     held = np.bincount(symbols, minlength=len(counts))
-    found[(ends - held)[symbols] + _ranks(symbols)] = lowest
+    order, places = _places(symbols, ends - held)
+    found[places] = lowest[order]
     _scan(found, text, falling, ends - counts)
     found[~falling[found] & (found >= 0)] = -1
     found[0] = size - 1
