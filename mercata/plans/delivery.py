@@ -646,20 +646,21 @@ SELECT revenue, runner_cost, (revenue - runner_cost)::DECIMAL(21,4) AS net_left_
 """
 
 
-def ratings_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the ratings table into a new typed ratings store, as a rerun would, and read it back.
+def ratings_table(spark: SparkSession, folder: str, state: str | None = None, delivery: str | None = None) -> DataFrame:
+    """Append the ratings table to a typed ratings store, and read the whole store back.
 
-    The batch is appended twice, as when a job is restarted after a stop; the
-    store keeps it once because its id is already committed.
+    The store lies in ``state`` and is made when absent; without ``state`` it is a
+    new one. ``delivery`` names the rows that ``folder`` holds now: sent again
+    under that name they are stored once. A lasting store needs it.
     """
     from mercata.operators.ratings import append_ratings
     from mercata.session import run_folder
     from mercata.sources.store import TableStore
 
-    store = TableStore(spark, run_folder(spark, "ratings_table"))
-    batch = _t(spark, folder, "ratings")
-    append_ratings(store, batch, "ratings")
-    return append_ratings(store, batch, "ratings")
+    if state and not delivery:
+        raise ValueError("a lasting ratings store needs the name of the delivery")
+    store = TableStore(spark, state or run_folder(spark, "ratings_table"))
+    return append_ratings(store, _t(spark, folder, "ratings"), delivery or "ratings")
 
 
 RATINGS_TABLE_SQL = "SELECT order_id, rating FROM ratings"

@@ -1,4 +1,8 @@
-"""Streaming jobs run over the raw tables: each processes every row present, then stops."""
+"""Streaming jobs run over the raw tables: each processes every row present, then stops.
+
+With a ``state`` folder a job goes on where its last run on that folder stopped,
+and takes only files that are new since; without one it starts afresh.
+"""
 
 from __future__ import annotations
 
@@ -10,23 +14,23 @@ from mercata.streaming import dispatch, ledger, orders
 from mercata.streaming.common import file_glob
 
 
-def streaming_closing_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the transactions table into a fresh balance table and return the month-end balances."""
-    root = run_folder(spark, "streaming_closing_balances")
+def streaming_closing_balances(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream the transactions table into a balance table and return the month-end balances."""
+    root = state or run_folder(spark, "streaming_closing_balances")
     ledger.start(spark, file_glob(table_path(folder, "customer_transactions")), f"{root}/table", f"{root}/checkpoint")
     return ledger.balances(spark, f"{root}/table")
 
 
-def streaming_runner_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the dispatch table into a fresh status table and return the per-courier counts."""
-    root = run_folder(spark, "streaming_runner_status")
+def streaming_runner_status(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream the dispatch table into a status table and return the per-courier counts."""
+    root = state or run_folder(spark, "streaming_runner_status")
     dispatch.start(spark, file_glob(table_path(folder, "runner_orders")), f"{root}/table", f"{root}/checkpoint")
     return dispatch.status(spark, f"{root}/table")
 
 
-def streaming_order_volume(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the order lines into a fresh hourly table and return pizzas and orders per hour."""
-    root = run_folder(spark, "streaming_order_volume")
+def streaming_order_volume(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream the order lines into an hourly table and return pizzas and orders per hour."""
+    root = state or run_folder(spark, "streaming_order_volume")
     orders.start(spark, file_glob(table_path(folder, "customer_orders")), f"{root}/table", f"{root}/checkpoint")
     return orders.hourly_volume(spark, f"{root}/table")
 
