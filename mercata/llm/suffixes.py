@@ -2,7 +2,8 @@
 
 The scans of induced sorting place suffixes one after another. Here a scan takes
 as many neighbouring entries at once as do not depend on each other: up to the
-first place that one of them fills.
+first place that one of them fills. The recursion ends at a text whose symbols
+are mostly different, which is sorted directly.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import numpy as np
 from mercata.llm.shingles import U, mix
 
 _FACTOR = 0x9E3779B97F4A7C15
-
+FEW_USES = 4  # uses of the average symbol below which the scans would take tiny steps, and suffixes soon differ
 
 _NUMBERS = np.arange(1 << 16)
 
@@ -74,11 +75,30 @@ def _induce(text: np.ndarray, falling: np.ndarray, lowest: np.ndarray) -> np.nda
     return found
 
 
+def _doubled(text: np.ndarray) -> np.ndarray:
+    """All suffixes in order, sorted by their first symbol, then the first 2, 4, 8, ... until all differ."""
+    size, known = len(text), 1
+    rank = text.astype(np.int64)
+    factor = max(size, int(text.max()) + 1) + 1
+    while True:
+        key = rank * factor
+        key[:-known] += rank[known:] + 1
+        order = key.argsort(kind="stable")
+        ordered = key[order]
+        names = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        if names[-1] == size - 1:
+            return order
+        rank[order] = names
+        known *= 2
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of the suffixes of ``text`` in their order. Its last symbol must be 0 and the only 0."""
     size = len(text)
     if size == 1:
         return np.zeros(1, np.int64)
+    if size < FEW_USES * (int(text.max()) + 1):
+        return _doubled(text)
     if text.max() < 1 << 16:
         text = text.astype(np.uint16)  # numpy sorts these in linear time
     change = np.sign(text[1:].astype(np.int64) - text[:-1])
