@@ -3,7 +3,8 @@
 An item may differ from its copy by a budget of edits. Cut into one piece more
 than the budget, at least one piece of it must occur unchanged. One pass over a
 document finds all pieces of a block of items; around each hit the whole item is
-compared with the text by Myers' bit-parallel edit distance.
+compared with the text by Myers' bit-parallel edit distance. Upper and lower case
+count as equal, so a copy in capitals is found too.
 """
 
 from __future__ import annotations
@@ -20,6 +21,13 @@ from pyspark.sql import functions as F
 from mercata.llm.shingles import by_size
 
 BLOCK_CHARS = 4_000_000  # characters of items that one pass over the documents looks for
+_FOLDED = {c: f for c in range(0x20000) if (f := next((x for x in (chr(c).casefold(), chr(c).lower()) if len(x) == 1), chr(c))) != chr(c)}
+
+
+def folded(text: str) -> str:
+    """``text`` without differences of case, each character for itself, so that places stay the same."""
+    whole = text.casefold()
+    return whole if len(whole) == len(text) else text.translate(_FOLDED)
 
 
 def best_end(item: str, text: str, budget: int) -> tuple[int, int] | None:
@@ -47,6 +55,7 @@ def best_end(item: str, text: str, budget: int) -> tuple[int, int] | None:
 def _matcher(items: list[tuple[int, str]], error_rate: float):
     pieces: dict[str, list] = defaultdict(list)
     for item_id, text in items:
+        text = folded(text)
         budget = int(len(text) * error_rate)
         cuts = [i * len(text) // (budget + 1) for i in range(budget + 2)]
         for a, b in zip(cuts, cuts[1:]):
@@ -60,6 +69,7 @@ def _matcher(items: list[tuple[int, str]], error_rate: float):
 
 def _found(automaton, text: str) -> list[tuple[int, int, int]]:
     """(item, end, edits) of each item in ``text``, once for each place."""
+    text = folded(text)
     tried: dict[int, int] = {}  # how far the text has been compared with each item
     out = []
     for end, (size, owners) in automaton.iter(text):
@@ -91,7 +101,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_c
     """(doc_id, item_id, end, edits): each place where a document holds a benchmark item.
 
     ``edits`` are insertions, deletions and replacements of characters, at most
-    ``error_rate`` of the item's length; ``end`` is the place after its last
+    ``error_rate`` of the item's length; a change of case is none. ``end`` is the place after its last
     character. Items under ``min_chars`` characters, which ordinary texts hold by
     chance, and null items are not looked for; null and empty documents hold
     none. Repeated documents are reported each, repeated items once. The items

@@ -100,6 +100,16 @@ def test_edited_benchmark_item_is_found(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in decontamination.leaks(_frame(spark, docs), items).collect()) == [(1, 7, 0), (2, 7, 1)]
 
 
+def test_benchmark_item_in_other_case_is_found(spark):
+    ship(spark)
+    item = "Die Straße zum Großen Markt führt über die İnsel, sagt ΟΔΥΣΣΕΥΣ am frühen Morgen"  # made up
+    capitals = "".join(c.upper() if len(c.upper()) == 1 else c for c in item)
+    docs = {1: f"ß İ {capitals} after", 2: f"before {item.lower()}", 3: capitals[:40]}
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    found = {r.doc_id: (r.end, r.edits) for r in decontamination.leaks(_frame(spark, docs), items).collect()}
+    assert found == {1: (4 + len(item), 0), 2: (7 + len(item.lower()), 2)}  # a small İ is two characters
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     docs = _frame(spark, {i: f"text {i // 3}" if i < 300 else "hot" for i in range(500)})  # a third of the rows are one text
     rows = sharding.balanced_shards(docs, 7).collect()
