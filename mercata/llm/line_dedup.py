@@ -1,23 +1,25 @@
 """Delete runs of lines that occur earlier in a corpus, with Spark's own functions only.
 
-Of every three neighbouring lines, the one with the smallest hash is a
-fingerprint, and so is every long line: a repeated run of three lines, or a
-repeated long line, always has a fingerprint in common with its first
+Of every three neighbouring lines, and of every two that are long together, the
+one with the smallest hash is a fingerprint, and so is every long line: a repeated
+run of three lines, or a repeated run of two or one that is long, always has a fingerprint in common with its first
 occurrence. Where a fingerprint occurs again, the match is extended to the lines
-on both sides: each group of three that the fingerprint stands for is looked up
+on both sides: each group of lines that the fingerprint stands for is looked up
 among those of its other positions. A hot fingerprint is never joined with all
 its positions, only with the first of each group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.llm.common import saved
 
 WINDOW = 3  # lines
-LONG = 200  # characters from which a line is a run of its own
+LONG = 200  # characters from which a line, or two in a row, are a run of their own
 
 
 def _lines(text: Column) -> Column:
@@ -30,20 +32,24 @@ def _row(id_col: str, text: str) -> Column:
 
 def _runs(docs: DataFrame, id_col: str, text: str, window: int, long: int) -> DataFrame:
     """(id, row, fingerprint, run, at, size): the groups of lines that can be found again, by their fingerprint."""
-    lines = F.transform(_lines(F.col(text)), lambda line: F.struct(F.xxhash64(line).alias("hash"), (F.length(line) >= long).alias("long")))
+    lines = F.transform(_lines(F.col(text)), lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("length")))
     rows = docs.where(F.col(text) != "").select(F.col(id_col).alias("id"), _row(id_col, text).alias("row"), lines.alias("lines"))
     hashes = F.transform("lines", lambda line: line["hash"])
-    last = F.size("lines") - window
 
-    def group(at: Column) -> Column:
-        part = F.slice("hashes", at + 1, window)
-        return F.struct(F.array_min(part).alias("fingerprint"), F.xxhash64(part).alias("run"), at.alias("at"), F.lit(window).alias("size"))
+    def groups(size: int, fits: Callable[[Column], Column] = lambda at: F.lit(True)) -> Column:
+        def group(at: Column) -> Column:
+            part = F.slice("hashes", at + 1, size)
+            return F.struct(F.array_min(part).alias("fingerprint"), F.xxhash64(part).alias("run"), at.alias("at"), F.lit(size).alias("size"))
+
+        last = F.size("lines") - size
+        places = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), fits)
+        return F.when(last >= 0, F.transform(places, group)).otherwise(F.array())
 
-    groups = F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), group)).otherwise(F.array())
+    pairs = groups(2, lambda at: F.get("lines", at)["length"] + F.get("lines", at + 1)["length"] >= long)
     alone = F.filter(F.transform("lines", lambda line, at: F.struct(
-        line["hash"].alias("fingerprint"), F.when(line["long"], line["hash"]).alias("run"), at.alias("at"), F.lit(1).alias("size"))),
+        line["hash"].alias("fingerprint"), F.when(line["length"] >= long, line["hash"]).alias("run"), at.alias("at"), F.lit(1).alias("size"))),
         lambda line: line["run"].isNotNull())
-    found = rows.withColumn("hashes", hashes).select("id", "row", F.explode(F.concat(groups, alone)).alias("found"))
+    found = rows.withColumn("hashes", hashes).select("id", "row", F.explode(F.concat(groups(window), pairs, alone)).alias("found"))
     return found.select("id", "row", "found.*")
 
 
@@ -62,7 +68,8 @@ def without_repeated_runs(docs: DataFrame, window: int = WINDOW, long: int = LON
     """``docs`` with ``text`` cut and ``removed``, the spans of deleted lines: from ``at`` to before ``end``.
 
     A line is deleted if it belongs to ``window`` lines in a row, or is one of
-    ``long`` characters or more, that occur earlier: in a document with a smaller
+    ``long`` characters or more, or of two in a row that have as many together,
+    that occur earlier: in a document with a smaller
     id, or further up in the same one. Repeats are judged on the texts as given.
     Where a repeat overlaps its first occurrence, only the beginning of that
     stays. Null ids come first, documents with one id in the order of a hash;

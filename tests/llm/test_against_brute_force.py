@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from mercata.llm import decontamination, near_dedup, repeated_strings, sharding, url_filters
+from mercata.llm import decontamination, line_dedup, near_dedup, repeated_strings, sharding, url_filters
 from mercata.llm.common import ship
 from mercata.llm.jobs import URL_RULES
 from mercata.llm.sentencepiece import Pieces
@@ -92,6 +92,13 @@ def test_pieces_are_those_of_the_library():
         assert pieces.decode(pieces.encode(text)) == library.decode(ids)
 
 
+def test_repeated_runs_of_lines(spark):
+    a, b, c = "a" * 120, "b" * 80, "c" * 79
+    docs = {1: f"{a}\n{b}\nend", 2: f"start\n{a}\n{b}", 3: f"{a}\n{c}\nx", 4: f"{a}\n{c}\ny", 5: f"{b}\n{a}", 6: f"{c}\n{a}\n{b}\n{a}"}
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_runs(_frame(spark, docs)).collect()}
+    assert found == docs | {2: "start", 6: c}
+
+
 def test_edited_benchmark_item_is_found(spark):
     ship(spark)
     item = "the quick brown fox jumps over the lazy dog while nobody is looking at it"
