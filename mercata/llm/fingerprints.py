@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercata.llm.common import saved
-from mercata.llm.jaccard import alike, sets_of
-from mercata.llm.shingles import Permutations, by_size, mix, shingles
+from mercata.llm.near_dedup import near_duplicates
+from mercata.llm.shingles import Permutations, U, by_size, mix, shingles
 
 HASHES, BANDS = 128, 32
 LOWEST = -(1 << 63)
@@ -99,26 +98,20 @@ def compared_with_edits(docs: DataFrame, id_col: str = "doc_id", text: str = "te
     return ordered.select("id", "text", "borrowed").mapInArrow(compare, COMPARED)
 
 
+def _bands(minima: np.ndarray) -> np.ndarray:
+    """A number for each four places of a fingerprint, different ones for each band."""
+    fours = mix(minima).astype(np.uint16).view(U)
+    return mix(fours * U(0x9E3779B97F4A7C15) + np.arange(BANDS, dtype=U))
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(a, b): documents that share ``percent`` of their shingles with the first of a band.
+    """(a, b): each document ``b`` that is similar to earlier ones, with the smallest id ``a`` of its group.
 
-    Documents whose fingerprints agree in a band of four places meet there; each
-    is compared, on its full set of shingles, with the smallest id of the band.
-    ``a`` is that id. Documents without words, or with a null id, are left out.
+    Documents whose fingerprints agree in a band of four places meet there. Two
+    that share ``percent`` of their full sets of shingles are linked, whichever
+    others they meet; a group is what links reach. Documents without words, or
+    with a null id, are left out.
     """
-    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        functions = Permutations(HASHES)
-        for rows in by_size(batches):
-            bands = signatures(rows["text"], functions).view(np.int64)
-            flat = pa.ListArray.from_arrays(np.arange(len(bands) + 1, dtype=np.int32) * BANDS, pa.array(bands.ravel()))
-            yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), flat], ["id", "bands"])
-
-    worded = docs.where(F.col(text).rlike("[^ \\t-\\r]") & F.col(id_col).isNotNull())
-    marked = worded.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text")).mapInArrow(
-        banded, "id bigint, bands array<bigint>")
-    bands = marked.select("id", F.posexplode("bands").alias("band", "value"))
-    first = bands.groupBy("band", "value").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = bands.join(first, ["band", "value"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    pairs = saved(pairs.distinct(), "fingerprints")
-    sets = saved(sets_of(docs, pairs.select("a").union(pairs.select("b")), id_col, text), "fingerprints")
-    return alike(pairs, sets, percent)
+    groups = near_duplicates(docs, percent, id_col, text, _bands)
+    return groups.where(F.col("component_id") < F.col(id_col)).select(
+        F.col("component_id").alias("a"), F.col(id_col).alias("b")).distinct()

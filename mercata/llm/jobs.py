@@ -29,10 +29,12 @@ def tokenizer(name: str) -> str:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of each document and of an edited copy, and how alike they are."""
-    found = fingerprints.compared_with_edits(read(spark, folder, "documents"))
-    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
-                        "edited_fingerprint", "near_edited", "near_next")
+    """Fingerprints of each document and of an edited copy, how alike they are, and the first document of its similar ones."""
+    docs = read(spark, folder, "documents")
+    found = fingerprints.compared_with_edits(docs).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    similar = fingerprints.similar_documents(docs).toDF("first_similar", "doc_id").hint("merge")
+    return found.join(similar, "doc_id", "left").select(*found.columns, F.coalesce("first_similar", "doc_id").alias("first_similar"))
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:

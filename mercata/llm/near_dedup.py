@@ -11,7 +11,7 @@ only texts of a band that are not yet in one group are compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +35,19 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], flat)
 
 
-def marks(texts: list[str | None], functions: Permutations) -> list[pa.Array]:
-    """Columns of ``MARKS`` after the id, for each text."""
-    hashes, bounds = shingles(texts)
-    minima = functions.minima(hashes, bounds).reshape(len(texts), BANDS, ROWS)
-    bands = np.zeros((len(texts), BANDS), U) + np.arange(BANDS, dtype=U)
+def whole_bands(minima: np.ndarray) -> np.ndarray:
+    """A number for each band of each text, from all bits of its MinHash values."""
+    minima = minima.reshape(len(minima), BANDS, ROWS)
+    bands = np.zeros((len(minima), BANDS), U) + np.arange(BANDS, dtype=U)
     for row in range(ROWS):
         bands = mix(bands * U(0x9E3779B97F4A7C15) + minima[:, :, row])
+    return bands
+
+
+def marks(texts: list[str | None], functions: Permutations, banded: Callable[[np.ndarray], np.ndarray] = whole_bands) -> list[pa.Array]:
+    """Columns of ``MARKS`` after the id, for each text."""
+    hashes, bounds = shingles(texts)
+    bands = banded(functions.minima(hashes, bounds))
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
@@ -64,10 +70,10 @@ def marks(texts: list[str | None], functions: Permutations) -> list[pa.Array]:
     return [pa.array(size.astype(np.int64)), *map(pa.array, sums), pa.array(samples), _lists(bands), _lists(bitmap)]
 
 
-def _mark_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark_batches(batches: Iterator[pa.RecordBatch], banded: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     functions = Permutations(BANDS * ROWS)
     for rows in by_size(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), *marks(rows["text"], functions)],
+        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), *marks(rows["text"], functions, banded)],
                                          ["id", "n_shingles", "set_a", "set_b", "n_samples", "bands", "bitmap"])
 
 
@@ -115,7 +121,8 @@ def _links_across(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": ids.min(axis=1, initial=np.iinfo(np.int64).max), "b": ids.max(axis=1, initial=np.iinfo(np.int64).min)})
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text: str = "text",
+                    banded: Callable[[np.ndarray], np.ndarray] = whole_bands) -> DataFrame:
     """(id, n_shingles, component_id, kept) of each document.
 
     Two documents are linked if they share ``percent`` of all their distinct
@@ -124,10 +131,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     five words are one shingle. Documents with a null or empty text, or without
     words, are linked with nothing and kept. Rows that repeat an id count as one
     document in links and each get a row. Rows with a null id take part through
-    equal texts only.
+    equal texts only. ``banded`` turns MinHash values into the numbers by which
+    texts meet, one for each band.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text"))
-    every = saved(docs.mapInArrow(_mark_batches, MARKS), "near-dedup")
+    every = saved(docs.mapInArrow(lambda batches: _mark_batches(batches, banded), MARKS), "near-dedup")
     owners = saved(every.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("owner")), "near-dedup")
     texts = every.join(owners, ["set_a", "set_b"]).where("id = owner").dropDuplicates(["id", "set_a", "set_b"])
     texts = saved(texts.select("id", "n_shingles", "n_samples", "bands", "bitmap"), "near-dedup")

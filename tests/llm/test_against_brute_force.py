@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from mercata.llm import decontamination, line_dedup, near_dedup, repeated_strings, sharding, url_filters
+from mercata.llm import decontamination, fingerprints, line_dedup, near_dedup, repeated_strings, sharding, url_filters
 from mercata.llm.common import ship
 from mercata.llm.jobs import URL_RULES
 from mercata.llm.sentencepiece import Pieces
@@ -52,6 +52,13 @@ def test_near_duplicates(spark, texts):
         i: (len(sets[i]), group[i], group[i] == i) for i in texts}
 
 
+def test_similar_documents_meet_behind_unlike_ones(spark):
+    ship(spark)
+    shared = " ".join(f"w{i}" for i in range(100))
+    docs = {i: shared + "".join(f" x{i}y{k}" for k in range(45 if i < 60 else 10)) for i in range(62)}
+    assert [tuple(r) for r in fingerprints.similar_documents(_frame(spark, docs)).collect()] == [(60, 61)]
+
+
 @pytest.mark.parametrize("spread", [20_000, 1])
 def test_repeated_strings(spark, texts, monkeypatch, spread):
     monkeypatch.setattr(repeated_strings, "SPREAD", spread)
