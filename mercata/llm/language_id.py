@@ -44,16 +44,17 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def fit(docs: DataFrame, sample: int = 4000, text: str = "text", label: str = "lang", id_col: str = "doc_id") -> Model:
-    """A model from about ``sample`` labelled documents, picked by a hash of their ids.
+    """A model from about ``sample`` documents of each label, or all if it has fewer, picked by a hash.
 
-    Rows without text or label teach nothing. Without any labelled row the model
-    knows no language.
+    So a language is learnt however rare it is among the others. Rows without
+    text or label teach nothing. Without any labelled row the model knows no
+    language.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    known = labelled.count()
-    share = min(1.0, sample / max(known, 1))
-    picked = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < share * (1 << 20)).select(
-        F.col(label).alias("label"), F.col(text).alias("text"))
+    labelled = labelled.select(F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(id_col, text).alias("hash"))
+    sizes = labelled.groupBy("label").agg((sample / F.count("*")).alias("share"))
+    picked = labelled.join(F.broadcast(sizes), "label").where(
+        F.pmod("hash", F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in by_size(batches):

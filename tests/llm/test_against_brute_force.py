@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from mercata.llm import decontamination, fingerprints, line_dedup, near_dedup, repeated_strings, sharding, url_filters
+from mercata.llm import decontamination, fingerprints, language_id, line_dedup, near_dedup, repeated_strings, sharding, url_filters
 from mercata.llm.common import ship
 from mercata.llm.jobs import URL_RULES
 from mercata.llm.sentencepiece import Pieces
@@ -141,6 +141,13 @@ def test_url_rules(spark):
         5: (None, "allow"), 6: (None, "allow"), 7: ("com/", "allow"), 8: (None, "allow")}
 
 
+def test_rare_language_is_learnt(spark):
+    ship(spark)
+    rows = [(i, "the common words", "en") for i in range(3000)] + [(-1, "sjaldgæf orð", "is")]  # made up
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert language_id.fit(docs, sample=10).languages == ["en", "is", language_id.UNKNOWN]
+
+
 def test_token_totals_take_each_batch_once(spark, scratch):
     counts = spark.createDataFrame([("a", "en", "v1", 1, 10, 3), ("a", "en", "v1", 1, 20, 5), (None, None, "v1", 1, 1, 1)],
                                    "source string, lang string, tokenizer string, n_documents bigint, n_chars bigint, n_tokens bigint")
