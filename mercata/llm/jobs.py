@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.llm import (
-    decontamination, fingerprints, language_id, line_dedup, near_dedup, repeated_strings, sentencepiece, sharding, token_counts, url_filters,
+    decontamination, fingerprints, language_id, line_dedup, markup, near_dedup, repeated_strings, sentencepiece, sharding, token_counts,
+    url_filters,
 )
-from mercata.llm.common import read
+from mercata.llm.common import read, saved
 from mercata.session import run_folder
 
 #: Hosts and paths to take or leave, whatever their addresses look like.
@@ -58,9 +59,17 @@ def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of each document, and whether it is certain enough to keep the document."""
-    docs = read(spark, folder, "documents")
-    return language_id.identify(docs, language_id.fit(docs))
+    """The language of each document and each web page, and whether it is certain enough to keep it.
+
+    A row has either a ``doc_id`` or a ``page_id``. Pages are judged by what both
+    tables teach about languages, and by their own hosts and declarations.
+    """
+    docs, pages = read(spark, folder, "documents"), saved(markup.read_pages(read(spark, folder, "pages")), "pages")
+    taught = docs.select("doc_id", "text", "lang").union(pages.select("page_id", "text", "lang"))
+    of_docs = language_id.identify(docs, language_id.fit(docs))
+    of_pages = language_id.identify(pages, language_id.fit(taught), "page_id", host="host")
+    found = of_docs.unionByName(of_pages, allowMissingColumns=True)
+    return found.select("doc_id", "language", "probability", "accepted", "page_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

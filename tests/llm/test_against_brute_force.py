@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from mercata.llm import decontamination, fingerprints, language_id, line_dedup, near_dedup, repeated_strings, sharding, url_filters
-from mercata.llm.common import ship
+from mercata.llm import decontamination, fingerprints, jobs, language_id, line_dedup, markup, near_dedup, repeated_strings, sharding, url_filters
+from mercata.llm.common import read, ship
 from mercata.llm.jobs import URL_RULES
 from mercata.llm.sentencepiece import Pieces
 from mercata.llm.suffixes import common_prefixes, suffix_array
@@ -148,6 +148,18 @@ def test_rare_language_is_learnt(spark):
     assert language_id.fit(docs, sample=10).languages == ["en", "is", language_id.UNKNOWN]
 
 
+def test_languages_of_pages(spark, data_dir):
+    page = '<!-- <p>no --><HTML class=x lang="en-GB"><script>var t="</p>"</script><nav>Menu</nav><p title="x">Fish &amp; chips</p>'  # made up
+    rows = spark.createDataFrame([(1, "https://me@M.Example.com:80/de/", page), (2, None, None)], "page_id bigint, url string, html string")
+    found = {r.page_id: ((r.text or "").split(), r.lang, r.host) for r in markup.read_pages(rows).collect()}
+    assert found == {1: (["Fish", "&", "chips"], "en", "m.example.com"), 2: ([], None, None)}
+    folder = os.path.join(data_dir, "sf0.001")
+    judged = jobs.document_languages(spark, folder).collect()
+    for name, column in (("documents", "doc_id"), ("pages", "page_id")):
+        ids = [r[column] for r in judged if r[column] is not None]
+        assert sorted(ids) == sorted(r[0] for r in read(spark, folder, name).select(column).collect())
+
+
 def test_token_totals_take_each_batch_once(spark, scratch):
     counts = spark.createDataFrame([("a", "en", "v1", 1, 10, 3), ("a", "en", "v1", 1, 20, 5), (None, None, "v1", 1, 1, 1)],
                                    "source string, lang string, tokenizer string, n_documents bigint, n_chars bigint, n_tokens bigint")
