@@ -1,8 +1,9 @@
 """Deal documents into shards of equal row counts that keep linked documents together.
 
 Documents with equal texts are linked. Each starts in a shard given by a hash of
-its id; then linked documents move, round by round, to the shard where most of
-their group is, as far as that shard has room. At the end every shard gives up
+its id. Large groups are packed first, into as few shards as hold them. Then each
+small group moves as a whole to the shard where most of it is; if that one has no
+room, it asks in the next round for the next fullest that has. At the end every shard gives up
 what it holds beyond its quota, documents without links first, to shards below
 theirs. Groups are counted by cell (a group's documents with one id hash), so a
 group of any size takes part as a bounded number of rows and can be split.
@@ -10,6 +11,8 @@ group of any size takes part as a bounded number of rows and can be split.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,21 +33,33 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> Dat
     )
 
 
-def _moved(cells: DataFrame, shards: int, quota: float, turn: int) -> DataFrame:
-    """One round: each cell goes to its group's fullest shard, with the chance that the shard has room for it."""
-    votes = cells.groupBy("text_hash", "shard").agg(F.sum("n").alias("n"))
-    wanted = votes.groupBy("text_hash").agg(
-        F.max_by("shard", F.struct("n", F.xxhash64("text_hash", "shard"))).alias("wanted"))
-    moves = cells.join(wanted, "text_hash")
-    leaving = F.col("shard") != F.col("wanted")
-    held = {r["shard"]: r for r in moves.groupBy("shard").agg(
-        F.sum("n").alias("n"), F.sum(F.when(leaving, F.col("n")).otherwise(0)).alias("out")).collect()}
-    asked = {r["wanted"]: r["n"] for r in moves.where(leaving).groupBy("wanted").agg(F.sum("n").alias("n")).collect()}
-    room = [max(0.0, quota - (held[s]["n"] - held[s]["out"] if s in held else 0)) for s in range(shards)]
-    chance = F.array(*[F.lit(min(1.0, room[s] / asked[s]) if s in asked else 1.0) for s in range(shards)])
-    draw = F.pmod(F.xxhash64("text_hash", "cell", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-    goes = leaving & (draw < F.element_at(chance, F.col("wanted") + 1))
-    return moves.select("text_hash", "cell", "n", F.when(goes, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
+def _packed(large: list[tuple[int, int]], room: list[int]) -> list[dict]:
+    """Pieces (text_hash, first, end, shard) of ``large`` groups, in as few shards as hold them; takes their rows from ``room``."""
+    pieces = []
+    for text_hash, copies in sorted(large, key=lambda group: (-group[1], group[0])):
+        at = 0
+        while at < copies:
+            shard = min(range(len(room)), key=lambda s: (room[s] < copies - at, room[s] if room[s] >= copies - at else -room[s]))
+            end = min(copies, at + room[shard])
+            pieces.append({"text_hash": text_hash, "first": at, "end": end, "shard": shard})
+            room[shard] -= end - at
+            at = end
+    return pieces
+
+
+def _moved(groups: DataFrame, room: list[int], turn: int) -> tuple[DataFrame, bool]:
+    """One round, and whether it refused a group: each that waits asks for its fullest shard with room, else for any with room."""
+    free = [s for s, n in enumerate(room) if n > 0] or list(range(len(room)))
+    liked = F.filter("votes", lambda vote: F.array_contains(F.array(*map(F.lit, free)), vote["shard"]))
+    other = F.element_at(F.array(*map(F.lit, free)), (F.pmod(F.xxhash64("text_hash", F.lit(turn)), F.lit(len(free))) + 1).cast("int"))
+    asking = groups.withColumn("shard", F.when(F.col("waits"), F.coalesce(F.get(liked, F.lit(0))["shard"], other)).otherwise(F.col("shard")))
+    asked = {r["shard"]: r["n"] for r in asking.where("waits").groupBy("shard").agg(F.sum("copies").alias("n")).collect()}
+    chance = F.array(*[F.lit(min(1.0, max(0, n) / asked.get(s, 1))) if s in asked else F.lit(1.0) for s, n in enumerate(room)])
+    draw = F.pmod(F.xxhash64("text_hash", F.lit("draw"), F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
+    refused = any(n > room[s] for s, n in asked.items())
+    for s, n in asked.items():
+        room[s] = max(0, room[s] - n)
+    return asking.withColumn("waits", F.col("waits") & (draw >= F.get(chance, F.col("shard")))), refused
 
 
 def _positions(rows: DataFrame, group: str, order: list[Column], bins: Column) -> DataFrame:
@@ -76,22 +91,40 @@ def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 3,
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(shards * CELLS_PER_SHARD)).cast("int")
     rows = rows.withColumn("cell", cell)
     groups = rows.groupBy("text_hash", "cell").agg(F.count("*").alias("n"))
-    linked = groups.groupBy("text_hash").agg(F.sum("n").alias("copies")).where("copies > 1").select("text_hash")
+    linked = groups.groupBy("text_hash").agg(F.sum("n").alias("copies")).where("copies > 1")
     cells = groups.join(linked, "text_hash").withColumn("shard", F.pmod("cell", F.lit(shards)))
-    cells = saved(cells, "sharding")
-    for turn in range(rounds):
-        cells = saved(_moved(cells, shards, total / shards, turn), "sharding")
+    cells = saved(cells.withColumn("large", F.col("copies") * (shards * CELLS_PER_SHARD) > total), "sharding")
 
-    placed = rows.join(cells.select("text_hash", "cell", F.col("shard").alias("near")), ["text_hash", "cell"], "left")
+    quotas = [total // shards + (s < total % shards) for s in range(shards)]
+    room = list(quotas)
+    large = cells.where("large").select("text_hash", "copies").distinct().collect()  # fewer than there are cells
+    pieces = docs.sparkSession.range(1).select(F.inline(F.from_json(
+        F.lit(json.dumps(_packed([tuple(g) for g in large], room))), "array<struct<text_hash:bigint,first:bigint,end:bigint,shard:int>>")))
+    before = Window.partitionBy("text_hash").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    parts = cells.where("large").select("text_hash", "cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("at"))
+    parts = parts.join(F.broadcast(pieces), "text_hash").where("first <= at and at < end").select("text_hash", "cell", "shard", F.lit(True).alias("large"))
+
+    votes = cells.where("not large").groupBy("text_hash", "copies", "shard").agg(F.sum("n").alias("n"))
+    votes = votes.groupBy("text_hash", "copies").agg(F.sort_array(F.collect_list(
+        F.struct("n", F.xxhash64("text_hash", "shard").alias("tie"), "shard")), asc=False).alias("votes"))
+    small = saved(votes.withColumns({"shard": F.get("votes", F.lit(0))["shard"], "waits": F.lit(True)}), "sharding")
+    for turn in range(rounds):
+        small, refused = _moved(small, room, turn)
+        small = saved(small, "sharding")
+        if not refused:
+            break
+    cells = parts.union(cells.where("not large").select("text_hash", "cell").join(
+        small.select("text_hash", "shard"), "text_hash").select("text_hash", "cell", "shard", F.lit(False)))
+
+    placed = rows.join(cells.select("text_hash", "cell", F.col("shard").alias("near"), "large"), ["text_hash", "cell"], "left")
     placed = placed.withColumn("shard", F.coalesce("near", F.pmod("cell", F.lit(shards))))
     alone = F.col("near").isNull().cast("int")
     bins = max(1, total // (shards * ROWS_PER_BIN))
-    where = F.pmod(F.xxhash64("text_hash", F.pmod("cell", F.lit(CELLS_PER_SHARD))), F.lit(bins))
+    where = F.pmod(F.xxhash64("text_hash", F.when(F.col("large"), F.pmod("cell", F.lit(CELLS_PER_SHARD)))), F.lit(bins))
     order = [F.col(c) for c in ("text_hash", "doc_id", "size", "text_crc32")]
     held = saved(_positions(placed, "shard", order, alone * bins + where), "sharding")
 
     counts = {r["shard"]: r["n"] for r in held.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    quotas = [total // shards + (s < total % shards) for s in range(shards)]
     quota = F.element_at(F.array(*map(F.lit, quotas)), F.col("shard") + 1)
     kept = held.where(F.col("position") < quota).select("doc_id", "size", "text_crc32", "shard", F.col("position").alias("slot"))
 

@@ -131,6 +131,16 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sorted(map(len, slots)) == [71] * 4 + [72] * 3 and all(s == list(range(len(s))) for s in slots)
 
 
+@pytest.mark.parametrize("size", [600, 12_000])
+def test_few_groups_of_copies_are_split(spark, size):
+    texts = {i: "hot" if i % 3 == 0 else f"text {i // 6}" if i % 2 else f"alone {i}" for i in range(size)}
+    texts |= {i: f"pair {i % (size // 12)}" for i in range(size) if texts[i].startswith("alone") and i % 4 == 0}
+    where = {}
+    for r in sharding.balanced_shards(_frame(spark, texts), 6).collect():
+        where.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(where.pop("hot")) <= 3 and sum(len(shards) > 1 for shards in where.values()) <= 6
+
+
 def test_url_rules(spark):
     ship(spark)
     urls = {1: "http://WWW.Example.com/en/x?q#f", 2: "https://m.example.com/en/", 3: "http://a.net/es/1", 4: "http://casino-win.org", 5: None,
