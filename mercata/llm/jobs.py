@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.llm import (
-    decontamination, fingerprints, language_id, line_dedup, markup, near_dedup, repeated_strings, sentencepiece, sharding, token_counts,
+    decontamination, fingerprints, language_id, line_dedup, main_text, markup, near_dedup, repeated_strings, sentencepiece, sharding, token_counts,
     url_filters,
 )
 from mercata.llm.common import read, saved
@@ -104,3 +104,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.balanced_shards(read(spark, folder, "documents"), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int"),
                          F.col("slot").cast("bigint"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_text.main_text(read(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
