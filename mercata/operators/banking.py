@@ -308,3 +308,27 @@ def cohort_balances(txns: DataFrame, offsets: tuple[int, ...] = (1, 3, 6)) -> Da
         aggs.append(exact_ratio(F.sum(F.when(at_k, F.col("closing_balance"))), F.count_if(at_k), 2,
                                 "decimal(38,0)").alias(f"avg_balance_{k}"))
     return rows.groupBy(F.trunc("cohort_end", "month").alias("cohort_month")).agg(*aggs)
+
+
+def overdraft_spells(txns: DataFrame) -> DataFrame:
+    """Each unbroken run of days on which a customer's end-of-day balance was below zero.
+
+    A balance holds from one day with transactions to the day before the next, so
+    runs are found over these intervals and no row is made for each day. Days are
+    netted first: a customer with millions of transactions has one row a day. A
+    run that lasts to the latest date of the table has no ``end_date``.
+    """
+    daily = txns.where(F.col("txn_date").isNotNull()).groupBy("customer_id", "txn_date").agg(
+        F.sum(F.coalesce(signed_amount(), F.lit(0))).alias("net"))
+    w = Window.partitionBy("customer_id").orderBy("txn_date")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = daily.select("customer_id", "txn_date", F.lead("txn_date").over(w).alias("next_date"), F.sum("net").over(upto).alias("balance"))
+    # intervals below zero with none at or above zero in between share this count
+    runs = spans.withColumn("run", F.count_if(F.col("balance") >= 0).over(upto)).where(F.col("balance") < 0)
+    spells = runs.groupBy("customer_id", "run").agg(
+        F.min("txn_date").alias("start_date"), F.max_by("next_date", "txn_date").alias("next_date"),
+        F.min("balance").cast("bigint").alias("lowest_balance"))
+    after_last = F.date_add(txns.select(F.max("txn_date")).scalar(), 1)
+    return spells.select(
+        "customer_id", "start_date", F.date_sub("next_date", 1).alias("end_date"),
+        F.datediff(F.coalesce("next_date", after_last), "start_date").cast("bigint").alias("days"), "lowest_balance")

@@ -298,3 +298,54 @@ def weekly_sales_yoy(clean: DataFrame) -> DataFrame:
         prev["prev_year_sales"].cast("bigint").alias("prev_year_sales"))
     return out.withColumn("yoy_change_percentage",
                           exact_percent(F.col("sales") - F.col("prev_year_sales"), "prev_year_sales"))
+
+
+# ---- expected sales ----------------------------------------------------------------
+
+FORECAST_DAYS = 84
+YEAR_DAYS = 364  # 52 weeks: the same weekday
+SEASON_DAYS = 28
+LEVEL_DAYS = 182
+
+
+def _median(values: Column) -> Column:
+    """The middle of an array of numbers; NULL for an empty one."""
+    ranked, n = F.array_sort(values), F.size(values)
+    middle = (F.get(ranked, F.floor((n - 1) / 2).cast("int")) + F.get(ranked, F.floor(n / 2).cast("int"))) / 2
+    return F.when(n > 0, middle)
+
+
+def expected_sales_after_change(clean: DataFrame, pivot: dt.date = PIVOTS[-1], days: int = FORECAST_DAYS) -> DataFrame:
+    """What each region and platform would have sold in the weeks after ``pivot``, learnt from the weeks before it.
+
+    The forecast is the mean of two medians: of the weeks around the same date in
+    the two years before (the season), and of the last half year (the level).
+    Medians keep single outstanding weeks from moving it. Where one of the two has
+    no weeks the other stands alone; without any history nothing is expected.
+
+    Sales are summed by week first, so each pair has one row with at most one
+    entry for each week, and its forecasts are made in place.
+    """
+    weekly = clean.groupBy("region", "platform", "week_date").agg(F.coalesce(F.sum("sales"), F.lit(0)).cast("bigint").alias("sales"))
+    week = F.when(F.col("week_date").isNotNull(), F.struct("week_date", "sales"))
+    pairs = weekly.groupBy("region", "platform").agg(F.map_from_entries(F.collect_list(week)).alias("sold"))
+    weeks = weekly.select(F.array_sort(F.collect_set("week_date"))).scalar()
+    change = F.lit(pivot)
+
+    known = pairs.withColumn("weeks", weeks).withColumns({
+        "before": F.filter("weeks", lambda w: w < change),
+        "week_date": F.explode(F.filter("weeks", lambda w: (w > change) & (w <= F.date_add(change, days)))),
+    })
+
+    def sales(chosen: Column) -> Column:
+        return F.transform(chosen, lambda w: F.coalesce(F.element_at("sold", w), F.lit(0)))
+
+    def in_season(w: Column) -> Column:
+        ago = [F.abs(F.datediff(F.date_sub("week_date", years * YEAR_DAYS), w)) <= SEASON_DAYS for years in (1, 2)]
+        return ago[0] | ago[1]
+
+    season = _median(sales(F.filter("before", in_season)))
+    level = _median(sales(F.filter("before", lambda w: w >= F.date_sub(change, LEVEL_DAYS))))
+    expected = (F.coalesce(season, level, F.lit(0)) + F.coalesce(level, season, F.lit(0))) / 2
+    return known.select("region", "platform", "week_date", F.coalesce(F.element_at("sold", F.col("week_date")), F.lit(0)).alias("actual_sales"),
+                        F.greatest(expected, F.lit(0)).cast("double").alias("expected_sales"))

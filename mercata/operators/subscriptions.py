@@ -453,3 +453,83 @@ def trial_conversion_by_month(subs: DataFrame) -> DataFrame:
         "trial_month", "next_plan", catalogue_name("next_plan").alias("next_plan_name"),
         F.col("trials").cast("bigint").alias("trials"), "moves",
         exact_percent("moves", "trials").alias("percentage"))
+
+
+def recurring_revenue_movement(subs: DataFrame) -> DataFrame:
+    """Per month, what changed the monthly value of all subscriptions: new, returning, upgraded, downgraded and lost.
+
+    A customer's value can change only in months with an event, so each customer
+    has one row for each of these months; the months in between follow from sums
+    over time. Annual plans count a twelfth of their price each month.
+    """
+    price = F.coalesce("price", F.lit(0)).cast("decimal(20,2)")
+    value = F.when(F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY), price).when(
+        F.col("plan_id") == PRO_ANNUAL, F.round(price / 12, 2)).otherwise(0).cast("decimal(20,2)")
+    prices = subs.groupBy("plan_id").agg(F.max("price").alias("price"))
+    month_ends = subs.groupBy("customer_id", F.trunc("start_date", "month").alias("month_start")).agg(
+        F.max(F.struct("start_date", "plan_id")).alias("last")).select("customer_id", "month_start", F.col("last.plan_id").alias("plan_id"))
+    values = month_ends.join(prices, "plan_id", "left").select("customer_id", "month_start", value.alias("value"))
+
+    w = Window.partitionBy("customer_id").orderBy("month_start")
+    before = F.coalesce(F.lag("value").over(w), F.lit(0))
+    paid_before = F.coalesce(F.max("value").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) > 0
+    change = values.select("month_start", "value", before.alias("before"), paid_before.alias("paid_before"))
+    by = F.col("value") - F.col("before")
+    started, ended = (F.col("before") == 0) & (by > 0), (F.col("value") == 0) & (by < 0)
+    kinds = {
+        "new_revenue": F.when(started & ~F.col("paid_before"), by), "returning": F.when(started & F.col("paid_before"), by),
+        "upgraded": F.when(~started & (by > 0), by), "downgraded": F.when(~ended & (by < 0), -by), "lost": F.when(ended, -by),
+    }
+    moved = change.groupBy("month_start").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(20,2)").alias(k) for k, c in kinds.items()])
+
+    # one row for each calendar month from here on
+    months = subs.agg(F.trunc(F.min("start_date"), "month").alias("first"), F.trunc(F.max("start_date"), "month").alias("last")).select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    rows = months.join(moved, "month_start", "left").na.fill(0, list(kinds))
+    net = F.col("new_revenue") + F.col("returning") + F.col("upgraded") - F.col("downgraded") - F.col("lost")
+    closing = F.sum(net).over(Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return rows.withColumn("closing", closing).select(
+        "month_start", (F.col("closing") - net).cast("decimal(20,2)").alias("opening"), *kinds, F.col("closing").cast("decimal(20,2)"))
+
+
+def customer_cohort_retention(subs: DataFrame, months: tuple[int, ...] = (1, 3, 6)) -> DataFrame:
+    """Percent of each month's trial customers on a paid plan so many months after their own trial began.
+
+    All check dates of a customer are answered in one pass over their events. A
+    share is NULL while the month that it looks at has not ended in the log.
+    """
+    keys = subs.select(*EVENT_KEY).distinct()
+    trial = F.min(F.when(F.col("plan_id") == TRIAL, F.col("start_date"))).over(Window.partitionBy("customer_id"))
+    events = keys.withColumn("trial_start", trial).where(F.col("trial_start").isNotNull())
+    plans = [F.max(F.when(F.col("start_date") <= F.add_months("trial_start", n), F.struct("start_date", "plan_id"))).alias(f"at_{n}")
+             for n in months]
+    customers = events.groupBy("customer_id").agg(F.trunc(F.first("trial_start"), "month").alias("cohort_month"), *plans)
+    paying = [F.count_if(F.col(f"at_{n}.plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)).alias(f"paying_{n}") for n in months]
+    latest = subs.select(F.max("start_date")).scalar()
+    cohorts = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("trial_customers"), *paying)
+    return cohorts.select("cohort_month", "trial_customers", *[
+        F.when(F.last_day(F.add_months("cohort_month", n)) <= latest, exact_percent(f"paying_{n}", "trial_customers")).alias(f"retained_pct_{n}")
+        for n in months])
+
+
+def plan_survival(subs: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate per paid plan: the share of periods that last longer than so many days.
+
+    A period runs from an event to the customer's next one. Periods that are
+    still open at the latest date of the log count as at risk up to their length
+    so far, which a mean over closed periods would leave out. One row for each
+    length at which a period ended.
+    """
+    latest = subs.select(F.max("start_date")).scalar()
+    w = Window.partitionBy("customer_id").orderBy(*ORDER)
+    periods = subs.select(*EVENT_KEY).distinct().withColumn("next_start", F.lead("start_date").over(w)).where(
+        F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL))
+    lengths = periods.groupBy("plan_id", F.datediff(F.coalesce("next_start", latest), "start_date").alias("days")).agg(
+        F.count("next_start").alias("ended"), F.count_if(F.col("next_start").isNull()).alias("still_open"))
+    # at most one row for each plan and number of days
+    by_days = Window.partitionBy("plan_id").orderBy("days")
+    at_risk = lengths.withColumn("at_risk", F.sum(F.col("ended") + F.col("still_open")).over(
+        by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    lasting = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return at_risk.withColumn("survival", lasting).where("ended > 0").select(
+        "plan_id", catalogue_name().alias("plan_name"), "days", "at_risk", "ended", "survival")

@@ -327,3 +327,25 @@ SELECT cohort_month, customers,
   CASE WHEN n6 > 0 THEN (sign(s6) * ((200 * abs(s6) + n6) // (2 * n6)) / 100.0)::DOUBLE END AS avg_balance_6
 FROM a
 """
+
+
+def overdraft_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which a customer's balance stayed below zero, with its length and lowest point."""
+    return ops.overdraft_spells(_txns(spark, folder))
+
+
+OVERDRAFT_SPELLS_SQL = """
+WITH daily AS (
+  SELECT customer_id, txn_date AS d,
+         sum(coalesce(CASE WHEN txn_type = 'deposit' THEN txn_amount ELSE -txn_amount END, 0))::HUGEINT AS net
+  FROM customer_transactions GROUP BY 1, 2),
+last AS (SELECT max(txn_date) AS last_day FROM customer_transactions),
+grid AS (SELECT customer_id, unnest(generate_series(min(d), max(last_day), INTERVAL 1 DAY))::DATE AS d
+         FROM daily, last GROUP BY customer_id),
+days AS (SELECT customer_id, d, sum(coalesce(net, 0)) OVER (PARTITION BY customer_id ORDER BY d) AS b
+         FROM grid LEFT JOIN daily USING (customer_id, d)),
+below AS (SELECT *, d - row_number() OVER (PARTITION BY customer_id ORDER BY d)::INTEGER AS island FROM days WHERE b < 0)
+SELECT customer_id, min(d) AS start_date, CASE WHEN max(d) < max(last_day) THEN max(d) END AS end_date, count(*) AS days,
+       min(b)::BIGINT AS lowest_balance
+FROM below, last GROUP BY customer_id, island
+"""

@@ -276,3 +276,8 @@ SELECT w.region, w.platform, w.iso_year, w.week_number, w.sales::BIGINT AS sales
 FROM w LEFT JOIN w p ON p.region IS NOT DISTINCT FROM w.region AND p.platform IS NOT DISTINCT FROM w.platform
   AND p.week_number = w.week_number AND p.iso_year = w.iso_year - 1
 """
+
+
+def expected_sales_after_change(spark: SparkSession, folder: str) -> DataFrame:
+    """What earlier sales let expect for the 12 weeks after 15 June 2020, beside actual sales."""
+    return ops.expected_sales_after_change(_clean(spark, folder))
