@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercata.functions.cleaning import (
-    cancellation_code, distance_km, duration_mins, is_present, minute_field, missing_to_null,
+    CANCELLATION_CODES, cancellation_code, distance_km, duration_mins, is_present, minute_field, missing_to_null,
     pickup_timestamp, tokens, trimmed_tokens, whole_minutes,
 )
 from mercata.functions.numeric import exact_quotient, exact_ratio
@@ -46,18 +46,22 @@ def _fee(distance: str = "distance_km") -> Column:
 
 # ---- cleaning ----------------------------------------------------------------------
 
-def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
-    """Numeric distance (km) and duration (minutes) and coded cancellations ('rc', 'cc', NULL)."""
+def clean_deliveries(runner_orders: DataFrame, codes: dict[str, str] = CANCELLATION_CODES) -> DataFrame:
+    """Numeric distance (km) and duration (minutes) and coded cancellations ('rc', 'cc', NULL).
+
+    ``codes`` maps the texts that mean a cancellation to their codes; any other text means delivered.
+    """
     return runner_orders.select(
         "order_id", "runner_id", "pickup_time",
         distance_km("distance").alias("distance_km"),
         duration_mins("duration").alias("duration_mins"),
-        cancellation_code("cancellation").alias("cancellation"))
+        cancellation_code("cancellation", codes).alias("cancellation"))
 
 
 def delivered(runner_orders: DataFrame) -> DataFrame:
-    """Cleaned dispatch rows of delivered orders."""
-    return clean_deliveries(runner_orders).where(F.col("cancellation").isNull())
+    """Cleaned dispatch rows of delivered orders, from raw dispatch rows or from cleaned ones."""
+    cleaned = runner_orders if "distance_km" in runner_orders.columns else clean_deliveries(runner_orders)
+    return cleaned.where(F.col("cancellation").isNull())
 
 
 def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
@@ -561,3 +565,20 @@ def runner_rating_distribution(runner_orders: DataFrame, ratings: DataFrame) ->
     rated = per_order.join(delivered(runner_orders).select("order_id", "runner_id"), "order_id")
     cols = [f"rating_{v}" for v in range(1, 6)] + ["invalid"]
     return rated.groupBy("runner_id").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+
+
+def courier_shifts(runner_orders: DataFrame, gap: str = "2 hours", late: str = "1 day") -> DataFrame:
+    """Each courier's shifts: runs of pickups with no more than ``gap`` from one to the next.
+
+    Works on a stream of dispatch rows as well. There a pickup that arrives up to
+    ``late`` after younger ones still joins its shift, or joins two shifts by
+    closing the gap between them, and a shift is complete after that time.
+    """
+    pickups = delivered(runner_orders).withColumn("pickup", pickup_timestamp("pickup_time")).where(F.col("pickup").isNotNull())
+    # the wall clock read as UTC: watermarks need an instant, and days keep 24 hours in every session time zone
+    since_epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("pickup"))
+    pickups = pickups.withColumn("instant", F.timestamp_seconds(since_epoch)).withWatermark("instant", late)
+    shifts = pickups.groupBy("runner_id", F.session_window("instant", gap)).agg(
+        F.min("pickup").alias("first_pickup"), F.max("pickup").alias("last_pickup"), F.count(F.lit(1)).alias("pickups"),
+        F.sum("distance_km").cast("decimal(22,3)").alias("distance_km"))
+    return shifts.drop("session_window")

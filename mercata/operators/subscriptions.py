@@ -237,6 +237,27 @@ def approx_monthly_customers(subs: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
 
 
+# Up to 2^14 customers of a month are counted exactly; beyond that the standard error is 0.8 %.
+SKETCH_SIZE = 14
+SKETCH_SCHEMA = "month_start date, customers binary"
+
+
+def customer_sketches(subs: DataFrame) -> DataFrame:
+    """One small sketch for each month of a batch of events, from which its distinct customers can be estimated."""
+    return subs.where(F.col("start_date").isNotNull()).groupBy(F.trunc("start_date", "month").alias("month_start")).agg(
+        F.theta_sketch_agg("customer_id", F.lit(SKETCH_SIZE)).alias("customers"))
+
+
+def customers_of_sketches(sketches: DataFrame) -> DataFrame:
+    """Distinct customers per month over all batches whose sketches are given.
+
+    The estimate does not depend on how the events were split into batches, nor
+    on the order of these: merged sketches keep the same smallest hashes.
+    """
+    return sketches.groupBy("month_start").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("customers", F.lit(SKETCH_SIZE))).cast("bigint").alias("approx_customers"))
+
+
 def journey_descriptions(subs: DataFrame) -> DataFrame:
     """A one-paragraph English description of each customer's journey.
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.operators import delivery as ops
-from mercata.plans.common import warehouse
+from mercata.operators import delivery_quality as quality
+from mercata.plans.common import source_state, warehouse
 from mercata.sources import read_table
 
 
@@ -19,7 +22,9 @@ def _recipes(spark, folder) -> DataFrame:
 
 
 def _lines(spark, folder) -> DataFrame:
-    return ops.clean_order_lines(_t(spark, folder, "customer_orders"))
+    """The stored numbered lines; they are made first where the raw orders have changed since, or were never stored."""
+    stored = warehouse(spark, folder).read_tag("lines", source_state(spark, folder, "customer_orders"))
+    return clean_order_lines(spark, folder) if stored is None else stored
 
 
 # ---- DuckDB statements of the cleaning rules ------------------------------------------
@@ -86,9 +91,9 @@ SELECT order_id, runner_id, pickup_time, distance_km, duration_mins, cancellatio
 
 def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with missing modifiers as NULL and a record_id numbering them 1..n."""
-    store = warehouse(spark, folder)
-    store.write("lines", _lines(spark, folder))
-    return store.read("lines")
+    store, state = warehouse(spark, folder), source_state(spark, folder, "customer_orders")
+    store.write("lines", ops.clean_order_lines(_t(spark, folder, "customer_orders")), tag=state)
+    return store.read_tag("lines", state)
 
 
 CLEAN_ORDER_LINES_SQL = f"WITH {_LINES} SELECT * FROM lines"
@@ -136,10 +141,9 @@ def refresh_delivery_tables(spark: SparkSession, folder: str) -> DataFrame:
     is published as a new committed version: a rerun replaces, never appends.
     """
     store = warehouse(spark, folder)
-    store.write("deliveries", ops.clean_deliveries(_t(spark, folder, "runner_orders")))
-    store.write("lines", _lines(spark, folder))
-    lines = store.read("lines")
-    store.write("recipes", _recipes(spark, folder))
+    clean_deliveries(spark, folder)
+    lines = clean_order_lines(spark, folder)
+    recipe_components(spark, folder)
     store.write("extras", ops.explode_extras(lines))
     store.write("exclusions", ops.explode_exclusions(lines))
     names = ["deliveries", "lines", "recipes", "extras", "exclusions"]
@@ -698,3 +702,102 @@ SELECT d.runner_id,
   count(*) FILTER (WHERE g.rating IS NULL OR g.rating NOT BETWEEN 1 AND 5) AS invalid
 FROM ratings g JOIN delivered d USING (order_id) GROUP BY d.runner_id
 """
+
+
+# ---- published reports ------------------------------------------------------------------
+
+# Reports and the columns that hold their key and their figure; None where the report is one figure.
+PUBLISHED = {
+    "deliveries_by_runner": ("runner_id", "orders_delivered"),
+    "delivered_by_product": ("pizza_id", "pizza_num_delivered"),
+    "volume_by_hour": ("hour_of_day", "pizzas_ordered"),
+    "volume_by_weekday": ("day_of_week", "pizzas_ordered"),
+    "ingredient_usage_net": ("topping_id", "total_quantity"),
+    "revenue_with_extras": (None, "total_earning"),
+}
+
+
+def publish_delivery_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and store the delivery tables once, publish the standard reports from them, and list all their figures.
+
+    The reports read stored tables only, and each is stored under its own name. A
+    run publishes new versions, so running again replaces tables, and a run that
+    stopped half-way leaves the previous ones readable.
+    """
+    store = warehouse(spark, folder)
+    deliveries, lines, recipes = clean_deliveries(spark, folder), clean_order_lines(spark, folder), recipe_components(spark, folder)
+    for lookup in ("pizza_recipes", "pizza_toppings"):
+        store.write(lookup, _t(spark, folder, lookup))
+    pizzas, toppings = store.read("pizza_recipes"), store.read("pizza_toppings")
+    reports = {
+        "deliveries_by_runner": ops.deliveries_by_runner(deliveries),
+        "delivered_by_product": ops.delivered_by_product(lines, deliveries, pizzas),
+        "volume_by_hour": ops.volume_by_hour(lines),
+        "volume_by_weekday": ops.volume_by_weekday(lines),
+        "ingredient_usage_net": ops.ingredient_usage_net(lines, deliveries, pizzas, recipes, toppings),
+        "revenue_with_extras": ops.revenue_with_extras(lines, deliveries),
+    }
+    figures = []
+    for name, report in reports.items():
+        store.write(name, report)
+        key, value = PUBLISHED[name]
+        item = F.col(key).cast("string") if key else F.lit("all")
+        figures.append(store.read(name).select(F.lit(name).alias("report"), item.alias("item"), F.col(value).cast("bigint").alias("value")))
+    return reduce(DataFrame.unionByName, figures)
+
+
+PUBLISH_DELIVERY_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, {f'{key}::VARCHAR' if key else repr('all')} AS item, {value}::BIGINT AS value FROM ({globals()[f'{name.upper()}_SQL']})"
+    for name, (key, value) in PUBLISHED.items())
+
+
+def delivery_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold the raw delivery tables against each other, set failing rows aside, and count them by check.
+
+    The failing rows of each raw table are stored as ``quarantine_<table>``, with
+    the names of all checks that they fail.
+    """
+    names = ("customer_orders", "runner_orders", "runners", "ratings", "pizza_recipes", "pizza_toppings")
+    raw = {name: _t(spark, folder, name) for name in names}
+    store = warehouse(spark, folder)
+    counts = []
+    for name, failing in quality.failing_rows(**raw).items():
+        store.write(f"quarantine_{name}", failing)
+        counts.append(quality.counted(store.read(f"quarantine_{name}"), raw[name], quality.CHECKS[name]))
+    return reduce(DataFrame.unionByName, counts)
+
+
+_CHECKS_SQL = {
+    ("customer_orders", "line_without_dispatch"): "order_id IS NULL OR order_id NOT IN (SELECT order_id FROM runner_orders WHERE order_id IS NOT NULL)",
+    ("customer_orders", "unknown_pizza"): "pizza_id IS NULL OR pizza_id NOT IN (SELECT pizza_id FROM pizza_recipes WHERE pizza_id IS NOT NULL)",
+    ("customer_orders", "unknown_topping"): """EXISTS (
+      SELECT 1 FROM (SELECT trim(unnest(string_split(concat_ws(',', CASE WHEN t.exclusions NOT IN ('', 'null', 'NaN') THEN t.exclusions END,
+                                                                    CASE WHEN t.extras NOT IN ('', 'null', 'NaN') THEN t.extras END), ','))) AS token)
+      WHERE (t.exclusions NOT IN ('', 'null', 'NaN') OR t.extras NOT IN ('', 'null', 'NaN'))
+        AND token NOT IN (SELECT topping_id::VARCHAR FROM pizza_toppings))""",
+    ("runner_orders", "dispatch_without_lines"): "order_id IS NULL OR order_id NOT IN (SELECT order_id FROM customer_orders WHERE order_id IS NOT NULL)",
+    ("runner_orders", "unknown_runner"): "runner_id IS NULL OR runner_id NOT IN (SELECT runner_id FROM runners WHERE runner_id IS NOT NULL)",
+    ("deliveries", "unreadable_delivery"): "cancellation IS NULL AND (distance_km IS NULL OR duration_mins IS NULL OR pickup_ts IS NULL)",
+    ("ratings", "invalid_rating"): "rating IS NULL OR rating NOT BETWEEN 1 AND 5",
+    ("ratings", "repeated_rating"): "order_id IN (SELECT order_id FROM ratings GROUP BY order_id HAVING count(*) > 1)",
+    ("ratings", "rating_without_delivery"): "order_id IS NULL OR order_id NOT IN (SELECT order_id FROM delivered WHERE order_id IS NOT NULL)",
+}
+DELIVERY_DATA_QUALITY_SQL = f"WITH {_DELIVERIES} " + " UNION ALL ".join(
+    f"SELECT '{check}' AS check_name, count(*) FILTER (WHERE {rule}) AS failing_rows, count(*) AS total_rows FROM {table} t"
+    for (table, check), rule in _CHECKS_SQL.items())
+
+
+def courier_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each courier worked: pickups up to two hours apart belong to one shift."""
+    return ops.courier_shifts(_t(spark, folder, "runner_orders"))
+
+
+COURIER_SHIFTS_SQL = f"""WITH {_DELIVERIES},
+p AS (SELECT runner_id, pickup_ts, distance_km FROM delivered WHERE pickup_ts IS NOT NULL),
+s AS (SELECT *, coalesce(pickup_ts > lag(pickup_ts) OVER w + INTERVAL 2 HOUR, true) AS starts
+      FROM p WINDOW w AS (PARTITION BY runner_id ORDER BY pickup_ts)),
+n AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY runner_id ORDER BY pickup_ts) AS shift FROM s)
+SELECT runner_id, min(pickup_ts) AS first_pickup, max(pickup_ts) AS last_pickup, count(*) AS pickups,
+       sum(distance_km)::DECIMAL(22,3) AS distance_km
+FROM n GROUP BY runner_id, shift
+"""

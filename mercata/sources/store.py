@@ -58,6 +58,14 @@ class TableStore:
         return any(self._committed(f"{base}/{v}") for v in self._children(base)
                    if v.startswith("v-") and v.endswith(f"{_TAG_SEP}{tag}"))
 
+    def read_tag(self, name: str, tag: str) -> DataFrame | None:
+        """The newest committed version of ``name`` that carries ``tag``; None if there is none."""
+        base = f"{self.root}/{name}"
+        for v in reversed([c for c in self._children(base) if c.startswith("v-") and c.endswith(f"{_TAG_SEP}{tag}")]):
+            if self._committed(f"{base}/{v}"):
+                return self.spark.read.parquet(f"{base}/{v}")
+        return None
+
     def exists(self, name: str) -> bool:
         try:
             self.path(name)
