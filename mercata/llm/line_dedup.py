@@ -1,18 +1,17 @@
 """Delete runs of lines that occur earlier in a corpus, with Spark's own functions only.
 
-Of every three neighbouring lines, and of every two that are long together, the
-one with the smallest hash is a fingerprint, and so is every long line: a repeated
-run of three lines, or a repeated run of two or one that is long, always has a fingerprint in common with its first
-occurrence. Where a fingerprint occurs again, the match is extended to the lines
-on both sides: each group of lines that the fingerprint stands for is looked up
-among those of its other positions. A hot fingerprint is never joined with all
-its positions, only with the first of each group.
+Winnowing chooses the fingerprints: of every three neighbouring lines, and of
+every two that are long together, the one with the smallest hash, and every long
+line. A repeated run therefore always shares a fingerprint with its first
+occurrence. Each chosen line is stored once, with the runs around it that it was
+chosen for. Most of them occur nowhere else and are left out at once; where a
+fingerprint occurs again, the match is extended to the lines on both sides by
+comparing these runs. A hot fingerprint is never joined with all its positions,
+only with the first of each run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from mercata.llm.common import saved
 
 WINDOW = 3  # lines
 LONG = 200  # characters from which a line, or two in a row, are a run of their own
+LETTERS = 20  # letters and digits that a run has at least: blank lines, braces and rules repeat in any text
 
 
 def _lines(text: Column) -> Column:
@@ -30,27 +30,40 @@ def _row(id_col: str, text: str) -> Column:
     return F.xxhash64(F.col(id_col), F.lit("/"), F.col(text))
 
 
-def _runs(docs: DataFrame, id_col: str, text: str, window: int, long: int) -> DataFrame:
-    """(id, row, fingerprint, run, at, size): the groups of lines that can be found again, by their fingerprint."""
-    lines = F.transform(_lines(F.col(text)), lambda line: F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("length")))
-    rows = docs.where(F.col(text) != "").select(F.col(id_col).alias("id"), _row(id_col, text).alias("row"), lines.alias("lines"))
-    hashes = F.transform("lines", lambda line: line["hash"])
+def _fingerprints(docs: DataFrame, id_col: str, text: str, window: int, long: int, letters: int) -> DataFrame:
+    """(id, row, fingerprint, runs): the chosen lines, each with the runs (run, at, size) that it stands for."""
+    def described(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.length(line).alias("length"),
+                        F.length(F.regexp_replace(line, r"[^\p{L}\p{N}]+", "")).alias("letters"))
+
+    def total(part: Column, field: str) -> Column:
+        return F.aggregate(part, F.lit(0), lambda sum_, line: sum_ + line[field])
+
+    def run(at: Column, size: int, least: int) -> Column:
+        """The run of ``size`` lines from ``at``, with the place of its smallest hash; null where it does not count."""
+        part = F.slice("lines", at + 1, size)
+        hashes = F.transform(part, lambda line: line["hash"])
+        counts = (at + size <= F.size("lines")) & (total(part, "letters") >= letters)
+        if least:
+            counts &= total(part, "length") >= least
+        chosen = at + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+        return F.when(counts, F.struct(F.xxhash64(hashes).alias("run"), at.alias("at"), F.lit(size).alias("size"), chosen.alias("chosen")))
 
-    def groups(size: int, fits: Callable[[Column], Column] = lambda at: F.lit(True)) -> Column:
-        def group(at: Column) -> Column:
-            part = F.slice("hashes", at + 1, size)
-            return F.struct(F.array_min(part).alias("fingerprint"), F.xxhash64(part).alias("run"), at.alias("at"), F.lit(size).alias("size"))
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    rows = docs.where(F.col(text) != "").select(
+        F.col(id_col).alias("id"), _row(id_col, text).alias("row"), F.transform(_lines(F.col(text)), described).alias("lines"))
+    runs = rows.withColumn("runs", F.transform(places, lambda at: F.array_compact(F.array(
+        run(at, window, 0), run(at, 2, long), run(at, 1, long)))))
 
-        last = F.size("lines") - size
-        places = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), fits)
-        return F.when(last >= 0, F.transform(places, group)).otherwise(F.array())
+    def chosen_for(at: Column) -> Column:
+        """Runs that start up to a window before a line, and of which it has the smallest hash."""
+        first = F.greatest(at - window + 1, F.lit(0))
+        near = F.flatten(F.slice("runs", first + 1, at - first + 1))
+        mine = F.transform(F.filter(near, lambda r: r["chosen"] == at), lambda r: r.dropFields("chosen"))
+        return F.struct(F.get("lines", at)["hash"].alias("fingerprint"), mine.alias("runs"))
 
-    pairs = groups(2, lambda at: F.get("lines", at)["length"] + F.get("lines", at + 1)["length"] >= long)
-    alone = F.filter(F.transform("lines", lambda line, at: F.struct(
-        line["hash"].alias("fingerprint"), F.when(line["length"] >= long, line["hash"]).alias("run"), at.alias("at"), F.lit(1).alias("size"))),
-        lambda line: line["run"].isNotNull())
-    found = rows.withColumn("hashes", hashes).select("id", "row", F.explode(F.concat(groups(window), pairs, alone)).alias("found"))
-    return found.select("id", "row", "found.*")
+    chosen = F.filter(F.transform(places, chosen_for), lambda line: F.size(line["runs"]) > 0)
+    return runs.select("id", "row", F.explode(chosen).alias("found")).select("id", "row", "found.*")
 
 
 def _joined(spans: Column) -> Column:
@@ -63,20 +76,24 @@ def _joined(spans: Column) -> Column:
     return F.aggregate(spans, F.array().cast("array<struct<at:int,end:int>>"), add)
 
 
-def without_repeated_runs(docs: DataFrame, window: int = WINDOW, long: int = LONG,
+def without_repeated_runs(docs: DataFrame, window: int = WINDOW, long: int = LONG, letters: int = LETTERS,
                           id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``text`` cut and ``removed``, the spans of deleted lines: from ``at`` to before ``end``.
 
     A line is deleted if it belongs to ``window`` lines in a row, or is one of
     ``long`` characters or more, or of two in a row that have as many together,
     that occur earlier: in a document with a smaller
-    id, or further up in the same one. Repeats are judged on the texts as given.
+    id, or further up in the same one. Runs with fewer than ``letters`` letters
+    and digits do not count. Repeats are judged on the texts as given.
     Where a repeat overlaps its first occurrence, only the beginning of that
     stays. Null ids come first, documents with one id in the order of a hash;
     rows that repeat both id and text count as one document. Null and empty texts
     stay as they are.
     """
-    runs = saved(_runs(docs, id_col, text, window, long), "line-dedup")
+    lines = saved(_fingerprints(docs, id_col, text, window, long, letters), "line-dedup")
+    repeated = lines.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    runs = lines.join(repeated, "fingerprint", "left_semi").select("id", "row", "fingerprint", F.inline("runs"))
+    runs = saved(runs, "line-dedup")
     place = F.struct("id", "row", "at")
     again = runs.groupBy("fingerprint", "run", "size").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     keys = ["fingerprint", "run", "size"]
