@@ -4,7 +4,8 @@ An item may differ from its copy by a budget of edits. Cut into one piece more
 than the budget, at least one piece of it must occur unchanged. One pass over a
 document finds all pieces of a block of items; around each hit the whole item is
 compared with the text by Myers' bit-parallel edit distance. Upper and lower case
-count as equal, so a copy in capitals is found too.
+count as equal, so a copy in capitals is found too. Short items must occur as
+they are, as whole words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mercata.llm.shingles import by_size
 
+EXACT = -1  # the budget of items that must occur as they are
 BLOCK_CHARS = 4_000_000  # characters of items that one pass over the documents looks for
 _FOLDED = {c: f for c in range(0x20000) if (f := next((x for x in (chr(c).casefold(), chr(c).lower()) if len(x) == 1), chr(c))) != chr(c)}
 
@@ -52,11 +54,14 @@ def best_end(item: str, text: str, budget: int) -> tuple[int, int] | None:
     return best if best[0] <= budget else None
 
 
-def _matcher(items: list[tuple[int, str]], error_rate: float):
+def _matcher(items: list[tuple[int, str]], error_rate: float, exact_below: int):
     pieces: dict[str, list] = defaultdict(list)
     for item_id, text in items:
         text = folded(text)
-        budget = int(len(text) * error_rate)
+        budget = int(len(text) * error_rate) if len(text) >= exact_below else EXACT
+        if budget == EXACT:
+            pieces[text].append((item_id, text, 0, budget))
+            continue
         cuts = [i * len(text) // (budget + 1) for i in range(budget + 2)]
         for a, b in zip(cuts, cuts[1:]):
             pieces[text[a:b]].append((item_id, text, a, budget))
@@ -67,6 +72,11 @@ def _matcher(items: list[tuple[int, str]], error_rate: float):
     return automaton
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on beyond either side of a part of ``text``."""
+    return not (text[start - 1:start].isalnum() and text[start].isalnum() or text[end:end + 1].isalnum() and text[end - 1].isalnum())
+
+
 def _found(automaton, text: str) -> list[tuple[int, int, int]]:
     """(item, end, edits) of each item in ``text``, once for each place."""
     text = folded(text)
@@ -74,6 +84,10 @@ def _found(automaton, text: str) -> list[tuple[int, int, int]]:
     out = []
     for end, (size, owners) in automaton.iter(text):
         for item_id, item, offset, budget in owners:
+            if budget == EXACT:
+                if _whole_words(text, end + 1 - size, end + 1):
+                    out.append((item_id, end + 1, 0))
+                continue
             start = max(0, end + 1 - size - offset - budget)
             if end < tried.get(item_id, -1):
                 continue
@@ -84,9 +98,9 @@ def _found(automaton, text: str) -> list[tuple[int, int, int]]:
     return out
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text: str, min_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, id_col: str, text: str) -> Iterator[list[tuple[int, str]]]:
     block, held = [], 0
-    for row in benchmark.where(F.length(text) >= min_chars).select(id_col, text).distinct().toLocalIterator():
+    for row in benchmark.where(F.trim(text) != "").select(id_col, text).distinct().toLocalIterator():
         block.append(tuple(row))
         held += len(row[1])
         if held >= BLOCK_CHARS:
@@ -96,15 +110,16 @@ def _blocks(benchmark: DataFrame, id_col: str, text: str, min_chars: int) -> Ite
         yield block
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 40,
+def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, exact_below: int = 40,
           id_col: str = "doc_id", item_col: str = "item_id", text: str = "text") -> DataFrame:
     """(doc_id, item_id, end, edits): each place where a document holds a benchmark item.
 
     ``edits`` are insertions, deletions and replacements of characters, at most
     ``error_rate`` of the item's length; a change of case is none. ``end`` is the place after its last
-    character. Items under ``min_chars`` characters, which ordinary texts hold by
-    chance, and null items are not looked for; null and empty documents hold
-    none. Repeated documents are reported each, repeated items once. The items
+    character. Items under ``exact_below`` characters are found where they occur
+    as whole words, without edits; ordinary texts hold such items by chance, so
+    they are weaker evidence. Null and blank items are not looked for; null and
+    empty documents hold none. Repeated documents are reported each, repeated items once. The items
     are read in blocks of bounded size, each with its own pass over the documents.
     """
     schema = f"{id_col} bigint, {item_col} bigint, end bigint, edits int"
@@ -112,7 +127,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_c
 
     def search(items: list[tuple[int, str]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = _matcher(items, error_rate)
+            automaton = _matcher(items, error_rate, exact_below)
             for part in by_size(batches):
                 found = [(i, *hit) for i, t in zip(part["id"], part["text"]) if t for hit in _found(automaton, t)]
                 columns = zip(*found) if found else ((),) * 4
@@ -120,5 +135,5 @@ def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_c
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [id_col, item_col, "end", "edits"])
         return rows.mapInArrow(run, schema)
 
-    found = [search(block) for block in _blocks(benchmark, item_col, text, min_chars)]
+    found = [search(block) for block in _blocks(benchmark, item_col, text)]
     return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], schema)
