@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercata.llm import (
-    decontamination, fingerprints, language_id, line_dedup, main_text, markup, near_dedup, repeated_strings, sentencepiece, sharding, token_counts,
-    url_filters,
+    decontamination, fingerprints, language_id, line_dedup, main_text, markup, near_dedup, repeated_strings, sentencepiece, sharding, url_filters,
 )
 from mercata.llm.common import read, saved
-from mercata.session import run_folder
 
 #: Hosts and paths to take or leave, whatever their addresses look like.
 URL_RULES = [
@@ -50,14 +48,6 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents, characters and tokens by source, language and tokenizer version."""
-    counts = token_counts.counted(read(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"), "byte_bpe_50k")
-    totals = token_counts.Totals(spark, run_folder(spark, "token-totals"))
-    totals.commit("documents", counts)
-    return totals.read()
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document and each web page, and whether it is certain enough to keep it.
 

@@ -14,14 +14,16 @@ from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercata.sources.store import TableStore
+
 #: How text is split before its parts are merged: the pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP = ["source", "lang", "tokenizer"]
 COUNTS = ["n_documents", "n_chars", "n_tokens"]
+SCHEMA = "source string, lang string, tokenizer string, n_documents bigint, n_chars bigint, n_tokens bigint"
 
 
 @lru_cache(2)
@@ -67,23 +69,20 @@ def revised(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 class Totals:
-    """Totals stored in ``folder``, one subfolder for each committed batch."""
+    """Totals stored in ``folder``, one part for each committed batch.
+
+    A batch counts once its write has ended as a whole. What an interrupted write
+    left behind is never read, and the batch can be sent again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder.rstrip("/")
+        self.store = TableStore(spark, folder)
 
     def commit(self, batch: str, changes: DataFrame) -> bool:
         """Add ``changes`` to the totals, unless ``batch`` is there already. Says whether it was added."""
-        path = f"{self.folder}/batch={batch}"
-        try:
-            self.spark.read.parquet(path)
-            return False
-        except AnalysisException:  # nothing committed under this name
-            sums = changes.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in COUNTS])
-            sums.write.mode("append").parquet(path)
-            return True
+        return self.store.append("changes", changes.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in COUNTS]), batch)
 
     def read(self) -> DataFrame:
         """(source, lang, tokenizer, n_documents, n_chars, n_tokens), without groups that have no documents left."""
-        sums = self.spark.read.parquet(self.folder).groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in COUNTS])
+        sums = self.store.read_all("changes", SCHEMA).groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in COUNTS])
         return sums.where("n_documents <> 0 or n_tokens <> 0")

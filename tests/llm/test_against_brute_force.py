@@ -1,10 +1,12 @@
 """Operators against plain versions of themselves, on made-up texts and against the tokenizer library."""
 
+import glob
 import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from mercata.llm import decontamination, fingerprints, jobs, language_id, line_dedup, markup, near_dedup, repeated_strings, sharding, url_filters
@@ -12,7 +14,7 @@ from mercata.llm.common import read, ship
 from mercata.llm.jobs import URL_RULES
 from mercata.llm.sentencepiece import Pieces
 from mercata.llm.suffixes import common_prefixes, suffix_array
-from mercata.llm.token_counts import Totals, removed
+from mercata.llm.token_counts import SCHEMA, Totals, removed, revised
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +93,7 @@ def test_pieces_are_those_of_the_library():
     library, pieces = SentencePieceProcessor(model_file=path), Pieces(open(path, "rb").read())
     pick = random.Random(1)
     texts = ["", *[" " * n + "word" for n in range(40)], *["a" * n for n in range(40)]]
-    texts += ["".join(pick.choice(list(pieces.ids)) for _ in range(pick.randint(1, 12))) for _ in range(3000)]
+    texts += ["".join(pick.choice(list(pieces.packed)) for _ in range(pick.randint(1, 12))) for _ in range(3000)]
     texts += ["".join(pick.choice(" \n\t\x00abcdeilnorst.,A中😀é̂") for _ in range(pick.randint(1, 40))) for _ in range(3000)]
     for text in texts:
         ids = [library.bos_id(), *library.encode(text), library.eos_id()]
@@ -106,12 +108,37 @@ def test_repeated_runs_of_lines(spark):
     assert found == docs | {2: "start", 6: c}
 
 
+def test_layout_lines_are_no_repeats(spark):
+    docs = {1: "title\n\n\n\nbody", 2: "other\n\n\n\ntext", 3: "a {\n}\n}\n}\nfirst", 4: "b {\n}\n}\n}\nsecond", 5: f"{'-' * 300}\nx", 6: f"{'-' * 300}\ny"}
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_runs(_frame(spark, docs)).collect()} == docs
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    pick = random.Random(8)
+    stock = ["", "}", *(f"line {i} " + "words " * pick.choice((0, 1, 4, 20, 40)) for i in range(12))]  # made up
+    docs = {i: "\n".join(pick.choice(stock) for _ in range(pick.randint(1, 14))) for i in range(150)}
+    seen, expected = set(), {}
+    for i, text in docs.items():
+        lines, cut = text.split("\n"), set()
+        for at in range(len(lines)):
+            for size in (1, 2, 3):
+                run = tuple(lines[at:at + size])
+                letters = sum(c.isalnum() for line in run for c in line)
+                if len(run) == size and letters >= 20 and (size == 3 or sum(map(len, run)) >= 200):
+                    cut |= set(range(at, at + size)) if run in seen else set()
+                    seen.add(run)
+        expected[i] = "\n".join(line for at, line in enumerate(lines) if at not in cut)
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_runs(_frame(spark, docs)).collect()} == expected
+    assert expected != docs
+
+
 def test_edited_benchmark_item_is_found(spark):
     ship(spark)
     item = "the quick brown fox jumps over the lazy dog while nobody is looking at it"
     docs = {1: f"before {item} after", 2: f"before {item.replace('quick', 'quack')} after", 3: item[:40], 4: "nothing of the kind"}
     items = spark.createDataFrame([(7, item), (8, None), (9, "dog")], "item_id bigint, text string")
-    assert sorted((r.doc_id, r.item_id, r.edits) for r in decontamination.leaks(_frame(spark, docs), items).collect()) == [(1, 7, 0), (2, 7, 1)]
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in decontamination.leaks(_frame(spark, docs), items).collect()) == [
+        (1, 7, 0), (1, 9, 0), (2, 7, 1), (2, 9, 0)]
 
 
 def test_benchmark_item_in_other_case_is_found(spark):
@@ -177,3 +204,15 @@ def test_token_totals_take_each_batch_once(spark, scratch):
     assert totals.commit("first", counts) and not totals.commit("first", counts)
     totals.commit("second", removed(counts.where("n_chars <> 20")))
     assert [tuple(r)[3:] for r in totals.read().select(*counts.columns).collect()] == [(1, 20, 5)]
+
+
+def test_interrupted_batch_can_be_sent_again(spark, scratch):
+    counts = spark.createDataFrame([("a", "en", "v1", 8, 10, 3)], SCHEMA)
+    totals = Totals(spark, f"{scratch}/totals")
+    totals.commit("first", counts)
+    (written,) = glob.glob(f"{scratch}/totals/changes/*--first")
+    os.remove(f"{written}/_SUCCESS")  # as if the write had stopped before its end
+    assert totals.read().count() == 0
+    assert totals.commit("first", counts) and [r.n_documents for r in totals.read().collect()] == [8]
+    totals.commit("second", revised(counts, counts.withColumn("n_tokens", F.lit(9))))
+    assert [(r.n_documents, r.n_tokens) for r in totals.read().collect()] == [(8, 9)]
