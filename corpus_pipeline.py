@@ -37,8 +37,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that hold a benchmark item."""
-    found = decontamination.leaks(docs, read(spark, folder, "benchmark"))
+    """Leave out documents that hold a benchmark item, but not for a few words that any text may hold."""
+    items = read(spark, folder, "benchmark").where(F.length("text") >= 40)
+    found = decontamination.leaks(docs, items)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
