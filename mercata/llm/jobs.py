@@ -80,12 +80,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     model = tokenizer("piece_bpe_32k.model")
-    ids = read(spark, folder, "documents").select("doc_id", sentencepiece.encode(F.col("text"), model).alias("ids"))
-    return ids.select(
+    tokens = read(spark, folder, "documents").select("doc_id", sentencepiece.round_trip(F.col("text"), model).alias("tokens"))
+    return tokens.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(sentencepiece.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"  # stands for a space in pieces
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 CACHED_WORD_CHARS = 64
 NEVER = float("inf")  # rank of two pieces that do not merge
 
@@ -46,11 +46,11 @@ class Pieces:
         sample = "  ﬁ É  x "
         if library.decode(library.encode(sample)) != sample:
             raise ValueError("the model normalises text")
-        self.ids = normal
+        self.packed = {piece: _packed([i]) for piece, i in normal.items()}
         self.priority = {piece: -library.get_score(i) for piece, i in normal.items()}
         self.matches = ahocorasick.Automaton()
         for piece in normal:
-            self.matches.add_word(piece, piece)
+            self.matches.add_word(piece, (len(piece) - 1, piece))
         self.matches.make_automaton()
         self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in normal), None) for p in normal}
         self.texts = [b""] * len(ids)
@@ -82,21 +82,22 @@ class Pieces:
     def split(self, text: str) -> list[str]:
         """Pieces of ``text`` (blanks already replaced) by backtracking."""
         longest = list(text)  # a character outside the vocabulary stands for itself
-        for end, piece in self.matches.iter(text):
-            longest[end + 1 - len(piece)] = piece
-        size = len(text)
-        failed = bytearray(size // 8 + 1)  # a bit for each position that no sequence can end at
+        for end, (back, piece) in self.matches.iter(text):
+            longest[end - back] = piece
+        size, fit, shorter = len(text), self.fit, self.shorter.get
+        failed = None  # a bit for each position that no sequence can end at
         chosen: list[str] = []
         at, piece = 0, longest[0]
         while True:
             end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not chosen or self.fit(chosen[-1], piece)):
+            if (failed is None or not failed[end >> 3] >> (end & 7) & 1) and (not at or fit(chosen[-1], piece)):
                 chosen.append(piece)
                 if end == size:
                     return chosen
                 at, piece = end, longest[end]
                 continue
-            while (less := self.shorter.get(piece)) is None:
+            while (less := shorter(piece)) is None:
+                failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = chosen.pop()
                 at -= len(piece)
@@ -122,20 +123,29 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class _Words(dict):
-    """Packed ids by word. No merge crosses the start of a word, so each is encoded once."""
+    """Packed ids by word. No merge crosses the start of a word, so each is encoded on its own.
+
+    When the words fill their room they become the ``older`` ones, from which
+    those still in use come back: common words are never encoded again.
+    """
 
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces = pieces
+        self.older: dict[str, bytes] = {}
+
+    def _encoded(self, word: str) -> bytes:
+        packed, found = self.pieces.packed, self.pieces.split(word)
+        try:
+            return b"".join([packed[piece] for piece in found])
+        except KeyError:  # characters outside the vocabulary are spelt in bytes
+            return b"".join([packed.get(piece) or _packed([self.pieces.bytes[b] for b in piece.encode()]) for piece in found])
 
     def __missing__(self, word: str) -> bytes:
-        known = self.pieces.ids
-        found: list[int] = []
-        for piece in self.pieces.split(word):
-            found += [known[piece]] if piece in known else [self.pieces.bytes[b] for b in piece.encode()]
-        ids = _packed(found)
+        ids = self.older.get(word) or self._encoded(word)
         if len(word) <= CACHED_WORD_CHARS:
             if len(self) >= CACHED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -160,7 +170,8 @@ def encode(text: Column, model_file: str) -> Column:
         pieces = _pieces(model)
         return pa.array([pieces.encode(t or "") for t in texts.to_pylist()], pa.binary())
 
-    return ids(text)
+    # otherwise Spark would encode anew for each use of the column
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, model_file: str) -> Column:
@@ -173,3 +184,20 @@ def decode(ids: Column, model_file: str) -> Column:
         return pa.array([pieces.decode(p or b"") for p in packed.to_pylist()], pa.string())
 
     return text(ids)
+
+
+def round_trip(text: Column, model_file: str) -> Column:
+    """Token ``ids`` as by ``encode``, and the ``text`` that they decode to, as one struct.
+
+    One function does both, so a task needs one Python worker and one vocabulary.
+    """
+    model = Path(model_file).read_bytes()
+
+    @F.arrow_udf("ids binary, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        pieces = _pieces(model)
+        ids = [pieces.encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(pieces.decode, ids), pa.string())], ["ids", "text"])
+
+    # otherwise Spark would encode anew for each use of the column
+    return both.asNondeterministic()(text)
