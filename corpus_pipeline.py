@@ -47,9 +47,9 @@ def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its very text."""
     ship(spark)
     model = jobs.tokenizer("piece_bpe_32k.model")
-    ids = docs.select("doc_id", "lang", "source", "text", sentencepiece.encode(F.col("text"), model).alias("ids"))
-    same = sentencepiece.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", same.alias("exact"))
+    found = docs.select("doc_id", "lang", "source", "text", sentencepiece.round_trip(F.col("text"), model).alias("tokens"))
+    same = F.col("tokens.text") == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", "lang", "source", (F.octet_length("tokens.ids") / 4).cast("bigint").alias("n_tokens"), "tokens.ids", same.alias("exact"))
 
 
 STAGES = [
