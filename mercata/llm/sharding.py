@@ -1,12 +1,15 @@
 """Deal documents into shards of equal row counts that keep linked documents together.
 
 Documents with equal texts are linked. Each starts in a shard given by a hash of
-its id. Large groups are packed first, into as few shards as hold them. Then each
-small group moves as a whole to the shard where most of it is; if that one has no
-room, it asks in the next round for the next fullest that has. At the end every shard gives up
-what it holds beyond its quota, documents without links first, to shards below
-theirs. Groups are counted by cell (a group's documents with one id hash), so a
-group of any size takes part as a bounded number of rows and can be split.
+its id. Groups that are large beside a shard are packed first, into as few shards
+as hold them. The others gather by label propagation: in each round, documents
+look where their neighbours are now and ask to move to the shard that holds most
+of them. A shard admits as many as it has room for, counting those that leave it
+in the same round. At the end every shard gives up what it holds beyond its
+quota, documents without links first, to shards below theirs.
+
+Groups are counted by cell (a group's documents with one id hash), so a group of
+any size takes part as a bounded number of rows and can be split.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from mercata.llm.common import saved
 
 CELLS_PER_SHARD = 64
 ROWS_PER_BIN = 20_000
+SLACK = 1.05  # what a shard may hold of its room while groups gather, so that they can move between full shards
 
 
 def measured(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -47,19 +51,53 @@ def _packed(large: list[tuple[int, int]], room: list[int]) -> list[dict]:
     return pieces
 
 
-def _moved(groups: DataFrame, room: list[int], turn: int) -> tuple[DataFrame, bool]:
-    """One round, and whether it refused a group: each that waits asks for its fullest shard with room, else for any with room."""
-    free = [s for s, n in enumerate(room) if n > 0] or list(range(len(room)))
-    liked = F.filter("votes", lambda vote: F.array_contains(F.array(*map(F.lit, free)), vote["shard"]))
-    other = F.element_at(F.array(*map(F.lit, free)), (F.pmod(F.xxhash64("text_hash", F.lit(turn)), F.lit(len(free))) + 1).cast("int"))
-    asking = groups.withColumn("shard", F.when(F.col("waits"), F.coalesce(F.get(liked, F.lit(0))["shard"], other)).otherwise(F.col("shard")))
-    asked = {r["shard"]: r["n"] for r in asking.where("waits").groupBy("shard").agg(F.sum("copies").alias("n")).collect()}
-    chance = F.array(*[F.lit(min(1.0, max(0, n) / asked.get(s, 1))) if s in asked else F.lit(1.0) for s, n in enumerate(room)])
-    draw = F.pmod(F.xxhash64("text_hash", F.lit("draw"), F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-    refused = any(n > room[s] for s, n in asked.items())
-    for s, n in asked.items():
-        room[s] = max(0, room[s] - n)
-    return asking.withColumn("waits", F.col("waits") & (draw >= F.get(chance, F.col("shard")))), refused
+def _admitted(asked: dict[tuple[int, int], int], room: list[float]) -> list[float]:
+    """The share of those who ask for each shard that it can take, given how many rows ``asked`` to move from and to each."""
+    shards = range(len(room))
+    wanted = [sum(asked.get((s, t), 0) for s in shards) for t in shards]
+    share = [1.0] * len(room)
+    for _ in range(100):  # fewer admitted elsewhere means fewer leave, so shares only fall
+        leaving = [sum(asked.get((s, t), 0) * share[t] for t in shards) for s in shards]
+        share = [min(1.0, max(0.0, room[t] + leaving[t]) / wanted[t]) if wanted[t] else 1.0 for t in shards]
+    return share
+
+
+def _gathered(units: DataFrame, room: list[float], rounds: int) -> DataFrame:
+    """``units`` (text_hash, start, n, shard) after label propagation; ``room`` is what each shard can hold of them.
+
+    A unit is the part of a group that started in one shard. It weighs a shard by
+    its neighbours there now, times the share of askers that the shard admitted
+    in the last round. A shard that holds too much is no choice for so many of its
+    groups; those with no choice left ask for any shard with room. All parts of a
+    group that ask for one shard are admitted together.
+    """
+    shards = range(len(room))
+    share = [1.0] * len(room)
+
+    def draw(turn: int, what: str) -> Column:
+        return F.pmod(F.xxhash64("text_hash", F.lit(turn), F.lit(what)), F.lit(1 << 20)) / float(1 << 20)
+
+    for turn in range(rounds):
+        near = units.groupBy("text_hash", F.col("shard").alias("to")).agg(F.sum("n").alias("there"))
+        held = {r["to"]: r["n"] for r in near.groupBy("to").agg(F.sum("there").alias("n")).collect()}
+        left = [room[s] - held.get(s, 0) for s in shards]
+        free = F.array(*[F.lit(s) for s in shards if left[s] > 0] or [F.lit(s) for s in shards])
+        any_free = F.get(free, F.pmod(F.xxhash64("text_hash", F.lit(turn)), F.size(free)).cast("int"))
+        fits = F.array(*[F.lit(min(1.0, room[s] / max(1, held.get(s, 0)))) for s in shards])
+        hope = F.when(F.col("to") == F.col("shard"), (draw(turn, "stay") < F.get(fits, F.col("to"))).cast("double")).otherwise(
+            F.get(F.array(*map(F.lit, share)), F.col("to")))
+        best = F.max(F.struct((F.col("there") * hope).alias("weight"), F.xxhash64("text_hash", "to").alias("tie"), "to"))
+        asking = units.join(near, "text_hash").groupBy("text_hash", "start", "n", "shard").agg(best.alias("best"))
+        asking = saved(asking.select("text_hash", "start", "n", "shard", F.when(
+            F.col("best.weight") > 0, F.col("best.to")).otherwise(any_free).alias("to")), "sharding")
+        flows = asking.where("shard <> to").groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()  # at most one row for two shards
+        settled = not flows and min(share) == 1  # nobody held back after a refusal
+        share = _admitted({(r["shard"], r["to"]): r["n"] for r in flows}, left)
+        moves = draw(turn, "move") < F.get(F.array(*map(F.lit, share)), F.col("to"))
+        units = asking.select("text_hash", "start", "n", F.when(moves, F.col("to")).otherwise(F.col("shard")).alias("shard"))
+        if settled:
+            break
+    return units
 
 
 def _positions(rows: DataFrame, group: str, order: list[Column], bins: Column) -> DataFrame:
@@ -77,14 +115,15 @@ def _positions(rows: DataFrame, group: str, order: list[Column], bins: Column) -
         "position", F.col("first") + F.col("position")).drop("first", "bin")
 
 
-def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 3,
+def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 8,
                     id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot): a shard for each row, from 0, and its place there, from 0.
 
     Row counts of shards differ by one at most. ``size`` is the text's UTF-8
     bytes and 8 more. A null text is an empty one. Rows with a null or repeated
     id are documents like any others; equal rows are interchangeable. A group of
-    equal texts that exceeds a shard fills several. An empty table gives no rows.
+    equal texts that exceeds a shard fills several. An empty table gives no rows. Propagation ends
+    after ``rounds`` rounds, or when nobody asks to move.
     """
     rows = saved(measured(docs, id_col, text), "sharding")
     total = rows.count()
@@ -104,17 +143,10 @@ def balanced_shards(docs: DataFrame, shards: int = 24, rounds: int = 3,
     parts = cells.where("large").select("text_hash", "cell", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("at"))
     parts = parts.join(F.broadcast(pieces), "text_hash").where("first <= at and at < end").select("text_hash", "cell", "shard", F.lit(True).alias("large"))
 
-    votes = cells.where("not large").groupBy("text_hash", "copies", "shard").agg(F.sum("n").alias("n"))
-    votes = votes.groupBy("text_hash", "copies").agg(F.sort_array(F.collect_list(
-        F.struct("n", F.xxhash64("text_hash", "shard").alias("tie"), "shard")), asc=False).alias("votes"))
-    small = saved(votes.withColumns({"shard": F.get("votes", F.lit(0))["shard"], "waits": F.lit(True)}), "sharding")
-    for turn in range(rounds):
-        small, refused = _moved(small, room, turn)
-        small = saved(small, "sharding")
-        if not refused:
-            break
-    cells = parts.union(cells.where("not large").select("text_hash", "cell").join(
-        small.select("text_hash", "shard"), "text_hash").select("text_hash", "cell", "shard", F.lit(False)))
+    small = cells.where("not large").select("text_hash", "cell", "n", F.col("shard").alias("start"))
+    units = small.groupBy("text_hash", "start").agg(F.sum("n").alias("n")).withColumn("shard", F.col("start"))
+    near = _gathered(units, [n * SLACK for n in room], rounds).select("text_hash", "start", "shard")
+    cells = parts.union(small.join(near, ["text_hash", "start"]).select("text_hash", "cell", "shard", F.lit(False)))
 
     placed = rows.join(cells.select("text_hash", "cell", F.col("shard").alias("near"), "large"), ["text_hash", "cell"], "left")
     placed = placed.withColumn("shard", F.coalesce("near", F.pmod("cell", F.lit(shards))))

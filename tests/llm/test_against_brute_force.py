@@ -168,6 +168,46 @@ def test_few_groups_of_copies_are_split(spark, size):
     assert len(where.pop("hot")) <= 3 and sum(len(shards) > 1 for shards in where.values()) <= 6
 
 
+def test_pairs_meet_where_no_shard_has_room(spark):
+    texts = {i: f"pair {i % 3000}" for i in range(6000)}  # every row is linked, so shards are full from the start
+    where = {}
+    for r in sharding.balanced_shards(_frame(spark, texts), 6).collect():
+        where.setdefault(texts[r.doc_id], []).append(r.shard)
+    assert sum(len(set(shards)) > 1 for shards in where.values()) <= 150
+
+
+def test_shards_admit_what_leaves_room():
+    assert sharding._admitted({(0, 1): 10, (1, 0): 10}, [0, 0]) == [1.0, 1.0]
+    assert sharding._admitted({(0, 1): 10}, [0, 4]) == [1.0, 0.4]
+    assert sharding._admitted({(0, 1): 10, (1, 2): 10}, [0, 0, 5]) == [1.0, 0.5, 0.5]
+
+
+def test_url_verdicts_equal_those_of_trying_every_rule(spark):
+    ship(spark)
+    pick = random.Random(6)
+    parts = ["com", "net", "example", "shop", "www", "a-b", "Shop"]
+    rules = [url_filters.Rule(pick.choice(["allow", "block"]), pattern) for pattern in sorted({
+        ".".join(pick.choices(parts[:5], k=pick.randint(1, 3))) + "/" + pick.choice(["", "en/", "en", "*/x"]) for _ in range(60)})]
+    urls = {i: f"http://{'.'.join(pick.choices(parts, k=pick.randint(1, 4)))}/{pick.choice(['', 'en/', 'en/x', 'eng', 'a/x', 'EN/'])}"
+            for i in range(800)}
+    expected = {}
+    for i, url in urls.items():
+        host, _, path = url[7:].partition("/")
+        fitting = []
+        for rule in rules:
+            of_host, _, of_path = rule.pattern.partition("/")
+            start, star, rest = of_path.partition("*")
+            if f".{host.lower()}".endswith(f".{of_host}") and path.startswith(start) and (not star or rest in path[len(start):]):
+                fitting.append(rule)
+        best = max(fitting, key=lambda r: len(r.pattern), default=None)
+        expected[i] = (len(best.pattern), True) if best else (0, False)
+    pages = spark.createDataFrame(list(urls.items()), "page_id bigint, url string")
+    verdict = {r.pattern: r.verdict for r in rules}
+    for r in url_filters.judge(pages, rules, ()).collect():
+        assert (len(r.rule or ""), r.rule is not None) == expected[r.page_id], urls[r.page_id]
+        assert r.verdict == verdict.get(r.rule, "allow")
+
+
 def test_url_rules(spark):
     ship(spark)
     urls = {1: "http://WWW.Example.com/en/x?q#f", 2: "https://m.example.com/en/", 3: "http://a.net/es/1", 4: "http://casino-win.org", 5: None,
@@ -178,6 +218,14 @@ def test_url_rules(spark):
         5: (None, "allow"), 6: (None, "allow"), 7: ("com/", "allow"), 8: (None, "allow")}
 
 
+def test_languages_of_texts_that_taught_nothing(spark, data_dir):
+    docs = read(spark, os.path.join(data_dir, "sf0.01"), "documents").where("lang is not null and n_chars >= 40")
+    half = F.pmod(F.xxhash64("text"), F.lit(2))  # copies of a text are on one side
+    found = language_id.identify(docs.where(half == 1), language_id.fit(docs.where(half == 0)), declared=None, host=None)
+    right = found.join(docs.select("doc_id", "lang"), "doc_id").agg(F.avg((F.col("language") == F.col("lang")).cast("double"))).first()[0]
+    assert right >= 0.97
+
+
 def test_rare_language_is_learnt(spark):
     ship(spark)
     rows = [(i, "the common words", "en") for i in range(3000)] + [(-1, "sjaldgæf orð", "is")]  # made up
