@@ -45,10 +45,13 @@ def _literals(pattern: str) -> list[str]:
 
 
 def word_counts(urls: DataFrame, url: str, words: Sequence[str]) -> dict[str, int]:
-    """How many addresses hold each of ``words``; at most one number for each word reaches the driver."""
+    """How many addresses hold each of ``words``; at most one number for each word reaches the driver.
+
+    The words are an argument, so every task can have them all: common words are counted where they are read.
+    """
     wanted = urls.sparkSession.createDataFrame([(w,) for w in sorted(set(words))], "word string")
     found = urls.select(F.explode(F.array_distinct(F.split(F.col(url), "[^A-Za-z0-9]+"))).alias("word"))
-    return {r["word"]: r["n"] for r in found.join(wanted, "word").groupBy("word").agg(F.count("*").alias("n")).collect()}
+    return {r["word"]: r["n"] for r in found.join(F.broadcast(wanted), "word").groupBy("word").agg(F.count("*").alias("n")).collect()}
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule], patterns: Sequence[Rule] = tuple(HOST_PATTERNS),
