@@ -86,9 +86,12 @@ def recipe_components(pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> Da
     return toks.join(tops, "token", "left").select("pizza_id", "pizza_name", "topping_id", "topping_name")
 
 
+def _pieces(column: str, trim_tokens: bool) -> Column:
+    return trimmed_tokens(column) if trim_tokens else tokens(column)
+
+
 def _explode_modifier(lines: DataFrame, column: str, trim_tokens: bool) -> DataFrame:
-    toks = trimmed_tokens(column) if trim_tokens else tokens(column)
-    return lines.select("record_id", F.explode(toks).alias("topping_id"))
+    return lines.select("record_id", F.explode(_pieces(column, trim_tokens)).alias("topping_id"))
 
 
 def explode_extras(lines: DataFrame, trim_tokens: bool = False) -> DataFrame:
@@ -385,15 +388,16 @@ def _topping_names(pizza_toppings: DataFrame) -> DataFrame:
 
 
 def order_item_label(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame,
-                     part_sep: str = "-", name_sep: str = ", ") -> DataFrame:
+                     part_sep: str = "-", name_sep: str = ", ", trim_tokens: bool = False) -> DataFrame:
     """'Name-Exclude a, b-Extra c' per line of a known pizza; names sorted, repeats kept.
 
     Only lines with modifiers are exploded and regrouped; the rest keep the bare name.
+    Of '1, 5', only '1' names a topping unless ``trim_tokens``.
     """
     mods = lines.where(F.col("exclusions").isNotNull() | F.col("extras").isNotNull()).select(
         "record_id", F.explode(F.array(
-            F.struct(F.lit("x").alias("kind"), tokens("exclusions").alias("toks")),
-            F.struct(F.lit("e").alias("kind"), tokens("extras").alias("toks")))).alias("m"))
+            F.struct(F.lit("x").alias("kind"), _pieces("exclusions", trim_tokens).alias("toks")),
+            F.struct(F.lit("e").alias("kind"), _pieces("extras", trim_tokens).alias("toks")))).alias("m"))
     toks = mods.select("record_id", F.col("m.kind").alias("kind"), F.explode("m.toks").alias("token"))
     named = toks.join(_topping_names(pizza_toppings), "token")
     parts = named.groupBy("record_id").agg(
@@ -414,14 +418,33 @@ def _recipe_arrays(recipes: DataFrame) -> DataFrame:
         F.col("topping_id").cast("string").alias("id_text"), "topping_id", "topping_name")).alias("recipe"))
 
 
-def ingredient_list(lines: DataFrame, recipes: DataFrame, sep: str = ",") -> DataFrame:
+def _extras_off_recipe(lines: DataFrame, recipes: DataFrame, pizza_toppings: DataFrame, trim_tokens: bool) -> DataFrame:
+    """(record_id, added): the extras of each line that its pizza's recipe lacks, each once."""
+    extras = lines.select("record_id", "pizza_id", F.explode(F.array_distinct(_pieces("extras", trim_tokens))).alias("id_text"))
+    on_recipe = recipes.select("pizza_id", F.col("topping_id").cast("string").alias("id_text"))
+    toppings = pizza_toppings.select(F.col("topping_id").cast("string").alias("id_text"), "topping_id", "topping_name")
+    return extras.join(on_recipe, ["pizza_id", "id_text"], "left_anti").join(toppings, "id_text").groupBy("record_id").agg(
+        F.collect_list(F.struct("id_text", "topping_id", "topping_name")).alias("added"))
+
+
+def ingredient_list(lines: DataFrame, recipes: DataFrame, sep: str = ",", trim_tokens: bool = False,
+                    pizza_toppings: DataFrame | None = None) -> DataFrame:
     """'Name: a,2xb' per line: recipe minus excluded toppings, 2x where also an extra.
 
     Each line meets its pizza's recipe as an array through a broadcast join, so
-    the filtering and rendering happen in place without another shuffle.
+    the filtering and rendering happen in place without another shuffle. Extras
+    that are not on the recipe are left out, unless ``pizza_toppings`` is given to
+    name them; they are then listed once, without 2x. An exclusion also removes an
+    extra. Of '1, 5', only '1' names a topping unless ``trim_tokens``.
     """
-    x = tokens("exclusions")
-    e = tokens("extras")
+    x = _pieces("exclusions", trim_tokens)
+    e = _pieces("extras", trim_tokens)
+    rows = lines.join(_recipe_arrays(recipes), "pizza_id")
+    doubled = e
+    if pizza_toppings is not None:
+        rows = rows.join(_extras_off_recipe(lines, recipes, pizza_toppings, trim_tokens), "record_id", "left").withColumn(
+            "recipe", F.concat("recipe", F.coalesce("added", F.array())))
+        doubled = F.array_except(e, F.coalesce(F.transform("added", lambda r: r["id_text"]), F.array()))
     has_x = F.col("exclusions").isNotNull()
     kept = F.filter("recipe", lambda r: ~F.coalesce(F.array_contains(x, r["id_text"]), F.lit(False))
                     & (~has_x | r["topping_id"].isNotNull()))
@@ -429,10 +452,9 @@ def ingredient_list(lines: DataFrame, recipes: DataFrame, sep: str = ",") -> Dat
     sorted_rows = F.array_sort(shown, lambda a, b: F.when(a["topping_name"] < b["topping_name"], -1)
                                .when(a["topping_name"] > b["topping_name"], 1).otherwise(0))
     names = F.transform(sorted_rows, lambda r: F.when(
-        F.coalesce(F.array_contains(e, r["id_text"]), F.lit(False)),
+        F.coalesce(F.array_contains(doubled, r["id_text"]), F.lit(False)),
         F.concat(F.lit("2x"), r["topping_name"])).otherwise(r["topping_name"]))
-    rows = lines.join(_recipe_arrays(recipes), "pizza_id").select("record_id", "order_id", "pizza_name",
-                                                                   kept.alias("kept"), names.alias("names"))
+    rows = rows.select("record_id", "order_id", "pizza_name", kept.alias("kept"), names.alias("names"))
     return rows.where(F.size("kept") > 0).select(
         "record_id", "order_id",
         F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("names", sep)).alias("pizza_and_ingredients"))

@@ -110,3 +110,22 @@ def test_label_separators(spark):
     assert label == "Classic - Exclude A - Extra B, B"
     comps = delivery.recipe_components(recipes, toppings)
     assert delivery.ingredient_list(lines, comps, sep=", ").first()[2] == "Classic: 2xB"
+
+
+def test_trimmed_tokens_and_extras_off_the_recipe(spark):
+    lines = spark.createDataFrame(
+        [(1, 10, 1, "2, 3", "1, 4, 4"), (2, 10, 1, None, "4"), (3, 11, 1, "1,2,3", "4"), (4, 11, 1, "4", "4"), (5, 12, 1, None, None)],
+        "record_id bigint, order_id bigint, pizza_id bigint, exclusions string, extras string")
+    recipes = frame(spark, "pizza_recipes", [(1, "Classic", "1, 2, 3")])
+    toppings = frame(spark, "pizza_toppings", [(1, "A"), (2, "B"), (3, "C"), (4, "D")])
+    components = delivery.recipe_components(recipes, toppings)
+
+    def listed(**options):
+        return {r[0]: r[2] for r in delivery.ingredient_list(lines, components, **options).collect()}
+
+    assert listed() == {1: "Classic: 2xA,C", 2: "Classic: A,B,C", 4: "Classic: A,B,C", 5: "Classic: A,B,C"}
+    assert listed(trim_tokens=True)[1] == "Classic: 2xA"
+    assert listed(trim_tokens=True, pizza_toppings=toppings) == {
+        1: "Classic: 2xA,D", 2: "Classic: A,B,C,D", 3: "Classic: D", 4: "Classic: A,B,C", 5: "Classic: A,B,C"}
+    labels = {r[0]: r[2] for r in delivery.order_item_label(lines, recipes, toppings, trim_tokens=True).collect()}
+    assert labels[1] == "Classic-Exclude B, C-Extra A, D, D" and labels[5] == "Classic"
