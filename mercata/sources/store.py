@@ -128,10 +128,16 @@ class TableStore:
 
     # ---- partition-replacing tables -----------------------------------------
     def write_partitions(self, name: str, df: DataFrame, key: str, tag: str | None = None) -> str:
-        """Publish the partitions of ``df`` (by column ``key``), replacing only those keys."""
+        """Publish the partitions of ``df`` (by column ``key``), replacing only those keys.
+
+        Rows of a key are brought together before they are written, so that there are
+        few files; a key with much data is split over several tasks by its measured size.
+        """
+        from pyspark.sql import functions as F
+
         version = f"v-{new_run_id()}" + (f"{_TAG_SEP}{tag}" if tag else "")
         path = f"{self.root}/{name}/{version}"
-        df.write.mode("errorifexists").partitionBy(key).parquet(path)
+        df.hint("rebalance", F.col(key)).write.mode("errorifexists").partitionBy(key).parquet(path)
         return path
 
     def partition_paths(self, name: str, keys: set[str] | None = None) -> dict[str, str]:
@@ -174,9 +180,9 @@ def merge_buckets(store: TableStore, name: str, schema: str, changes: DataFrame,
     """Merge ``changes`` into a bucket-partitioned table, rewriting only the buckets they touch.
 
     ``merge(previous, changes)`` returns the new rows of the touched buckets.
-    Both inputs carry the ``bucket`` column (a function of ``key``) and are
-    hash-partitioned by it, so a merge that groups or windows by ``bucket`` and
-    its keys needs no further shuffle and each bucket is written by one task.
+    Both inputs carry the ``bucket`` column, a function of ``key``. Merges group
+    by their own keys, so the number of buckets bounds what a change rewrites,
+    not how many tasks do it.
     The version is tagged, so a replayed ``tag`` is skipped. Only the ids of
     the touched buckets (at most ``buckets`` small numbers) reach the driver.
     """
@@ -187,7 +193,7 @@ def merge_buckets(store: TableStore, name: str, schema: str, changes: DataFrame,
     if not touched:
         return
     previous = store.read_partitions(name, schema, touched).withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    merged = merge(previous.repartition(BUCKET_COLUMN), changes.repartition(BUCKET_COLUMN))
+    merged = merge(previous, changes)
     store.write_partitions(name, merged, BUCKET_COLUMN, tag=tag)
 
 

@@ -22,7 +22,7 @@ from mercata.streaming.common import epoch_writer, read_stream, run
 TABLE = "closing_balances"
 SCHEMA = "customer_id bigint, month_end date, month_net bigint, closing_balance bigint"
 # The table is partitioned by a hash bucket of customer_id; an epoch rewrites only its buckets.
-# Raise the count for very large tables so one bucket stays near a few hundred MB.
+# A large bucket is merged and written by several tasks.
 BUCKETS = 32
 
 

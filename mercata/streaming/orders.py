@@ -17,7 +17,7 @@ from mercata.streaming.common import epoch_writer, read_stream, run
 TABLE = "hourly_order_lines"
 SCHEMA = "window_start timestamp_ntz, order_id bigint, pizzas bigint"
 # Partitioned by a hash bucket of order_id; an epoch rewrites only the buckets it touches.
-# Raise the count for very large tables so one bucket stays near a few hundred MB.
+# A large bucket is merged and written by several tasks.
 BUCKETS = 32
 
 

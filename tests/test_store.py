@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from mercata.operators.ratings import append_ratings
 from mercata.sources.store import TableStore
@@ -47,3 +48,18 @@ def test_equal_deliveries_with_their_own_ids_are_both_kept(spark, scratch):
     append_ratings(store, batch, "monday")
     append_ratings(store, batch, "tuesday")
     assert append_ratings(store, batch, "tuesday").count() == 2
+
+
+def test_large_partitions_are_written_by_several_tasks(spark, scratch):
+    store = TableStore(spark, scratch)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        rows = spark.range(0, 200_000, 1, 4).selectExpr("if(id < 100, 'small', 'large') k", "xxhash64(id) v")
+        path = store.write_partitions("p", rows, "k")
+    finally:
+        spark.conf.set(size, before)
+    files = {k: len(list(Path(path, f"k={k}").glob("*.parquet"))) for k in ("small", "large")}
+    assert files["small"] == 1 and files["large"] > 2
+    assert store.read_partitions("p", "v bigint").count() == 200_000
