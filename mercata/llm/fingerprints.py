@@ -8,13 +8,14 @@ common, with a standard error of at most 4.4 points.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercata.llm.common import saved_in_passes
 from mercata.llm.near_dedup import near_duplicates
 from mercata.llm.shingles import Permutations, U, by_size, mix, shingles
 
@@ -62,19 +63,21 @@ def _half_replaced(text: str, following: str) -> str:
     return text[:len(text) - half] + following[:half]
 
 
-def compared_with_edits(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def compared_with_edits(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                        stored: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Fingerprints of each text and of an edited copy, with their likeness and that to the next text.
 
     The edited copy has the last half of the characters replaced by the first as
     many of the next document by id; the last document is followed by the first.
     Rows with null or equal ids are ordered by text, null ids first. A null text
     is empty. ``near_edited`` and ``near_next`` run from 0 to 1; texts without
-    words are alike. A single document follows itself.
+    words are alike. A single document follows itself. What ``stored`` picks from
+    the result, if given, is saved in passes over ranges of ids, so that only a
+    share of the texts is shuffled at once.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = _places(rows, min(4 * partitions, 20_000)).repartition(partitions, "bucket")
-    ordered = placed.sortWithinPartitions("bucket", "borrowed", "order", "text")
+    placed = _places(rows, min(4 * partitions, 20_000))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         functions = Permutations(HASHES)
@@ -95,7 +98,13 @@ def compared_with_edits(docs: DataFrame, id_col: str = "doc_id", text: str = "te
                 "near_next": (plain[own] == plain[own + 1]).mean(axis=1),
             })
 
-    return ordered.select("id", "text", "borrowed").mapInArrow(compare, COMPARED)
+    def compared(placed: DataFrame) -> DataFrame:
+        ordered = placed.repartition(partitions, "bucket").sortWithinPartitions("bucket", "borrowed", "order", "text")
+        return ordered.select("id", "text", "borrowed").mapInArrow(compare, COMPARED)
+
+    if stored is None:
+        return compared(placed)
+    return saved_in_passes(lambda share: stored(compared(share)), placed, "bucket", "fingerprints")
 
 
 def _bands(minima: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercata.llm import (
     decontamination, fingerprints, language_id, line_dedup, main_text, markup, near_dedup, repeated_strings, sentencepiece, sharding, url_filters,
 )
-from mercata.llm.common import read, saved
+from mercata.llm.common import read, saved, settled
 
 #: Hosts and paths to take or leave, whatever their addresses look like.
 URL_RULES = [
@@ -30,10 +30,13 @@ def tokenizer(name: str) -> str:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, how alike they are, and the first document of its similar ones."""
     docs = read(spark, folder, "documents")
-    found = fingerprints.compared_with_edits(docs).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-    similar = fingerprints.similar_documents(docs).toDF("first_similar", "doc_id").hint("merge")
-    return found.join(similar, "doc_id", "left").select(*found.columns, F.coalesce("first_similar", "doc_id").alias("first_similar"))
+    similar = settled(lambda: fingerprints.similar_documents(docs).toDF("first_similar", "doc_id"), "similar").hint("merge")
+    prints = ["fingerprint", "edited_fingerprint"]  # kept as bytes, which take half the disk of their digits
+    found = fingerprints.compared_with_edits(docs, stored=lambda rows: rows.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *[F.unhex(c).alias(c) for c in prints], "near_edited", "near_next"))
+    return found.join(similar, "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", *[F.lower(F.hex(c)).alias(c) for c in prints], "near_edited", "near_next",
+        F.coalesce("first_similar", "doc_id").alias("first_similar"))
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:

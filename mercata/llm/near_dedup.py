@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercata.llm.common import saved
+from mercata.llm.common import saved, saved_in_passes
 from mercata.llm.graph import components
 from mercata.llm.jaccard import alike, sets_of
 from mercata.llm.shingles import Permutations, U, by_size, mix, shingles
@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     bands = texts.select("id", F.posexplode("bands").alias("band", "value"))
     first = bands.groupBy("value").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = saved(bands.join(first, "value").select("id", "band", "value", "first"), "near-dedup")
-    known = saved(sets_of(docs, members, "id"), "near-dedup")
+    known = saved_in_passes(lambda share: sets_of(share, members, "id"), docs, "id", "near-dedup")
     pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     size = ["n_shingles", "n_samples", "bitmap"]
     left, right = (texts.select(F.col("id").alias(end), F.struct(*size).alias(f"of_{end}")).hint("merge") for end in "ab")
@@ -160,10 +160,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     placed = members.join(groups, "id", "left").select("id", "band", "value", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     apart = placed.join(split.where("low < high and n > 2").select("value", F.ceil(F.col("n") / BLOCK).alias("blocks")), "value")
-    apart = apart.join(texts.hint("merge"), "id").join(known.hint("merge"), "id").withColumn(
-        "own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    apart = apart.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    more = apart.groupBy("value", "low", "high").applyInArrow(lambda table: _links_across(table, percent), "a bigint, b bigint")
+    apart = saved(apart, "near-dedup")
+
+    def linked(apart: DataFrame) -> DataFrame:
+        apart = apart.join(texts.hint("merge"), "id").join(known.hint("merge"), "id").withColumn(
+            "own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        apart = apart.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+        return apart.groupBy("value", "low", "high").applyInArrow(lambda table: _links_across(table, percent), "a bigint, b bigint")
+
+    more = saved_in_passes(linked, apart, "value", "near-dedup", 3)
     groups = components(links.union(more)).withColumnRenamed("id", "owner")
 
     named = owners.join(groups, "owner", "left").select("set_a", "set_b", F.coalesce("component", "owner").alias("component"))
