explode_exclusions: number order lines in one shuffle

Symptom: explode_exclusions wrote 133 MB and read 200 MB of shuffle for 0.02 GB of order lines.
Evidence: Whole order lines crossed two shuffles before they were numbered: one to count identical lines, one to sort them. The first was also read twice, to find the ranges for the second.
Fix: Order lines are range-partitioned and sorted straight from the table. Copies of a line are dealt by the input partition they come from, so a much repeated line still spreads over tasks. with_row_id has an option for this (collapse=False), as it reads the table twice; the document manifest, whose rows are costly to compute, keeps counting identical rows first.
Effect: at 1 GB of input CPU 431 -> 337 s, shuffle 1.39 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.64 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 235 -> 38 MB; at 6 GB of input CPU 1408 -> 925 s, shuffle 8.32 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 3.78 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 705 -> 84 MB; with hot keys, at 1 GB of input CPU 393 -> 337 s, shuffle 1.38 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.63 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 235 -> 38 MB.

@@ -64,15 +64,21 @@ def expand_copies(df: DataFrame, count: str, index: str | None = None, chunk: in
 
 
 def with_row_id(df: DataFrame, order: Sequence[Column], id_col: str = "record_id",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, collapse: bool = True) -> DataFrame:
     """Number rows 1..n in the total order ``order``, without a single-partition window.
 
     ``order`` must cover every column, so that rows tied in it are identical and
-    interchangeable. Identical rows are first collapsed to one row with a count
-    (partial aggregation keeps a heavily repeated row cheap), then the distinct
-    rows are range-partitioned and sorted, and expanded back to their copies in
-    place, in chunks of at most ``COPY_CHUNK`` so no large array is built. A row's number is its position in its partition plus the number of
-    rows in all earlier partitions, which needs one small row per partition.
+    interchangeable. Rows are range-partitioned and sorted. A row's number is its
+    position in its partition plus the number of rows in all earlier partitions,
+    which needs one small row per partition.
+
+    With ``collapse``, identical rows are first counted, which is a shuffle of its
+    own, and expanded again in place, in chunks of at most ``COPY_CHUNK`` so no
+    large array is built. Without it, all rows cross one shuffle, where the copies
+    of a row are dealt by the input partition they come from, so that they spread
+    over tasks. This computes ``df`` twice (once to find the ranges) and suits
+    tables that are read as they are.
+
     The positioned rows are checkpointed to the shared folder so that the count
     and the numbering read the same split even if an executor is lost.
     """
@@ -82,15 +88,21 @@ def with_row_id(df: DataFrame, order: Sequence[Column], id_col: str = "record_id
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = df.columns
     local_bits = (1 << 33) - 1  # monotonically_increasing_id keeps the in-partition index here
+    if collapse:
+        counted = df.groupBy(*names).agg(F.count(F.lit(1)).alias("__copies"))
+        ordered = (
+            counted.repartitionByRange(partitions, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("__chunk", F.explode(_chunk_starts(F.col("__copies"), COPY_CHUNK)))
+            .withColumn("__copy", F.explode(_chunk_members(F.col("__chunk"), F.col("__copies"), COPY_CHUNK)))
+        )
+    else:
+        sourced = df.withColumn("__source", F.spark_partition_id())
+        ordered = sourced.repartitionByRange(partitions, *order, F.col("__source")).sortWithinPartitions(*order)
     positioned = (
-        df.groupBy(*names).agg(F.count(F.lit(1)).alias("__copies"))
-        .repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("__chunk", F.explode(_chunk_starts(F.col("__copies"), COPY_CHUNK)))
-        .withColumn("__copy", F.explode(_chunk_members(F.col("__chunk"), F.col("__copies"), COPY_CHUNK)))
-        .withColumn("__part", F.spark_partition_id())
+        ordered.withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id().bitwiseAND(F.lit(local_bits)))
-        .drop("__copies", "__chunk", "__copy")
+        .select(*names, "__part", "__pos")
     ).checkpoint(eager=True)
     sizes = positioned.groupBy("__part").agg((F.max("__pos") + 1).alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -71,7 +71,7 @@ def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
     same input always gets the same ids (identical rows are interchangeable).
     """
     order = [F.col(c).asc_nulls_last() for c in LINE_COLUMNS]
-    numbered = with_row_id(customer_orders.select(*LINE_COLUMNS), order, "record_id")
+    numbered = with_row_id(customer_orders.select(*LINE_COLUMNS), order, "record_id", collapse=False)
     return numbered.select(
         "order_id", "customer_id", "pizza_id", "record_id",
         missing_to_null("exclusions").alias("exclusions"),
