@@ -6,7 +6,8 @@ most candidates out; the rest are compared on their full sets of word shingles.
 
 Groups of copies never become all their pairs. Texts with one shingle set count
 once. Each text is first compared with the smallest id of each of its bands; then
-only texts of a band that are not yet in one group are compared with each other.
+only texts of a band that are not yet in one group are compared with each other,
+by their bitmaps first: sets, which are far larger, go only where these leave a pair.
 """
 
 from __future__ import annotations
@@ -96,27 +97,44 @@ def _rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).view(U).reshape(len(whole), -1)
 
 
-def _links_across(table: pa.Table, percent: int) -> pa.Table:
-    """Links between texts of one band value that are in different components.
+def _fitting(table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of ``table``, each with the rows of other components that it may be alike.
 
-    ``table`` has the texts of blocks ``low`` and ``high``, which are compared
-    with each other. A pair that also meets in an earlier band is left to it.
+    ``table`` has the texts of blocks ``low`` and ``high`` of one band value, which
+    are compared with each other. A pair that also meets in an earlier band is left
+    to it.
     """
     get = {c: table.column(c).to_numpy() for c in ("id", "band", "component", "n_shingles", "n_samples", "own", "low", "high")}
-    bitmaps, bands, sets = _rows(table.column("bitmap")), _rows(table.column("bands")), table.column("shingles")
+    bitmaps, bands = _rows(table.column("bitmap")), _rows(table.column("bands"))
     low, high = (np.flatnonzero(get["own"] == get[side]) for side in ("low", "high"))
-    links = []
     for at in range(0, len(low), 256):
         i, j = low[at:at + 256, None], high[None]
         fit = (get["component"][i] != get["component"][j]) & ((get["id"][i] < get["id"][j]) | (get["low"][0] != get["high"][0]))
         fit &= _perhaps_alike(*((get[c][i], get[c][j]) for c in ("n_shingles", "n_samples")), (bitmaps[i], bitmaps[j]), percent)
-        for x, y in np.argwhere(fit):
-            x, y = int(low[at + x]), int(high[y])
-            if np.argmax(bands[x] == bands[y]) == get["band"][x]:
-                a, b = sets[x].values.to_numpy(), sets[y].values.to_numpy()
-                common = len(np.intersect1d(a, b, True))
-                if common * 100 >= (len(a) + len(b) - common) * percent:
-                    links.append((get["id"][x], get["id"][y]))
+        for k in np.flatnonzero(fit.any(axis=1)):
+            x, others = low[at + k], high[fit[k]]
+            yield x, others[np.argmax(bands[others] == bands[x], axis=1) == get["band"][x]]
+
+
+def _with_a_match(table: pa.Table, percent: int) -> pa.Table:
+    """The rows of ``table`` that may be alike with another one, as far as bitmaps tell."""
+    kept = np.zeros(len(table), bool)
+    for x, others in _fitting(table, percent):
+        kept[others] = True
+        kept[x] |= len(others) > 0
+    return table.filter(pa.array(kept))
+
+
+def _links_across(table: pa.Table, percent: int) -> pa.Table:
+    """Links between texts of one band value that are in different components."""
+    names, sets = table.column("id").to_numpy(), table.column("shingles")
+    links = []
+    for x, others in _fitting(table, percent):
+        for y in others.tolist():
+            a, b = sets[int(x)].values.to_numpy(), sets[y].values.to_numpy()
+            common = len(np.intersect1d(a, b, True))
+            if common * 100 >= (len(a) + len(b) - common) * percent:
+                links.append((names[x], names[y]))
     ids = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": ids.min(axis=1, initial=np.iinfo(np.int64).max), "b": ids.max(axis=1, initial=np.iinfo(np.int64).min)})
 
@@ -160,15 +178,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     placed = members.join(groups, "id", "left").select("id", "band", "value", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     apart = placed.join(split.where("low < high and n > 2").select("value", F.ceil(F.col("n") / BLOCK).alias("blocks")), "value")
-    apart = saved(apart, "near-dedup")
-
-    def linked(apart: DataFrame) -> DataFrame:
-        apart = apart.join(texts.hint("merge"), "id").join(known.hint("merge"), "id").withColumn(
-            "own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        apart = apart.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-        return apart.groupBy("value", "low", "high").applyInArrow(lambda table: _links_across(table, percent), "a bigint, b bigint")
-
-    more = saved_in_passes(linked, apart, "value", "near-dedup", 3)
+    apart = apart.join(texts.hint("merge"), "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    apart = apart.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("blocks", "other")
+    meeting = ["value", "low", "high"]
+    matched = saved(apart.groupBy(*meeting).applyInArrow(lambda table: _with_a_match(table, percent), apart.schema), "near-dedup")
+    more = matched.join(known.hint("merge"), "id").groupBy(*meeting).applyInArrow(
+        lambda table: _links_across(table, percent), "a bigint, b bigint")
     groups = components(links.union(more)).withColumnRenamed("id", "owner")
 
     named = owners.join(groups, "owner", "left").select("set_a", "set_b", F.coalesce("component", "owner").alias("component"))

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -13,6 +14,7 @@ from mercata.llm import decontamination, fingerprints, jobs, language_id, line_d
 from mercata.llm.common import read, ship
 from mercata.llm.jobs import URL_RULES
 from mercata.llm.sentencepiece import Pieces
+from mercata.llm.shingles import Permutations
 from mercata.llm.suffixes import common_prefixes, suffix_array
 from mercata.llm.token_counts import SCHEMA, Totals, removed, revised
 
@@ -61,6 +63,20 @@ def test_similar_documents_meet_behind_unlike_ones(spark):
     assert [tuple(r) for r in fingerprints.similar_documents(_frame(spark, docs)).collect()] == [(60, 61)]
 
 
+@pytest.mark.parametrize("high", [0, 1])
+def test_only_texts_with_a_match_go_on_to_the_full_comparison(high):
+    # made-up texts of equal length that begin alike; only 6, 7 and 8 go on alike
+    texts = [" ".join(f"w{k}" if k < (20 if i < 6 else 390) else f"x{i}y{k}" for k in range(400)) for i in range(9)]
+    n_shingles, _, _, n_samples, _, bitmap = near_dedup.marks(texts, Permutations(near_dedup.BANDS * near_dedup.ROWS))
+    component = [*range(7), 7, 7]
+    table = pa.table({
+        "id": pa.array(range(9), pa.int64()), "band": [0] * 9, "component": component, "n_shingles": n_shingles, "n_samples": n_samples,
+        "bitmap": bitmap, "bands": [[1] * near_dedup.BANDS] * 9, "own": [i % 2 * high for i in range(9)], "low": [0] * 9, "high": [high] * 9})
+    # 7 and 8 are in one component already; where blocks 0 and 1 meet, 6 and 8 are in the same one
+    assert near_dedup._with_a_match(table, 75).column("id").to_pylist() == ([6, 7] if high else [6, 7, 8])
+    assert near_dedup._with_a_match(table.slice(0, 6), 75).num_rows == 0
+
+
 @pytest.mark.parametrize("spread", [20_000, 1])
 def test_repeated_strings(spark, texts, monkeypatch, spread):
     monkeypatch.setattr(repeated_strings, "SPREAD", spread)
